@@ -229,3 +229,35 @@ def equipment_link_audit(spark: SparkSession, data_dir: str, out_path: str | Non
     path = out_path or job_dir(spark, "equipment_link_audit")
     write_table(report, path)
     return read_back(spark, path)
+
+
+EQUIPMENT_LINK_AUDIT_SQL = f"""
+WITH d AS (
+  SELECT *, count(*) OVER (PARTITION BY serial_number, name) AS k FROM devices),
+dc AS (
+  SELECT count(*) FILTER (WHERE serial_number IS NULL OR name IS NULL OR maker IS NULL
+                           OR inventory_number IS NULL OR image_binary IS NULL OR image_name IS NULL
+                           OR parameters IS NULL OR trade_mark IS NULL OR type IS NULL) AS not_null,
+         count(*) FILTER (WHERE len({width_sql(DEVICE_WIDTHS)}) > 0) AS width,
+         count(*) FILTER (WHERE serial_number IS NULL OR name IS NULL OR k >= 2) AS primary_key,
+         count(*) FILTER (WHERE inventory_number IS NOT NULL AND substr(inventory_number, 1, 2) <> '00') AS chk
+  FROM d),
+l AS (
+  SELECT *, count(*) OVER (PARTITION BY lab_id, serial_number, name) AS k,
+         EXISTS (SELECT 1 FROM devices x WHERE x.serial_number = lab_devices.serial_number
+                 AND x.name = lab_devices.name) AS linked
+  FROM lab_devices),
+lc AS (
+  SELECT count(*) FILTER (WHERE lab_id IS NULL OR serial_number IS NULL OR name IS NULL) AS not_null,
+         count(*) FILTER (WHERE lab_id IS NULL OR serial_number IS NULL OR name IS NULL OR k >= 2) AS primary_key,
+         count(*) FILTER (WHERE serial_number IS NOT NULL AND name IS NOT NULL AND NOT linked) AS foreign_key
+  FROM l)
+SELECT 'devices' AS table_name, 'not_null' AS rule, not_null AS violations, CAST(NULL AS BOOLEAN) AS linkable FROM dc
+UNION ALL SELECT 'devices', 'width', width, NULL FROM dc
+UNION ALL SELECT 'devices', 'primary_key', primary_key, NULL FROM dc
+UNION ALL SELECT 'devices', 'check', chk, NULL FROM dc
+UNION ALL SELECT 'lab_devices', 'not_null', not_null, NULL FROM lc
+UNION ALL SELECT 'lab_devices', 'primary_key', primary_key, NULL FROM lc
+UNION ALL SELECT 'lab_devices', 'foreign_key', foreign_key,
+                 foreign_key = 0 AND (SELECT primary_key FROM dc) = 0 FROM lc
+"""

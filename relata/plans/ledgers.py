@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.dates import utc_date
 from relata.operators.numbering import dense_numbers
-from relata.session import job_dir
+from relata.session import job_dir, shared_dir
 from relata.sources.tables import read_back, read_table, write_table
 
 ONCE = "once a day"
@@ -293,3 +293,101 @@ def approx_payout_quantiles(spark: SparkSession, data_dir: str,
             .select("point", "payouts",
                     F.col("q")[0].cast("decimal(19,4)").alias("p50"),
                     F.col("q")[1].cast("decimal(19,4)").alias("p90")))
+
+
+# --- keyed once-a-day ledger ----------------------------------------------------------
+
+DAILY_LEDGER_SCHEMA = "point int, date date, out decimal(19,4), recorded_at timestamp, month string"
+
+
+def latest_reports(daily: DataFrame) -> DataFrame:
+    """One row per (point, date): latest ``recorded_at``, then largest ``out``.
+
+    The maximum of the struct (recorded_at, out) orders NULL ``out`` lowest,
+    so this is a plain aggregation with map-side combining, no window.
+    """
+    best = daily.groupBy("point", "date").agg(F.max(F.struct("recorded_at", "out")).alias("w"))
+    return best.select("point", "date", F.col("w.out").alias("out"), F.col("w.recorded_at").alias("recorded_at"))
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
+    """Merge arriving once-a-day reports into a table keyed by (point, date).
+
+    The table is partitioned by calendar month.  Only the months present in
+    the batch are read back (a semi-join the scan prunes by partition),
+    merged with the batch by :func:`latest_reports`, checkpointed, and
+    written with dynamic partition overwrite, so untouched months are never
+    rewritten.  The merge is idempotent: replaying a batch after a stop
+    leaves the same table.
+    """
+    spark = batch.sparkSession
+    shared_dir(spark)
+    month = F.date_format("date", "yyyy-MM")
+    incoming = latest_reports(batch.select("point", "date", "out", "recorded_at"))
+    if _table_exists(spark, table_path):
+        touched = incoming.select(month.alias("month")).distinct()
+        current = (spark.read.schema(DAILY_LEDGER_SCHEMA).parquet(table_path)
+                   .join(touched, "month", "left_semi").select("point", "date", "out", "recorded_at"))
+        incoming = latest_reports(current.unionByName(incoming))
+    staged = incoming.withColumn("month", month).checkpoint(eager=True)
+    (staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(table_path))
+
+
+def read_daily_ledger(spark: SparkSession, table_path: str) -> DataFrame:
+    """The keyed once-a-day ledger as stored."""
+    return spark.read.schema(DAILY_LEDGER_SCHEMA).parquet(table_path).select(
+        "point", "date", "out", "recorded_at")
+
+
+def daily_ledger_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the once-a-day reports into a keyed ledger and read it back."""
+    path = table_path or job_dir(spark, "daily_ledger_upsert") + "/outcome_o"
+    merge_daily_reports(read_table(spark, data_dir, "outcome_o"), path)
+    return read_daily_ledger(spark, path)
+
+
+DAILY_LEDGER_UPSERT_SQL = """
+SELECT point, date, out, recorded_at FROM (
+  SELECT point, date, out, recorded_at,
+         row_number() OVER (PARTITION BY point, date ORDER BY recorded_at DESC, out DESC NULLS LAST) AS k
+  FROM outcome_o) WHERE k = 1
+"""
+
+
+# --- forecast ---------------------------------------------------------------------------
+
+def weekday_forecast(itemised: DataFrame, horizon: int = 7, weeks: int = 8) -> DataFrame:
+    """Forecast each point's daily itemised total for the days after the ledger.
+
+    A seasonal average: for each point and weekday, the mean daily total over
+    the last ``weeks`` weeks of the ledger, a day without payouts counting as
+    zero.  Each point gets one row per day of the ``horizon`` after the last
+    ledger date.  Everything is grouping on (point, weekday); the future days
+    are generated per point, not by a product of two tables.
+    """
+    days = weeks * 7
+    last = itemised.select(F.max("date")).scalar()
+    known = itemised.where(F.col("point").isNotNull())
+    recent = (known.where(F.col("date") > F.date_sub(last, days))
+              .groupBy("point", F.dayofweek("date").alias("weekday"))
+              .agg(F.sum(F.coalesce(F.col("out"), F.lit(0))).alias("s")))
+    future = (known.select("point").distinct()
+              .select("point", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon)))
+                      .alias("date"))
+              .withColumn("weekday", F.dayofweek("date")))
+    mean = F.coalesce(F.col("s"), F.lit(0)) / F.lit(weeks)
+    return (future.join(recent, ["point", "weekday"], "left")
+            .select("point", "date", mean.cast("decimal(29,4)").alias("forecast_total")))
+
+
+def payout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each point's itemised payout total for the next seven days."""
+    return weekday_forecast(read_table(spark, data_dir, "outcome"))

@@ -425,3 +425,21 @@ SELECT row_number() OVER (ORDER BY id NULLS FIRST, full_name NULLS FIRST, phone_
        id, full_name, phone_number, adress, birth_date
 FROM readers
 """
+
+
+def loan_components(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
+    """Connected components of books and readers linked by valid loans."""
+    from relata.operators.components import bipartite_components
+
+    valid = (loans.join(books.select(F.col("id").alias("book_id")), "book_id", "left_semi")
+             .join(readers.select(F.col("id").alias("reader_id")), "reader_id", "left_semi"))
+    book_labels, reader_labels = bipartite_components(valid, "book_id", "reader_id")
+    return (book_labels.select(F.lit("book").alias("node_kind"), F.col("id").alias("node_id"), "component")
+            .unionByName(reader_labels.select(F.lit("reader").alias("node_kind"),
+                                              F.col("id").alias("node_id"), "component")))
+
+
+def loan_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group readers and books into the components their loans connect."""
+    return loan_components(_t(spark, data_dir, "loans"), _t(spark, data_dir, "books"),
+                           _t(spark, data_dir, "readers"))
