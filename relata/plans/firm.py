@@ -292,8 +292,8 @@ def matching_pairs(laptops: DataFrame, match: tuple[str, str] = ("hd", "ram")) -
     per_model = keyed.groupBy(a, b, "model").agg(F.count(F.lit(1)).alias("n"))
     sizes = per_model.groupBy(a, b).agg(F.sum("n").alias("group_rows")).where(F.col("group_rows") >= 2)
     partnered = per_model.join(sizes.select(a, b), [a, b], "left_semi")
-    models = (partnered.withColumn("m", F.trim(F.col("model")).cast("int"))
-              .groupBy(a, b, "m").agg(F.sum("n").alias("n")))
+    parsed = partnered.withColumn("m", F.trim(F.col("model")).try_cast("int"))
+    models = parsed.groupBy(a, b, "m").agg(F.sum("n").alias("n"), F.min("model").alias("model"))
     left, right = models.alias("l"), models.alias("r")
     cross_model = left.join(right, (F.col(f"l.{a}") == F.col(f"r.{a}"))
                             & (F.col(f"l.{b}") == F.col(f"r.{b}"))
@@ -302,7 +302,13 @@ def matching_pairs(laptops: DataFrame, match: tuple[str, str] = ("hd", "ram")) -
                                F.col(f"l.{a}").alias(a), F.col(f"l.{b}").alias(b))
     selves = models.where(F.col("n") >= 2).select(
         F.col("m").alias("model_one"), F.col("m").alias("model_two"), a, b)
-    return pairs.unionByName(selves)
+    # The error is raised in its own branch, above the partner test: a filter
+    # the optimizer pushes down can then never meet an unpartnered row.
+    failures = models.where(F.col("m").isNull()).select(
+        F.raise_error(F.concat(F.lit("laptop model is not an integer: "), F.col("model")))
+        .cast("int").alias("model_one"),
+        F.lit(None).cast("int").alias("model_two"), a, b)
+    return pairs.unionByName(selves.where(F.col("model_one").isNotNull())).unionByName(failures)
 
 
 def laptop_matching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
