@@ -58,7 +58,16 @@ def reconcile(daily: DataFrame, itemised: DataFrame) -> DataFrame:
     keys never match.  ``point`` is -1 and ``text`` 'No match' when a side is
     missing; ``date`` comes from the itemised side only.  Unordered.
     """
-    totals = itemised_totals(itemised).select(
+    return reconcile_totals(daily, itemised_totals(itemised))
+
+
+def reconcile_totals(daily: DataFrame, totals: DataFrame, keep_key: bool = False) -> DataFrame:
+    """:func:`reconcile` for itemised totals already computed per point-day.
+
+    With ``keep_key`` the result also carries ``k_point`` and ``k_date``, the
+    point-day the row belongs to, so a caller can replace a point-day's rows.
+    """
+    totals = totals.select(
         F.col("point").alias("t_point"), F.col("date").alias("t_date"),
         "total", F.lit(True).alias("t_seen"))
     days = daily.select(F.col("point").alias("d_point"), F.col("date").alias("d_date"),
@@ -68,10 +77,12 @@ def reconcile(daily: DataFrame, itemised: DataFrame) -> DataFrame:
     matched = F.col("d_seen").isNotNull() & F.col("t_seen").isNotNull()
     text = (F.when(~matched | F.col("d_out").isNull() | F.col("total").isNull(), F.lit(NO_MATCH))
             .otherwise(_leader(F.col("d_out"), F.col("total"))))
+    keys = [F.coalesce("d_point", "t_point").alias("k_point"),
+            F.coalesce("d_date", "t_date").alias("k_date")] if keep_key else []
     return joined.select(
         F.when(matched, F.col("d_point")).otherwise(F.lit(-1)).cast("int").alias("point"),
         F.col("t_date").alias("date"),
-        text.alias("text"))
+        text.alias("text"), *keys)
 
 
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
