@@ -443,3 +443,18 @@ def loan_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group readers and books into the components their loans connect."""
     return loan_components(_t(spark, data_dir, "loans"), _t(spark, data_dir, "books"),
                            _t(spark, data_dir, "readers"))
+
+
+BOOK_LOAD_SQL = f"""
+WITH b AS (SELECT *, count(*) OVER (PARTITION BY id) AS ids, count(*) OVER (PARTITION BY isbn) AS isbns,
+                  {iso_sql('publish_date')} AS pd,
+                  EXISTS (SELECT 1 FROM genres g WHERE g.id = books.genre_id) AS known
+           FROM books)
+SELECT id, title, genre_id, pd AS publish_date, inflows, isbn, cover, publisher, rtf_text,
+       available <> 0 AS available
+FROM b
+WHERE pd IS NOT NULL AND id IS NOT NULL AND title IS NOT NULL AND genre_id IS NOT NULL AND inflows IS NOT NULL
+  AND isbn IS NOT NULL AND cover IS NOT NULL AND publisher IS NOT NULL AND rtf_text IS NOT NULL
+  AND available IS NOT NULL AND len({width_sql(BOOK_WIDTHS)}) = 0 AND ids < 2 AND isbns < 2 AND known
+  AND year(pd) > 1950 AND inflows > 0
+"""

@@ -54,3 +54,71 @@ def test_reconciliation_stream_survives_restart(spark, sf001, scratch):
     got = rows_of_spark(payouts.read_reconciliation(spark, out))
     want = rows_of_spark(ledgers.payout_reconciliation(spark, sf001))
     assert diff(got, want) == ""
+
+
+def plain_slices(path, parts):
+    table = pq.read_table(path)
+    step = -(-table.num_rows // parts)
+    return [table.slice(i * step, step) for i in range(parts)]
+
+
+def test_loan_stream_moves_early_rows_to_quarantine(spark, sf001, scratch):
+    from relata.plans import loads
+    from relata.sources.tables import read_table
+    from relata.streaming import library as streams
+
+    pieces = list(enumerate(plain_slices(f"{sf001}/loans.parquet", 3)))
+    src, out = f"{scratch}/loans", f"{scratch}/out"
+    books, readers = read_table(spark, sf001, "books"), read_table(spark, sf001, "readers")
+    feed(src, "loans", pieces[:1])
+    streams.run_loan_quarantine_stream(spark, src, books, readers, out, files_per_batch=1)
+    feed(src, "loans", pieces[1:])
+    streams.run_loan_quarantine_stream(spark, src, books, readers, out, files_per_batch=1)
+    got = rows_of_spark(streams.read_loan_verdicts(spark, out))
+    want = rows_of_spark(loads.quarantine_bad_loans(spark, sf001, f"{scratch}/batch"))
+    assert diff(got, want) == ""
+
+
+def test_book_stream_equals_whole_batch_rules(spark, sf001, scratch):
+    from relata.plans import library
+    from relata.sources.tables import read_table
+    from relata.streaming import library as streams
+    from tests.compare import duck, rows_of_duck
+
+    pieces = list(enumerate(plain_slices(f"{sf001}/books.parquet", 3)))
+    src, out = f"{scratch}/books", f"{scratch}/out"
+    genres = read_table(spark, sf001, "genres")
+    feed(src, "books", pieces[:2])
+    streams.run_book_load_stream(spark, src, genres, out, files_per_batch=1)
+    feed(src, "books", pieces[2:])
+    streams.run_book_load_stream(spark, src, genres, out, files_per_batch=1)
+    verdicts = streams.read_book_verdicts(spark, out)
+    assert verdicts.count() == spark.read.parquet(f"{sf001}/books.parquet").count()
+    loaded = verdicts.where("size(reasons) = 0").drop("row_uid", "reasons")
+    want = rows_of_duck(duck(sf001), library.BOOK_LOAD_SQL)
+    assert len(want) > 0
+    assert diff(rows_of_spark(loaded), want) == ""
+
+
+def test_book_stream_quarantines_an_early_row_when_its_isbn_repeats(spark, scratch):
+    import pyarrow as pa
+
+    from relata.streaming import library as streams
+
+    schema = pa.schema([("id", pa.int64()), ("title", pa.string()), ("genre_id", pa.int64()),
+                        ("publish_date", pa.string()), ("inflows", pa.int32()), ("isbn", pa.string()),
+                        ("cover", pa.string()), ("publisher", pa.string()), ("rtf_text", pa.string()),
+                        ("available", pa.int32())])
+    first = pa.Table.from_pylist([dict(id=1, title="T", genre_id=1, publish_date="2001-01-01", inflows=1,
+                                       isbn="X-1", cover="c", publisher="p", rtf_text="r", available=1)], schema)
+    second = pa.Table.from_pylist([dict(id=2, title="U", genre_id=1, publish_date="2002-01-01", inflows=1,
+                                        isbn="X-1", cover="c", publisher="p", rtf_text="r", available=0)], schema)
+    genres = spark.createDataFrame([(1, "g")], "id long, genre string")
+    src, out = f"{scratch}/books", f"{scratch}/out"
+    feed(src, "books", [(0, first)])
+    streams.run_book_load_stream(spark, src, genres, out)
+    assert streams.read_book_verdicts(spark, out).where("size(reasons) = 0").count() == 1
+    feed(src, "books", [(1, second)])
+    streams.run_book_load_stream(spark, src, genres, out)
+    reasons = sorted(tuple(r["reasons"]) for r in streams.read_book_verdicts(spark, out).collect())
+    assert reasons == [("unique",), ("unique",)]
