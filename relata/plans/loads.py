@@ -20,7 +20,8 @@ from relata.operators import audits
 from relata.operators.numbering import dense_numbers
 from relata.plans.library import (BOOK_COLUMNS, BOOK_WIDTHS, GENRE_WIDTHS, LOAN_COLUMNS,
                                   READER_COLUMNS, READER_WIDTHS, conform_book_rows,
-                                  conform_loan_rows, conform_reader_rows, loan_reference_flags)
+                                  conform_loan_rows, conform_reader_rows, iso_sql,
+                                  loan_reference_flags, width_sql)
 from relata.session import job_dir, shared_dir
 from relata.sources.tables import read_back, read_table, write_table
 
@@ -218,3 +219,60 @@ def append_with_identity(batch: DataFrame, table_path: str, id_col: str,
     appended = numbered.select(*columns)
     write_table(appended, table_path, mode="append")
     return read_back(spark, table_path).where(F.col(id_col) >= start)
+
+
+def _nulls_sql(cols: list[str]) -> str:
+    return " OR ".join(f"{c} IS NULL" for c in cols)
+
+
+LIBRARY_VALIDATED_LOAD_SQL = f"""
+WITH
+g AS (SELECT *, count(*) OVER (PARTITION BY id) AS k FROM genres),
+gc AS (SELECT count(*) FILTER (WHERE id IS NULL OR genre IS NULL) AS not_null,
+              count(*) FILTER (WHERE len({width_sql(GENRE_WIDTHS)}) > 0) AS width,
+              count(*) FILTER (WHERE id IS NULL OR k >= 2) AS primary_key FROM g),
+b AS (SELECT *, count(*) OVER (PARTITION BY id) AS k, count(*) OVER (PARTITION BY isbn) AS ki,
+             {iso_sql('publish_date')} AS pd,
+             EXISTS (SELECT 1 FROM genres x WHERE x.id = books.genre_id) AS known FROM books),
+bc AS (SELECT count(*) FILTER (WHERE publish_date IS NOT NULL AND pd IS NULL) AS conversion,
+              count(*) FILTER (WHERE {_nulls_sql(BOOK_COLUMNS)}) AS not_null,
+              count(*) FILTER (WHERE len({width_sql(BOOK_WIDTHS)}) > 0) AS width,
+              count(*) FILTER (WHERE id IS NULL OR k >= 2) AS primary_key,
+              count(*) FILTER (WHERE ki >= 2) AS uniq,
+              count(*) FILTER (WHERE genre_id IS NOT NULL AND NOT known) AS foreign_key,
+              count(*) FILTER (WHERE NOT (year(pd) > 1950 AND inflows > 0)) AS chk FROM b),
+r AS (SELECT *, count(*) OVER (PARTITION BY id) AS k, {iso_sql('birth_date')} AS bd FROM readers),
+rc AS (SELECT count(*) FILTER (WHERE birth_date IS NOT NULL AND bd IS NULL) AS conversion,
+              count(*) FILTER (WHERE {_nulls_sql(READER_COLUMNS)}) AS not_null,
+              count(*) FILTER (WHERE len({width_sql(READER_WIDTHS)}) > 0) AS width,
+              count(*) FILTER (WHERE id IS NULL OR k >= 2) AS primary_key FROM r),
+l AS (SELECT *, count(*) OVER (PARTITION BY book_id, reader_id) AS k,
+             {iso_sql('out_date')} AS od, {iso_sql('return_date')} AS rd,
+             EXISTS (SELECT 1 FROM books x WHERE x.id = loans.book_id) AS hb,
+             EXISTS (SELECT 1 FROM readers x WHERE x.id = loans.reader_id) AS hr FROM loans),
+lc AS (SELECT count(*) FILTER (WHERE (out_date IS NOT NULL AND od IS NULL)
+                                 OR (return_date IS NOT NULL AND rd IS NULL)) AS conversion,
+              count(*) FILTER (WHERE {_nulls_sql(LOAN_COLUMNS)}) AS not_null,
+              count(*) FILTER (WHERE book_id IS NULL OR reader_id IS NULL OR k >= 2) AS primary_key,
+              count(*) FILTER (WHERE NOT hb OR NOT hr) AS foreign_key FROM l),
+report AS (
+  SELECT 'genres' AS table_name, 'not_null' AS rule, not_null AS violations FROM gc
+  UNION ALL SELECT 'genres', 'width', width FROM gc
+  UNION ALL SELECT 'genres', 'primary_key', primary_key FROM gc
+  UNION ALL SELECT 'books', 'conversion', conversion FROM bc
+  UNION ALL SELECT 'books', 'not_null', not_null FROM bc
+  UNION ALL SELECT 'books', 'width', width FROM bc
+  UNION ALL SELECT 'books', 'primary_key', primary_key FROM bc
+  UNION ALL SELECT 'books', 'unique', uniq FROM bc
+  UNION ALL SELECT 'books', 'foreign_key', foreign_key FROM bc
+  UNION ALL SELECT 'books', 'check', chk FROM bc
+  UNION ALL SELECT 'readers', 'conversion', conversion FROM rc
+  UNION ALL SELECT 'readers', 'not_null', not_null FROM rc
+  UNION ALL SELECT 'readers', 'width', width FROM rc
+  UNION ALL SELECT 'readers', 'primary_key', primary_key FROM rc
+  UNION ALL SELECT 'loans', 'conversion', conversion FROM lc
+  UNION ALL SELECT 'loans', 'not_null', not_null FROM lc
+  UNION ALL SELECT 'loans', 'primary_key', primary_key FROM lc
+  UNION ALL SELECT 'loans', 'foreign_key', foreign_key FROM lc)
+SELECT table_name, rule, violations, (SELECT sum(violations) FROM report) = 0 AS loaded FROM report
+"""
