@@ -28,14 +28,20 @@ def key_copies(df: DataFrame, keys: Sequence[str], count_col: str = "copies") ->
 def key_copies_and_variants(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeated keys with ``copies`` (rows) and ``variants`` (distinct rows).
 
-    Rows are first reduced to distinct whole rows with a count, comparing
-    every column exactly and NULL equal to NULL; a second aggregation per
-    key then gives both numbers.  ``variants`` of 1 means exact copies only.
+    Keys are counted on the narrow key columns first; only the rows of
+    repeated keys (few, so adaptive execution can broadcast the key list)
+    are then reduced to distinct whole rows, comparing every column exactly
+    and NULL equal to NULL.  ``variants`` of 1 means exact copies only.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return (whole.groupBy(*keys)
-            .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("variants"))
-            .where(F.col("copies") >= 2))
+    repeated = key_copies(df, keys, "copies")
+    renamed = [f"__key_{i}" for i in range(len(keys))]
+    listed = repeated.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    rows = df.join(listed, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)], "left_semi")
+    whole = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    variants = whole.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]) \
+        .agg(F.count(F.lit(1)).alias("variants"))
+    joined = repeated.join(variants, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
+    return joined.select(*keys, "copies", "variants")
 
 
 def rows_breaking_key(df: DataFrame, keys: Sequence[str]) -> Column:

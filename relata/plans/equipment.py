@@ -189,16 +189,21 @@ def link_audit(devices: DataFrame, placements: DataFrame) -> DataFrame:
     Each table is scanned once for its row rules: key counts are aggregated
     and joined back, then one aggregation counts every rule's breaking rows.
     """
-    dev = audits.with_key_count(devices, DEVICE_KEY)
+    # Row-local rules first: the key join then carries the key and three
+    # flags, not the images and parameter texts.
     any_null = F.lit(False)
     for c in DEVICE_COLUMNS:
         any_null = any_null | F.col(c).isNull()
     inv = F.col("inventory_number")
+    dev = audits.with_key_count(devices.select(
+        *DEVICE_KEY, any_null.alias("f_null"),
+        (F.size(audits.too_wide(DEVICE_WIDTHS)) > 0).alias("f_width"),
+        (inv.isNotNull() & (F.substring(inv, 1, 2) != "00")).alias("f_check")), DEVICE_KEY)
     dev_counts = dev.agg(
-        F.count_if(any_null).alias("not_null"),
-        F.count_if(F.size(audits.too_wide(DEVICE_WIDTHS)) > 0).alias("width"),
+        F.count_if("f_null").alias("not_null"),
+        F.count_if("f_width").alias("width"),
         F.count_if(audits.rows_breaking_key(dev, DEVICE_KEY)).alias("primary_key"),
-        F.count_if(inv.isNotNull() & (F.substring(inv, 1, 2) != "00")).alias("check"))
+        F.count_if("f_check").alias("check"))
 
     lab = audits.with_key_count(placements, LAB_DEVICE_KEY)
     known = devices.select(*DEVICE_KEY).distinct().withColumn("__linked", F.lit(True))

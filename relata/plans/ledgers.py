@@ -9,7 +9,7 @@ its number of days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.dates import utc_date
@@ -402,3 +402,33 @@ def weekday_forecast(itemised: DataFrame, horizon: int = 7, weeks: int = 8) -> D
 def payout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each point's itemised payout total for the next seven days."""
     return weekday_forecast(read_table(spark, data_dir, "outcome"))
+
+
+# --- monthly view -------------------------------------------------------------------------
+
+def monthly_totals(itemised: DataFrame) -> DataFrame:
+    """Per point and month: exact total, row count and change from the prior month.
+
+    The window runs over monthly aggregates, at most one row per point and
+    month, so even the busiest point's window is small.
+    """
+    months = (itemised.where(F.col("point").isNotNull())
+              .groupBy("point", F.date_format("date", "yyyy-MM").alias("month"))
+              .agg(F.sum("out").alias("total"), F.count(F.lit(1)).alias("payouts")))
+    previous = F.lag("total").over(Window.partitionBy("point").orderBy("month"))
+    return months.select("point", "month", F.col("total").cast("decimal(29,4)").alias("total"), "payouts",
+                         (F.col("total") - previous).alias("change"))
+
+
+def point_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly itemised totals per collection point with month-over-month change."""
+    return monthly_totals(read_table(spark, data_dir, "outcome"))
+
+
+POINT_MONTHLY_TOTALS_SQL = """
+WITH m AS (SELECT point, strftime(date, '%Y-%m') AS month, sum(out) AS total, count(*) AS payouts
+           FROM outcome WHERE point IS NOT NULL GROUP BY ALL)
+SELECT point, month, CAST(total AS DECIMAL(29,4)) AS total, payouts,
+       CAST(total - lag(total) OVER (PARTITION BY point ORDER BY month) AS DECIMAL(30,4)) AS change
+FROM m
+"""

@@ -458,3 +458,33 @@ WHERE pd IS NOT NULL AND id IS NOT NULL AND title IS NOT NULL AND genre_id IS NO
   AND available IS NOT NULL AND len({width_sql(BOOK_WIDTHS)}) = 0 AND ids < 2 AND isbns < 2 AND known
   AND year(pd) > 1950 AND inflows > 0
 """
+
+
+def genre_loans(genres: DataFrame, books: DataFrame, loans: DataFrame) -> DataFrame:
+    """Loan rows and distinct readers per genre, genres without loans kept.
+
+    A loan counts once for every distinct genre its book id is listed under.
+    Loans are first reduced to (book, reader) pairs with a count, so a
+    popular book reaches the join as one row per reader, not per loan.
+    """
+    pairs = loans.groupBy("book_id", "reader_id").agg(F.count(F.lit(1)).alias("n"))
+    listed = (books.where(F.col("genre_id").isNotNull())
+              .select(F.col("id").alias("book_id"), "genre_id").distinct())
+    per_genre = (pairs.join(listed, "book_id").groupBy("genre_id")
+                 .agg(F.sum("n").alias("loans"), F.count_distinct("reader_id").alias("readers")))
+    return (genres.select(F.col("id").alias("genre_id"), "genre").join(per_genre, "genre_id", "left")
+            .select("genre_id", "genre", F.coalesce("loans", F.lit(0)).cast("long").alias("loans"),
+                    F.coalesce("readers", F.lit(0)).cast("long").alias("readers")))
+
+
+def genre_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each genre is borrowed, and by how many readers."""
+    return genre_loans(_t(spark, data_dir, "genres"), _t(spark, data_dir, "books"), _t(spark, data_dir, "loans"))
+
+
+GENRE_LOAN_COUNTS_SQL = """
+WITH bg AS (SELECT DISTINCT id, genre_id FROM books WHERE genre_id IS NOT NULL),
+lg AS (SELECT bg.genre_id, l.reader_id FROM loans l JOIN bg ON bg.id = l.book_id)
+SELECT g.id AS genre_id, g.genre, count(lg.reader_id) AS loans, count(DISTINCT lg.reader_id) AS readers
+FROM genres g LEFT JOIN lg ON lg.genre_id = g.id GROUP BY g.id, g.genre
+"""

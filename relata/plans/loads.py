@@ -127,32 +127,45 @@ def library_rule_report(genres: DataFrame, books: DataFrame, readers: DataFrame,
     join back one aggregated count per key, and reference rules join the
     distinct parent keys.
     """
-    g = audits.with_key_count(genres, ["id"])
+    # Row-local rules are evaluated first, so the key joins below carry a few
+    # narrow columns and flags instead of whole rows (titles, rich text).
+    g = audits.with_key_count(genres.select(
+        "id", _any_null(["id", "genre"]).alias("f_null"),
+        (F.size(audits.too_wide(GENRE_WIDTHS)) > 0).alias("f_width")), ["id"])
     g_counts = g.agg(
-        F.count_if(_any_null(["id", "genre"])).alias("not_null"),
-        F.count_if(F.size(audits.too_wide(GENRE_WIDTHS)) > 0).alias("width"),
+        F.count_if("f_null").alias("not_null"),
+        F.count_if("f_width").alias("width"),
         F.count_if(audits.rows_breaking_key(g, ["id"])).alias("primary_key"))
 
-    b = audits.with_key_count(books, ["id"])
+    year = F.year(iso_date("publish_date"))
+    b = books.select(
+        "id", "isbn", "genre_id",
+        is_bad_date_text("publish_date").alias("f_conversion"),
+        _any_null(BOOK_COLUMNS).alias("f_null"),
+        (F.size(audits.too_wide(BOOK_WIDTHS)) > 0).alias("f_width"),
+        F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False)).alias("f_check"))
+    b = audits.with_key_count(b, ["id"])
     isbn_counts = books.groupBy(F.col("isbn").alias("__isbn")).agg(F.count(F.lit(1)).alias("__isbn_rows"))
     b = b.join(isbn_counts, F.col("isbn").eqNullSafe(F.col("__isbn")), "left")
     genre_ids = genres.select(F.col("id").alias("__genre")).distinct()
     b = b.join(genre_ids, F.col("genre_id") == F.col("__genre"), "left")
-    year = F.year(iso_date("publish_date"))
     b_counts = b.agg(
-        F.count_if(is_bad_date_text("publish_date")).alias("conversion"),
-        F.count_if(_any_null(BOOK_COLUMNS)).alias("not_null"),
-        F.count_if(F.size(audits.too_wide(BOOK_WIDTHS)) > 0).alias("width"),
+        F.count_if("f_conversion").alias("conversion"),
+        F.count_if("f_null").alias("not_null"),
+        F.count_if("f_width").alias("width"),
         F.count_if(audits.rows_breaking_key(b, ["id"])).alias("primary_key"),
         F.count_if(F.col("__isbn_rows") >= 2).alias("unique"),
         F.count_if(F.col("genre_id").isNotNull() & F.col("__genre").isNull()).alias("foreign_key"),
-        F.count_if(F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False))).alias("check"))
+        F.count_if("f_check").alias("check"))
 
-    r = audits.with_key_count(readers, ["id"])
+    r = audits.with_key_count(readers.select(
+        "id", is_bad_date_text("birth_date").alias("f_conversion"),
+        _any_null(READER_COLUMNS).alias("f_null"),
+        (F.size(audits.too_wide(READER_WIDTHS)) > 0).alias("f_width")), ["id"])
     r_counts = r.agg(
-        F.count_if(is_bad_date_text("birth_date")).alias("conversion"),
-        F.count_if(_any_null(READER_COLUMNS)).alias("not_null"),
-        F.count_if(F.size(audits.too_wide(READER_WIDTHS)) > 0).alias("width"),
+        F.count_if("f_conversion").alias("conversion"),
+        F.count_if("f_null").alias("not_null"),
+        F.count_if("f_width").alias("width"),
         F.count_if(audits.rows_breaking_key(r, ["id"])).alias("primary_key"))
 
     key = ["book_id", "reader_id"]
