@@ -37,13 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``.  Only
-    when that setting is absent (a local session, a test) is a fresh
-    temporary folder made and registered as the checkpoint folder.
+    when that setting is absent in a local session (a test, a laptop) is a
+    fresh temporary folder made and registered; a cluster session without
+    the setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach; "
+                               "a machine-local folder would lose checkpoints with its executor")
         configured = tempfile.mkdtemp(prefix="relata-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

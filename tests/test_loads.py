@@ -95,3 +95,11 @@ def test_daily_merge_in_batches_equals_one_shot(spark, scratch):
     b = sorted(tuple(r) for r in ledgers.read_daily_ledger(spark, many).collect())
     assert a == b and len(a) == 3
     assert a[0][2] == Decimal(7)
+
+
+def test_refused_load_reruns_to_the_same_report(spark, sf001, scratch):
+    first = sorted(tuple(r) for r in loads.library_validated_load(spark, sf001, scratch).collect())
+    second = sorted(tuple(r) for r in loads.library_validated_load(spark, sf001, scratch).collect())
+    assert first == second and len(first) == 18
+    assert not any(r[3] for r in first)
+    assert sorted(os.listdir(scratch)) == ["load_report"]
