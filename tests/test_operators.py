@@ -68,6 +68,16 @@ def test_bipartite_components_match_union_find(spark):
     assert got == want
 
 
+def test_long_chain_converges_to_its_smallest_reader(spark):
+    # A path book0-reader0-book1-reader1-... with the smallest reader at the far end.
+    n = 60
+    edges = [(i, 1000 - i) for i in range(n)] + [(i + 1, 1000 - i) for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "book long, reader long")
+    books, readers = bipartite_components(df, "book", "reader")
+    assert {r["component"] for r in books.collect()} == {1000 - (n - 1)}
+    assert {r["component"] for r in readers.collect()} == {1000 - (n - 1)}
+
+
 def test_distinct_estimate_exact_when_small_and_close_when_large(spark):
     small = [(1, i % 37) for i in range(500)] + [(2, 7)]
     large = [(3, i) for i in range(20000)]
