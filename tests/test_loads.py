@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from relata.plans import ledgers, loads
 from relata.sources.tables import read_back, write_table
 
+# Made-up library rows for the tests; names, ISBNs and phones are invented.
 GENRES = [(1, "Poetry"), (2, "Drama")]
 BOOKS = [(1, "Kobzar", 1, "1951-01-01", 1, "978-966-03-4661-5", "hard", "Dnipro", "{\\rtf1}", 1),
          (2, "Sad", 2, "2020-05-05", 3, "ISBN-2", "soft", "Osnovy", "{\\rtf1}", 0)]
@@ -81,7 +82,9 @@ def test_append_continues_identities(spark, scratch):
 
 
 def test_daily_merge_in_batches_equals_one_shot(spark, scratch):
-    t = lambda d, h: dt.datetime(2020, 1, d, h)
+    def t(day, hour):
+        return dt.datetime(2020, 1, day, hour)
+
     rows = [(1, dt.date(2020, 1, 1), Decimal(5), t(1, 1)), (1, dt.date(2020, 1, 1), Decimal(7), t(1, 3)),
             (1, dt.date(2020, 1, 1), None, t(1, 3)), (2, dt.date(2020, 2, 1), Decimal(1), t(2, 1)),
             (2, dt.date(2020, 2, 1), Decimal(1), t(2, 1)), (3, dt.date(2020, 3, 9), None, t(3, 1))]

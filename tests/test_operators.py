@@ -21,8 +21,7 @@ def test_dense_numbers_follow_the_order(spark, rows, parts):
                         num_partitions=parts).collect()
     assert sorted(r["n"] for r in got) == list(range(1, len(rows) + 1))
     by_number = [(r["a"], r["b"]) for r in sorted(got, key=lambda r: r["n"])]
-    key = lambda t: (-t[0], -1 if t[1] is None else t[1])
-    assert by_number == sorted(by_number, key=key)
+    assert by_number == sorted(by_number, key=lambda t: (-t[0], -1 if t[1] is None else t[1]))
 
 
 def test_dense_numbers_split_a_hot_tied_group(spark):

@@ -109,6 +109,7 @@ def test_book_stream_quarantines_an_early_row_when_its_isbn_repeats(spark, scrat
                         ("publish_date", pa.string()), ("inflows", pa.int32()), ("isbn", pa.string()),
                         ("cover", pa.string()), ("publisher", pa.string()), ("rtf_text", pa.string()),
                         ("available", pa.int32())])
+    # Two made-up books sharing one invented ISBN.
     first = pa.Table.from_pylist([dict(id=1, title="T", genre_id=1, publish_date="2001-01-01", inflows=1,
                                        isbn="X-1", cover="c", publisher="p", rtf_text="r", available=1)], schema)
     second = pa.Table.from_pylist([dict(id=2, title="U", genre_id=1, publish_date="2002-01-01", inflows=1,
