@@ -97,4 +97,4 @@ def orphans(child: DataFrame, parent: DataFrame, child_keys: Sequence[str],
     for k in child_keys:
         present = present.where(F.col(k).isNotNull())
     parents = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_keys, child_keys)]).distinct()
-    return present.join(parents, list(child_keys), "left_anti")
+    return present.join(parents, list(child_keys), "left_anti").select(*child.columns)
