@@ -36,14 +36,19 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, log_path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own partition, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{log_path}/batch_id={batch_id}")
 
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     """All rows of a per-batch log with their ``batch_id``; empty if none yet."""
     full = f"{schema}, batch_id long"
+    # Partition columns are read from folder names; the schema fixes their types.
     if not exists(spark, log_path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(log_path)

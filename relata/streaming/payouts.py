@@ -92,10 +92,15 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("point", "date", "kind", "k_out",
-                               F.col("total").cast("decimal(29,4)").alias("total"), "n")
-        write_batch(changed, agg_log, batch_id)
+                               F.col("total").cast("decimal(29,4)").alias("total"), "n",
+                               F.year("date").alias("year")).cache()
+        write_batch(changed, agg_log, batch_id, partition_by=["year"])
+        # Rows arrive roughly in time order, so a batch touches few years; the
+        # year list (bounded by the calendar) prunes the log scan to them.
+        years = [r[0] for r in changed.select("year").distinct().collect()]
         touched = changed.select(F.col("point").alias("__p"), F.col("date").alias("__d")).distinct()
-        log = read_log(batch.sparkSession, agg_log, AGG_SCHEMA).where(F.col("batch_id") <= batch_id)
+        log = (read_log(batch.sparkSession, agg_log, AGG_SCHEMA + ", year int")
+               .where(F.col("year").isin(years) & (F.col("batch_id") <= batch_id)))
         log = log.join(touched, F.col("point").eqNullSafe(F.col("__p")) & (F.col("date") == F.col("__d")),
                        "left_semi")
         current = latest_rows(log, ["point", "date", "kind", "k_out"])
@@ -103,6 +108,7 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
         days = current.where(F.col("kind") == "d").select(
             "point", "date", F.explode(F.array_repeat(F.col("k_out"), F.col("n").cast("int"))).alias("out"))
         write_batch(reconcile_totals(days, totals, keep_key=True), recon_log, batch_id)
+        changed.unpersist()
 
     query = (aggs.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
