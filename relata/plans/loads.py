@@ -83,12 +83,9 @@ def quarantine_bad_loans(spark: SparkSession, data_dir: str, out_dir: str | None
     return accepted.unionByName(read_back(spark, f"{base}/loans_quarantine"))
 
 
-_ISO = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-        "AND substr({c}, 1, 4) <> '0000' THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
-
 QUARANTINE_BAD_LOANS_SQL = f"""
 WITH c AS (
-  SELECT book_id, reader_id, {_ISO.format(c='out_date')} AS o, {_ISO.format(c='return_date')} AS r,
+  SELECT book_id, reader_id, {iso_sql('out_date')} AS o, {iso_sql('return_date')} AS r,
          EXISTS (SELECT 1 FROM books b WHERE b.id = l.book_id) AS hb,
          EXISTS (SELECT 1 FROM readers x WHERE x.id = l.reader_id) AS hr,
          count(*) OVER (PARTITION BY book_id, reader_id) AS n

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.dates import is_bad_date_text, iso_date
 from relata.operators import audits
-from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS, conform_book_rows
+from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS
 from relata.plans.loads import classify_loans
 from relata.session import job_dir
 from relata.sources.tables import read_table, table_path

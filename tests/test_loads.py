@@ -4,7 +4,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from relata.plans import ledgers, loads

@@ -6,7 +6,6 @@ The passengers, ships and towns below are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from relata.functions.text import starts_with_letter, suffix_after, token_at
 from relata.plans import equipment, names, trips

@@ -1,6 +1,5 @@
 """Declared rules on hand-built accepted and refused rows (made-up devices)."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from relata.operators import audits
