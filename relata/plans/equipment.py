@@ -266,3 +266,9 @@ UNION ALL SELECT 'lab_devices', 'primary_key', primary_key, NULL FROM lc
 UNION ALL SELECT 'lab_devices', 'foreign_key', foreign_key,
                  foreign_key = 0 AND (SELECT primary_key FROM dc) = 0 FROM lc
 """
+
+
+EQUIPMENT_VALIDATED_LOAD_SQL = f"""
+WITH r AS ({EQUIPMENT_LINK_AUDIT_SQL})
+SELECT table_name, rule, violations, (SELECT sum(violations) FROM r) = 0 AS loaded FROM r
+"""

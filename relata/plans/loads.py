@@ -286,3 +286,33 @@ report AS (
   UNION ALL SELECT 'loans', 'foreign_key', foreign_key FROM lc)
 SELECT table_name, rule, violations, (SELECT sum(violations) FROM report) = 0 AS loaded FROM report
 """
+
+
+# --- equipment load ----------------------------------------------------------------------
+
+def validated_equipment_load(devices: DataFrame, placements: DataFrame, target: str) -> DataFrame:
+    """Load devices and lab placements only if every equipment rule holds.
+
+    The report is the equipment link audit (keys, widths, inventory pattern,
+    required columns, the placement-to-device link) with a ``loaded`` flag;
+    devices are written first, with inventory numbers padded to their
+    declared width, then placements.  Paths under ``target`` are fixed and
+    overwritten, so a rerun leaves the same tables and report.
+    """
+    from relata.plans.equipment import conform_device_rows, link_audit
+
+    report = link_audit(devices, placements).drop("linkable")
+    ok = all(row["violations"] == 0 for row in report.collect())
+    if ok:
+        write_table(conform_device_rows(devices), f"{target}/devices")
+        write_table(placements.select("lab_id", "serial_number", "name"), f"{target}/lab_devices")
+    write_table(report.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
+    return read_back(devices.sparkSession, f"{target}/load_report")
+
+
+def equipment_validated_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Validate the equipment tables and load them all or not at all."""
+    target = target or job_dir(spark, "equipment_validated_load", _stable_run(data_dir))
+    return validated_equipment_load(read_table(spark, data_dir, "devices"),
+                                    read_table(spark, data_dir, "lab_devices"), target).select(
+        "table_name", "rule", "violations", "loaded")

@@ -105,3 +105,20 @@ def test_refused_load_reruns_to_the_same_report(spark, sf001, scratch):
     assert first == second and len(first) == 18
     assert not any(r[3] for r in first)
     assert sorted(os.listdir(scratch)) == ["load_report"]
+
+
+def test_clean_equipment_loads_and_pads(spark, scratch):
+    # Made-up devices and placements for the test.
+    devices = spark.createDataFrame(
+        [(1, "Scope", "Acme", "0042", b"\x01", "a.png", "x;y", "Scope", "optic")],
+        "serial_number long, name string, maker string, inventory_number string, image_binary binary, "
+        "image_name string, parameters string, trade_mark string, type string")
+    placements = spark.createDataFrame([(7, 1, "Scope")], "lab_id long, serial_number long, name string")
+    report = loads.validated_equipment_load(devices, placements, scratch).collect()
+    assert len(report) == 7 and all(r["loaded"] and r["violations"] == 0 for r in report)
+    stored = read_back(spark, f"{scratch}/devices").first()
+    assert stored["inventory_number"] == "0042" + " " * 14
+    bad = placements.union(spark.createDataFrame([(7, 1, "scope")], placements.schema))
+    again = loads.validated_equipment_load(devices, bad, f"{scratch}/second").collect()
+    assert not any(r["loaded"] for r in again)
+    assert sorted(os.listdir(f"{scratch}/second")) == ["load_report"]
