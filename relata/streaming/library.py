@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from relata.functions.dates import is_bad_date_text, iso_date
 from relata.operators import audits
 from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS
-from relata.plans.loads import classify_loans
+from relata.plans.library import loan_reference_flags
 from relata.session import job_dir
 from relata.sources.tables import read_table, table_path
 from relata.streaming.common import file_stream, latest_rows, read_log, write_batch
 
 LOAN_SCHEMA = "book_id long, reader_id long, out_date string, return_date string"
-LOAN_OUT_SCHEMA = "book_id long, reader_id long, out_date date, return_date date, reasons array<string>"
 BOOK_SCHEMA = ("id long, title string, genre_id long, publish_date string, inflows int, isbn string, "
                "cover string, publisher string, rtf_text string, available int")
 BOOK_OUT_SCHEMA = ("id long, title string, genre_id long, publish_date date, inflows int, isbn string, "
@@ -30,9 +29,6 @@ BOOK_OUT_SCHEMA = ("id long, title string, genre_id long, publish_date date, inf
                    "reasons array<string>")
 BOOK_RAW_LOG_SCHEMA = BOOK_SCHEMA + ", row_uid string"
 
-LOAN_KEY = ["book_id", "reader_id"]
-
-
 def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     renamed = keys_df.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
     cond = None
@@ -44,29 +40,110 @@ def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataF
 
 # --- loans ------------------------------------------------------------------------
 
+LOAN_EVENT_SCHEMA = ("book_id long, reader_id long, seq long, version long, out_date date, "
+                     "return_date date, reasons array<string>")
+_LOAN_EVENT_COLUMNS = ["book_id", "reader_id", "seq", "version", "out_date", "return_date", "reasons"]
+LOAN_STATE_SCHEMA = ("rows long, first_out date, first_return date, first_reasons array<string>, "
+                     "first_marked boolean")
+
+
+def _row_local_reasons(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
+    """Loans with converted dates and the reasons that depend on the row alone."""
+    flagged = loan_reference_flags(loans, books, readers)
+    out_d, ret_d = iso_date("out_date"), iso_date("return_date")
+    reasons = F.array_compact(F.array(
+        F.when(out_d.isNull(), F.lit("bad_out_date")),
+        F.when(ret_d.isNull(), F.lit("bad_return_date")),
+        F.when(ret_d <= out_d, F.lit("date_order")),
+        F.when(~F.col("has_book"), F.lit("unknown_book")),
+        F.when(~F.col("has_reader"), F.lit("unknown_reader"))))
+    return flagged.select("book_id", "reader_id", out_d.alias("out_date"), ret_d.alias("return_date"),
+                          reasons.alias("reasons"))
+
+
+def _loan_judge():
+    """The per-key verdict function, built here so it is shipped by value.
+
+    A function nested in another is serialised with its code, so executors
+    need no copy of this package to run it.
+    """
+
+    def _judge_loan_key(key, chunks, state):
+        """Verdicts for one loan key as its rows arrive (pandas, per key).
+
+        The state holds the key's row count and its first row.  Every row is
+        emitted once with a sequence number; when the key reaches two rows the
+        first row is emitted again with ``duplicate_key`` and a higher version,
+        superseding its earlier verdict.  Rows arrive in chunks, so a key with
+        many rows is never held in memory at once.
+        """
+        import pandas as pd
+
+        book_id, reader_id = key
+        if state.exists:
+            rows, first_out, first_return, first_reasons, first_marked = state.get
+            first_reasons = list(first_reasons) if first_reasons is not None else []
+        else:
+            rows, first_out, first_return, first_reasons, first_marked = 0, None, None, [], False
+        for chunk in chunks:
+            n = len(chunk)
+            if n == 0:
+                continue
+            if rows == 0 and n == 1:
+                # The common case: a key's first row, which needs no rewriting.
+                first_out, first_return = chunk["out_date"].iloc[0], chunk["return_date"].iloc[0]
+                first_reasons = list(chunk["reasons"].iloc[0])
+                rows = 1
+                yield chunk.assign(seq=1, version=1)[_LOAN_EVENT_COLUMNS]
+                continue
+            seq = pd.Series(range(rows + 1, rows + n + 1), dtype="int64")
+            reasons = [list(r) + (["duplicate_key"] if s >= 2 else [])
+                       for r, s in zip(chunk["reasons"], seq)]
+            if rows == 0:
+                first_out, first_return = chunk["out_date"].iloc[0], chunk["return_date"].iloc[0]
+                first_reasons = list(chunk["reasons"].iloc[0])
+            rows += n
+            out = pd.DataFrame({"book_id": book_id, "reader_id": reader_id, "seq": seq, "version": seq,
+                                "out_date": chunk["out_date"].values, "return_date": chunk["return_date"].values,
+                                "reasons": reasons})
+            if rows >= 2 and not first_marked:
+                first_marked = True
+                again = pd.DataFrame({"book_id": [book_id], "reader_id": [reader_id], "seq": [1],
+                                      "version": [rows], "out_date": [first_out], "return_date": [first_return],
+                                      "reasons": [first_reasons + ["duplicate_key"]]})
+                out = pd.concat([out, again], ignore_index=True)
+            yield out
+        state.update((rows, first_out, first_return, first_reasons, first_marked))
+
+    return _judge_loan_key
+
+
 def run_loan_quarantine_stream(spark: SparkSession, source: str, books: DataFrame,
                                readers: DataFrame, out_dir: str,
                                files_per_batch: int | None = None) -> None:
     """Validate loans as they arrive, keeping accepted and quarantined tables.
 
-    A loan key's verdicts are a function of all rows with that key, so each
-    batch re-judges the keys it touched from the logged rows.
+    Row-local reasons come from stream-static joins with the reference
+    tables.  The duplicate rule needs the key's history, which lives in the
+    state store as a count and the key's first row, so a micro-batch costs
+    what its own rows cost, however long the stream has run.  Each batch
+    appends its verdicts to the accepted or the quarantine table; a row's
+    current verdict is its latest (batch, version).
     """
-    raw_log = f"{out_dir}/raw"
-    accepted_log, quarantine_log = f"{out_dir}/loans", f"{out_dir}/loans_quarantine"
     stream = file_stream(spark, source, LOAN_SCHEMA, files_per_batch)
+    local = _row_local_reasons(stream, books, readers)
+    events = local.groupBy("book_id", "reader_id").applyInPandasWithState(
+        _loan_judge(), outputStructType=LOAN_EVENT_SCHEMA, stateStructType=LOAN_STATE_SCHEMA,
+        outputMode="append", timeoutConf="NoTimeout")
+    accepted_log, quarantine_log = f"{out_dir}/loans", f"{out_dir}/loans_quarantine"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        write_batch(batch.select("book_id", "reader_id", "out_date", "return_date"), raw_log, batch_id)
-        logged = read_log(session, raw_log, LOAN_SCHEMA).where(F.col("batch_id") <= batch_id)
-        touched = _null_safe_semi(logged, batch, LOAN_KEY).drop("batch_id")
-        judged = classify_loans(touched, books, readers).cache()
-        write_batch(judged.where(F.size("reasons") == 0), accepted_log, batch_id)
-        write_batch(judged.where(F.size("reasons") > 0), quarantine_log, batch_id)
-        judged.unpersist()
+        batch = batch.cache()
+        write_batch(batch.where(F.size("reasons") == 0), accepted_log, batch_id)
+        write_batch(batch.where(F.size("reasons") > 0), quarantine_log, batch_id)
+        batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(sink)
+    query = (events.writeStream.outputMode("append").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -74,9 +151,15 @@ def run_loan_quarantine_stream(spark: SparkSession, source: str, books: DataFram
 
 def read_loan_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current accepted and quarantined loans, each row once, with reasons."""
-    both = (read_log(spark, f"{out_dir}/loans", LOAN_OUT_SCHEMA)
-            .unionByName(read_log(spark, f"{out_dir}/loans_quarantine", LOAN_OUT_SCHEMA)))
-    return latest_rows(both, LOAN_KEY).drop("batch_id")
+    both = (read_log(spark, f"{out_dir}/loans", LOAN_EVENT_SCHEMA)
+            .unionByName(read_log(spark, f"{out_dir}/loans_quarantine", LOAN_EVENT_SCHEMA)))
+    keys = ["book_id", "reader_id", "seq"]
+    newest = both.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.max(F.struct("batch_id", "version")).alias("__v"))
+    cond = [F.col(k) == F.col(f"__{k}") for k in keys]
+    cond.append(F.struct("batch_id", "version") == F.col("__v"))
+    return (both.join(newest, cond, "left_semi")
+            .select("book_id", "reader_id", "out_date", "return_date", "reasons"))
 
 
 def loan_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -123,3 +123,32 @@ def test_book_stream_quarantines_an_early_row_when_its_isbn_repeats(spark, scrat
     streams.run_book_load_stream(spark, src, genres, out)
     reasons = sorted(tuple(r["reasons"]) for r in streams.read_book_verdicts(spark, out).collect())
     assert reasons == [("unique",), ("unique",)]
+
+
+def test_loan_stream_retracts_an_accepted_row_when_its_key_repeats(spark, scratch):
+    import pyarrow as pa
+
+    from relata.streaming import library as streams
+
+    # Made-up loans: one key arriving three times over three batches.
+    schema = pa.schema([("book_id", pa.int64()), ("reader_id", pa.int64()),
+                        ("out_date", pa.string()), ("return_date", pa.string())])
+    rows = [(1, 1, "2021-01-01", "2021-01-05"), (1, 1, "2021-02-01", "2021-02-05"),
+            (1, 1, "2021-03-01", None), (2, 1, "2021-01-01", "2021-01-02")]
+    books = spark.createDataFrame([(1,), (2,)], "id long")
+    readers = spark.createDataFrame([(1,)], "id long")
+    src, out = f"{scratch}/loans", f"{scratch}/out"
+
+    def verdicts():
+        return sorted((r["book_id"], r["out_date"].isoformat(), tuple(r["reasons"]))
+                      for r in streams.read_loan_verdicts(spark, out).collect())
+
+    feed(src, "loans", [(0, pa.Table.from_pylist([dict(zip(schema.names, rows[0])),
+                                                  dict(zip(schema.names, rows[3]))], schema))])
+    streams.run_loan_quarantine_stream(spark, src, books, readers, out)
+    assert verdicts() == [(1, "2021-01-01", ()), (2, "2021-01-01", ())]
+    feed(src, "loans", [(1, pa.Table.from_pylist([dict(zip(schema.names, rows[1]))], schema))])
+    feed(src, "loans", [(2, pa.Table.from_pylist([dict(zip(schema.names, rows[2]))], schema))])
+    streams.run_loan_quarantine_stream(spark, src, books, readers, out, files_per_batch=1)
+    assert verdicts() == [(1, "2021-01-01", ("duplicate_key",)), (1, "2021-02-01", ("duplicate_key",)),
+                          (1, "2021-03-01", ("bad_return_date", "duplicate_key")), (2, "2021-01-01", ())]
