@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this library assumes: ANSI arithmetic, adaptive
-# execution with skew-join splitting, and UTC as the session time zone.
+# execution with skew-join splitting, UTC as the session time zone, and the
+# RocksDB state store, which keeps large streaming state off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -94,7 +94,7 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
         changed = batch.select("point", "date", "kind", "k_out",
                                F.col("total").cast("decimal(29,4)").alias("total"), "n",
                                F.year("date").alias("year")).cache()
-        write_batch(changed, agg_log, batch_id, partition_by=["year"])
+        write_batch(changed.repartition("year"), agg_log, batch_id, partition_by=["year"])
         # Rows arrive roughly in time order, so a batch touches few years; the
         # year list (bounded by the calendar) prunes the log scan to them.
         years = [r[0] for r in changed.select("year").distinct().collect()]
