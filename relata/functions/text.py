@@ -1,6 +1,6 @@
-"""Text expressions with the source database's comparison rules.
+"""Text expressions with a legacy SQL database's comparison rules.
 
-The source compares text ignoring letter case and trailing spaces, measures
+That database compares text ignoring letter case and trailing spaces, measures
 lengths without trailing spaces and concatenates NULL as empty text.  Spark's
 defaults differ on each point, so these helpers state the rule once.
 """
@@ -51,7 +51,7 @@ def concat_as_empty(*parts: Column | str) -> Column:
     """Concatenate, reading a NULL part as empty text.
 
     Spaces passed as literal parts stay even when their neighbour is NULL,
-    as with the source's ``CONCAT``.
+    as with the legacy ``CONCAT``.
     """
     return F.concat_ws("", *[_col(p) for p in parts])
 
@@ -63,7 +63,7 @@ def _split_pattern(delimiter: str) -> str:
 
 
 def tokens(c: Column | str, delimiter: str) -> Column:
-    """The tokens of the source's split function, as an array.
+    """The tokens of the legacy split function, as an array.
 
     With a space delimiter trailing spaces are dropped first and blank
     text has no tokens; with any other delimiter every part is kept,
@@ -80,15 +80,15 @@ def tokens(c: Column | str, delimiter: str) -> Column:
 def token_at(c: Column | str, delimiter: str, index: int | None) -> Column:
     """Token at a 0-based index; NULL when there is no such token.
 
-    A NULL index reads as 0, as in the source's part function.  Where
-    the source raises an error (too few tokens) this gives NULL, so one
+    A NULL index reads as 0, as in the legacy part function.  Where
+    that function raises an error (too few tokens) this gives NULL, so one
     short value cannot fail a whole job.
     """
     return F.get(tokens(c, delimiter), F.lit(0 if index is None else index))
 
 
 def suffix_after(c: Column | str, delimiter: str, index: int | None) -> Column:
-    """Text after the first ``index`` delimiters, as the source's cut function.
+    """Text after the first ``index`` delimiters, as the legacy cut function.
 
     The result is cut to the length of the text without trailing spaces, so
     some trailing spaces survive; fewer delimiters than ``index`` give ''

@@ -124,7 +124,7 @@ WHERE NOT EXISTS (SELECT 1 FROM lab_devices l WHERE l.serial_number = d.serial_n
 
 
 def namesakes(devices: DataFrame) -> DataFrame:
-    """Devices named after their trade mark, by the source's text equality."""
+    """Devices named after their trade mark, by the legacy database's text equality."""
     return (devices.where(text_equal("name", "trade_mark"))
             .select("name", "trade_mark").orderBy("name"))
 

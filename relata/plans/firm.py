@@ -2,7 +2,7 @@
 
 ``products`` maps each model to a maker and a type; ``pcs``, ``laptops`` and
 ``printers`` hold detail rows, several codes per model.  Types are compared as
-the source database compares text: ignoring case and trailing spaces.
+the legacy database compares text: ignoring case and trailing spaces.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
 
 def _type_key():
-    # Product type as the source compares it: case and trailing spaces ignored.
+    # Product type as the legacy database compares it: case and trailing spaces ignored.
     return text_key("type")
 
 
@@ -30,7 +30,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def makers_with_without(products: DataFrame, has: str = "pc", lacks: str = "laptop") -> DataFrame:
     """Makers with a product of type ``has`` and none of type ``lacks``.
 
-    A NULL type makes the source's ``NOT (... = ANY ...)`` test unknown, which
+    A NULL type makes the legacy query's ``NOT (... = ANY ...)`` test unknown, which
     rejects the maker, so a NULL type counts as a disqualifying row.  One
     aggregation per maker answers both questions.
     """
@@ -200,7 +200,7 @@ def above_minimum(pcs: DataFrame, laptops: DataFrame, narrow: str | None = "roun
     """PC rows priced above the cheapest laptop, all repeats kept.
 
     ``narrow='round'`` first makes that price a whole number, halves away
-    from zero, as the source does by storing it in an integer; ``None``
+    from zero, as the legacy query does by storing it in an integer; ``None``
     compares with the exact price; ``'truncate'`` cuts the fraction.
     """
     least = F.min("price")
@@ -285,7 +285,7 @@ def matching_pairs(laptops: DataFrame, match: tuple[str, str] = ("hd", "ram")) -
     a row count, so the self-join pairs distinct models instead of rows;
     a model with two codes in a group gives its self-pair.  Models are read
     as integers only for rows that have a partner, and a model that is not
-    an integer fails the job, as the source's cast does.
+    an integer fails the job, as the legacy query's cast does.
     """
     a, b = match
     keyed = laptops.where(F.col(a).isNotNull() & F.col(b).isNotNull())

@@ -1,9 +1,9 @@
-"""Words of reader names: the source's split, part and cut functions as jobs.
+"""Words of reader names: the legacy database's split, part and cut functions as jobs.
 
-The source defines three table functions that loop over one string.  Here each
+The legacy database has three table functions that loop over one string.  Here each
 is a native expression over a whole column (``split`` + ``posexplode``,
 ``get``, ``substring``), so a table of names is split in one scan with no
-Python per row.  The three surname searches are the source's three attempts
+Python per row.  The three surname searches are the legacy reports' three attempts
 at "surnames starting with C"; the prefix is matched on Latin C only.
 """
 
@@ -92,12 +92,12 @@ SELECT string_part FROM t WHERE substr(string_part, 1, 1) IN ('C', 'c')
 
 
 def alternate_words(readers: DataFrame, letter: str = "C") -> DataFrame:
-    """The source's first search: even-numbered words across the table.
+    """The first legacy search: even-numbered words across the table.
 
     Words are numbered 1..n by full name descending, then id, then position,
     with the distributed numbering (no single-partition window); words with
     an even number that start with the letter are kept.  A name with an odd
-    word count flips the parity of the names after it, as in the source.
+    word count flips the parity of the names after it, as in the legacy report.
     """
     words = readers.select("id", "full_name",
                            F.posexplode(tokens("full_name", " ")).alias("position", "splitdata"))

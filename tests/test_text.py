@@ -1,4 +1,4 @@
-"""Token functions on hand-built edge cases, traced from the source's loops."""
+"""Token functions on hand-built edge cases, traced from the legacy functions' loops."""
 
 import pytest
 from hypothesis import given, settings
