@@ -353,3 +353,36 @@ def price_model(laptops: DataFrame, features: list[str] | None = None) -> DataFr
 def laptop_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of laptop price on speed, RAM, disk and screen size."""
     return price_model(read_table(spark, data_dir, "laptops"))
+
+
+def price_summary(products: DataFrame, details: dict[str, DataFrame]) -> DataFrame:
+    """Per maker and product table: rows, distinct models and price range.
+
+    Detail rows join the product list on model; the three tables are unioned
+    first so one join and one aggregation serve all of them.  NULL makers
+    form one group; the average is the exact sum over the count, as a double.
+    """
+    rows = None
+    for label, df in details.items():
+        part = df.select(F.lit(label).alias("type"), "model", "price")
+        rows = part if rows is None else rows.unionByName(part)
+    joined = rows.join(products.select("model", "maker"), "model")
+    return joined.groupBy("maker", "type").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("model").alias("models"),
+        F.min("price").alias("min_price"), _mean_price().alias("avg_price"), F.max("price").alias("max_price"))
+
+
+def maker_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each maker's PC, laptop and printer rows, models and price range."""
+    products, pcs, laptops, printers = _tables(spark, data_dir, "products", "pcs", "laptops", "printers")
+    return price_summary(products, {"PC": pcs, "Laptop": laptops, "Printer": printers})
+
+
+MAKER_PRICE_SUMMARY_SQL = """
+WITH d AS (SELECT 'PC' AS type, model, price FROM pcs
+           UNION ALL SELECT 'Laptop', model, price FROM laptops
+           UNION ALL SELECT 'Printer', model, price FROM printers)
+SELECT p.maker, d.type, count(*) AS rows, count(DISTINCT d.model) AS models, min(d.price) AS min_price,
+       CAST(sum(d.price) AS DOUBLE) / count(d.price) AS avg_price, max(d.price) AS max_price
+FROM d JOIN products p ON p.model = d.model GROUP BY p.maker, d.type
+"""

@@ -432,3 +432,29 @@ SELECT point, month, CAST(total AS DECIMAL(29,4)) AS total, payouts,
        CAST(total - lag(total) OVER (PARTITION BY point ORDER BY month) AS DECIMAL(30,4)) AS change
 FROM m
 """
+
+
+def payout_profile(itemised: DataFrame) -> DataFrame:
+    """Per point: first and last payout day, exact active days, total and daily mean."""
+    known = itemised.where(F.col("point").isNotNull())
+    profile = known.groupBy("point").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+        F.count_distinct("date").alias("active_days"),
+        F.sum("out").alias("total"), F.count(F.lit(1)).alias("payouts"))
+    return profile.select("point", "first_day", "last_day", "active_days",
+                          F.col("total").cast("decimal(29,4)").alias("total"), "payouts",
+                          (F.col("total").cast("double") / F.col("active_days").cast("double"))
+                          .alias("daily_average"))
+
+
+def point_payout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collection point's active span, active days and payout totals."""
+    return payout_profile(read_table(spark, data_dir, "outcome"))
+
+
+POINT_PAYOUT_PROFILE_SQL = """
+SELECT point, min(date) AS first_day, max(date) AS last_day, count(DISTINCT date) AS active_days,
+       CAST(sum(out) AS DECIMAL(29,4)) AS total, count(*) AS payouts,
+       CAST(sum(out) AS DOUBLE) / count(DISTINCT date) AS daily_average
+FROM outcome WHERE point IS NOT NULL GROUP BY point
+"""

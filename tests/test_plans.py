@@ -35,3 +35,20 @@ def test_numbering_gathers_only_partition_counts(spark, sf001):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[__relata_part" in lines[i + 1]
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    plan = physical(equipment.audit_inventory_pattern(spark, sf001))
+    assert "PushedFilters: [IsNotNull(inventory_number)" in plan
+    plan = physical(firm.pcs_above_laptop_minimum(spark, sf001))
+    assert "IsNotNull(price)" in plan
+
+
+def test_totals_combine_map_side(spark, sf001):
+    plan = physical(ledgers.daily_itemised_totals(spark, sf001))
+    assert "partial_sum(out" in plan and "partial_count(1)" in plan
+
+
+def test_key_audit_ships_only_keys(spark, sf001):
+    plan = physical(library.audit_reader_key(spark, sf001))
+    assert "ReadSchema: struct<id:bigint>" in plan
