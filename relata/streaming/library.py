@@ -1,11 +1,14 @@
 """Library batches as streams: loans with quarantine, books loaded continuously.
 
 Whether a row is accepted can depend on rows that arrive later (a repeated
-loan key, a shared book id or ISBN).  Each micro-batch therefore logs its raw
-rows, finds the keys it touched, re-judges every logged row that shares one of
-those keys, and logs the new verdicts; a row's current verdict is the one of
-the latest batch that re-judged it.  Only rows sharing a key with the batch
-are read back, and every write goes to the batch's own partition.
+loan key, a shared book id or ISBN), so an accepted row may have to move to
+quarantine.  Both streams therefore append verdicts per micro-batch, and a
+row's current verdict is its latest one.
+
+- Loans keep each key's history in the streaming state store: a row count and
+  the key's first row.  A batch costs what its own rows cost.
+- Books have two keys (id and ISBN), so a batch logs its raw rows and
+  re-judges the logged rows that share an id or ISBN with it.
 """
 
 from __future__ import annotations
@@ -15,8 +18,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.dates import is_bad_date_text, iso_date
 from relata.operators import audits
-from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS
-from relata.plans.library import loan_reference_flags
+from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS, loan_reference_flags
 from relata.session import job_dir
 from relata.sources.tables import read_table, table_path
 from relata.streaming.common import file_stream, latest_rows, read_log, write_batch
@@ -29,6 +31,7 @@ BOOK_OUT_SCHEMA = ("id long, title string, genre_id long, publish_date date, inf
                    "reasons array<string>")
 BOOK_RAW_LOG_SCHEMA = BOOK_SCHEMA + ", row_uid string"
 
+
 def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     renamed = keys_df.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
     cond = None
