@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from relata.functions.dates import utc_date
 from relata.operators.numbering import dense_numbers
 from relata.session import job_dir, shared_dir
-from relata.sources.tables import read_back, read_table, write_table
+from relata.sources.tables import path_exists, read_back, read_table, write_table
 
 ONCE = "once a day"
 MORE = "more than once a day"
@@ -321,13 +321,6 @@ def latest_reports(daily: DataFrame) -> DataFrame:
     return best.select("point", "date", F.col("w.out").alias("out"), F.col("w.recorded_at").alias("recorded_at"))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     """Merge arriving once-a-day reports into a table keyed by (point, date).
 
@@ -342,7 +335,7 @@ def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     shared_dir(spark)
     month = F.date_format("date", "yyyy-MM")
     incoming = latest_reports(batch.select("point", "date", "out", "recorded_at"))
-    if _table_exists(spark, table_path):
+    if path_exists(spark, table_path):
         touched = incoming.select(month.alias("month")).distinct()
         current = (spark.read.schema(DAILY_LEDGER_SCHEMA).parquet(table_path)
                    .join(touched, "month", "left_semi").select("point", "date", "out", "recorded_at"))

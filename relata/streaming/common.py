@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relata.sources.tables import path_exists
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -15,11 +17,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
 def file_stream(spark: SparkSession, path: str, schema: StructType | str,
                 files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder, or over one file of a folder.
@@ -49,7 +46,7 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     """All rows of a per-batch log with their ``batch_id``; empty if none yet."""
     full = f"{schema}, batch_id long"
     # Partition columns are read from folder names; the schema fixes their types.
-    if not exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(log_path)
 
