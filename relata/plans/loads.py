@@ -37,25 +37,35 @@ def _stable_run(data_dir: str) -> str:
 
 # --- quarantine split ----------------------------------------------------------
 
-def classify_loans(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
-    """Every loan row with converted dates and its ordered list of reasons.
+def loan_local_reasons(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
+    """Loans with converted dates and the reasons that depend on the row alone.
 
-    An empty list means the row is accepted.  The duplicate test counts rows
-    per (book, reader) with an aggregation joined back, so a hot pair is
-    combined map-side rather than gathered into one window.
+    In order: bad_out_date, bad_return_date, date_order, unknown_book,
+    unknown_reader.  The reference tables are reduced to distinct ids first.
     """
-    flagged = audits.with_key_count(loan_reference_flags(loans, books, readers),
-                                    ["book_id", "reader_id"])
+    flagged = loan_reference_flags(loans, books, readers)
     out_d, ret_d = iso_date("out_date"), iso_date("return_date")
     reasons = F.array_compact(F.array(
         F.when(out_d.isNull(), F.lit("bad_out_date")),
         F.when(ret_d.isNull(), F.lit("bad_return_date")),
         F.when(ret_d <= out_d, F.lit("date_order")),
         F.when(~F.col("has_book"), F.lit("unknown_book")),
-        F.when(~F.col("has_reader"), F.lit("unknown_reader")),
-        F.when(F.col("__key_rows") >= 2, F.lit("duplicate_key"))))
-    return flagged.select("book_id", "reader_id", out_d.alias("out_date"),
-                          ret_d.alias("return_date"), reasons.alias("reasons"))
+        F.when(~F.col("has_reader"), F.lit("unknown_reader"))))
+    return flagged.select("book_id", "reader_id", out_d.alias("out_date"), ret_d.alias("return_date"),
+                          reasons.alias("reasons"))
+
+
+def classify_loans(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
+    """Every loan row with converted dates and its ordered list of reasons.
+
+    An empty list means the row is accepted.  The duplicate test counts rows
+    per (book, reader) with an aggregation joined back, so a hot pair is
+    combined map-side rather than gathered into one window.
+    """
+    counted = audits.with_key_count(loan_local_reasons(loans, books, readers), ["book_id", "reader_id"])
+    reasons = F.when(F.col("__key_rows") >= 2, F.array_append("reasons", F.lit("duplicate_key"))) \
+        .otherwise(F.col("reasons"))
+    return counted.select("book_id", "reader_id", "out_date", "return_date", reasons.alias("reasons"))
 
 
 def split_loans(classified: DataFrame, accepted_path: str, quarantine_path: str) -> None:

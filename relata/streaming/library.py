@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from relata.functions.dates import is_bad_date_text, iso_date
 from relata.operators import audits
-from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS, loan_reference_flags
+from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS
+from relata.plans.loads import loan_local_reasons
 from relata.session import job_dir
 from relata.sources.tables import read_table, table_path
 from relata.streaming.common import file_stream, latest_rows, read_log, write_batch
@@ -50,20 +51,6 @@ LOAN_STATE_SCHEMA = ("rows long, first_out date, first_return date, first_reason
                      "first_marked boolean")
 
 
-def _row_local_reasons(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
-    """Loans with converted dates and the reasons that depend on the row alone."""
-    flagged = loan_reference_flags(loans, books, readers)
-    out_d, ret_d = iso_date("out_date"), iso_date("return_date")
-    reasons = F.array_compact(F.array(
-        F.when(out_d.isNull(), F.lit("bad_out_date")),
-        F.when(ret_d.isNull(), F.lit("bad_return_date")),
-        F.when(ret_d <= out_d, F.lit("date_order")),
-        F.when(~F.col("has_book"), F.lit("unknown_book")),
-        F.when(~F.col("has_reader"), F.lit("unknown_reader"))))
-    return flagged.select("book_id", "reader_id", out_d.alias("out_date"), ret_d.alias("return_date"),
-                          reasons.alias("reasons"))
-
-
 def _loan_judge():
     """The per-key verdict function, built here so it is shipped by value.
 
@@ -134,7 +121,7 @@ def run_loan_quarantine_stream(spark: SparkSession, source: str, books: DataFram
     current verdict is its latest (batch, version).
     """
     stream = file_stream(spark, source, LOAN_SCHEMA, files_per_batch)
-    local = _row_local_reasons(stream, books, readers)
+    local = loan_local_reasons(stream, books, readers)
     events = local.groupBy("book_id", "reader_id").applyInPandasWithState(
         _loan_judge(), outputStructType=LOAN_EVENT_SCHEMA, stateStructType=LOAN_STATE_SCHEMA,
         outputMode="append", timeoutConf="NoTimeout")
