@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import text_equal, tokens
 from relata.operators import audits
-from relata.plans.library import width_sql
+from relata.plans.sql import width_sql
 from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
 

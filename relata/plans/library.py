@@ -16,6 +16,7 @@ from relata.functions.dates import iso_date
 from relata.operators import audits
 from relata.operators.numbering import dense_numbers
 from relata.operators.sketches import distinct_count_estimate
+from relata.plans.sql import iso_sql, list_sql, width_sql
 from relata.sources.tables import read_table
 
 BOOK_COLUMNS = ["id", "title", "genre_id", "publish_date", "inflows", "isbn", "cover",
@@ -51,15 +52,6 @@ def conform_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_book_rows(_t(spark, data_dir, "books"))
 
 
-_ISO_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-            "AND substr({c}, 1, 4) <> '0000' THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
-
-
-def iso_sql(column: str) -> str:
-    """DuckDB expression matching :func:`relata.functions.dates.iso_date`."""
-    return _ISO_SQL.format(c=column)
-
-
 CONFORM_BOOKS_SQL = f"""
 SELECT id, title, genre_id, {iso_sql('publish_date')} AS publish_date, inflows, isbn, cover,
        publisher, rtf_text, CASE WHEN available IS NULL THEN NULL ELSE available <> 0 END AS available
@@ -193,33 +185,8 @@ def audit_reader_required(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where(F.size("null_columns") > 0)
 
 
-def _list_sql(items: list[tuple[str, str]]) -> str:
-    # A list of names for which a condition holds, in order, as DuckDB text.
-    parts = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in items)
-    return f"list_filter([{parts}], lambda x: x IS NOT NULL)"
-
-
-def utf16_sql(expr: str) -> str:
-    """DuckDB: UTF-16 code units of a text (supplementary characters count 2)."""
-    return (f"(length({expr}) + length(regexp_replace({expr}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))")
-
-
-def width_sql(limits: list[tuple[str, int, str]]) -> str:
-    """DuckDB: the over-wide columns of a row, as :func:`audits.too_wide` does."""
-    items = []
-    for name, width, unit in limits:
-        if unit == "bytes":
-            size = f"octet_length({name})"
-        elif unit == "utf16":
-            size = utf16_sql(f"rtrim({name}, ' ')")
-        else:
-            size = f"length(rtrim({name}, ' '))"
-        items.append((name, f"{size} > {width}"))
-    return _list_sql(items)
-
-
 AUDIT_READER_REQUIRED_SQL = f"""
-WITH f AS (SELECT id, {_list_sql([(c, f'{c} IS NULL') for c in READER_COLUMNS])} AS null_columns FROM readers)
+WITH f AS (SELECT id, {list_sql([(c, f'{c} IS NULL') for c in READER_COLUMNS])} AS null_columns FROM readers)
 SELECT id, null_columns FROM f WHERE len(null_columns) > 0
 """
 

@@ -20,8 +20,8 @@ from relata.operators import audits
 from relata.operators.numbering import dense_numbers
 from relata.plans.library import (BOOK_COLUMNS, BOOK_WIDTHS, GENRE_WIDTHS, LOAN_COLUMNS,
                                   READER_COLUMNS, READER_WIDTHS, conform_book_rows,
-                                  conform_loan_rows, conform_reader_rows, iso_sql,
-                                  loan_reference_flags, width_sql)
+                                  conform_loan_rows, conform_reader_rows, loan_reference_flags)
+from relata.plans.sql import iso_sql, width_sql
 from relata.session import job_dir, shared_dir
 from relata.sources.tables import read_back, read_table, write_table
 
