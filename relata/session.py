@@ -66,3 +66,24 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     fixed value when a rerun must find the output of the earlier run.
     """
     return f"{shared_dir(spark)}/relata/{job}/{run or uuid.uuid4().hex}"
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                min_partitions: int = 8) -> dict[str, str]:
+    """Partition settings that keep each task near ``partition_bytes``.
+
+    Scans split files at ``partition_bytes``; shuffles start with enough
+    partitions for the whole input at that size (the largest a shuffle in
+    these jobs carries, since every join side and aggregate input is a
+    projection of the scanned tables), and adaptive execution coalesces the
+    small ones and splits skewed ones.  Pass the result as ``conf`` to
+    :func:`build_session` or set it on a running session.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }

@@ -83,3 +83,11 @@ def test_distinct_estimate_exact_when_small_and_close_when_large(spark):
     got = {r["k"]: r["n"] for r in distinct_count_estimate(df, "k", "v", "n").collect()}
     assert got[1] == 37 and got[2] == 1
     assert abs(got[3] - 20000) <= 0.05 * 20000
+
+
+def test_sizing_grows_with_input():
+    from relata.session import sizing_conf
+
+    small, large = sizing_conf(10 * 1024 ** 2), sizing_conf(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
