@@ -2,13 +2,10 @@
 
 Whether a row is accepted can depend on rows that arrive later (a repeated
 loan key, a shared book id or ISBN), so an accepted row may have to move to
-quarantine.  Both streams therefore append verdicts per micro-batch, and a
-row's current verdict is its latest one.
-
-- Loans keep each key's history in the streaming state store: a row count and
-  the key's first row.  A batch costs what its own rows cost.
-- Books have two keys (id and ISBN), so a batch logs its raw rows and
-  re-judges the logged rows that share an id or ISBN with it.
+quarantine.  Both streams keep each key's history in the streaming state
+store (a row count and the key's first row or its id), so a micro-batch costs
+what its own rows cost however long the stream has run; verdicts are appended
+per batch and a row's current verdict is its latest one.
 """
 
 from __future__ import annotations
@@ -20,28 +17,13 @@ from relata.functions.dates import is_bad_date_text, iso_date
 from relata.operators import audits
 from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS
 from relata.plans.loads import loan_local_reasons
-from relata.session import job_dir
-from relata.sources.tables import read_table, table_path
-from relata.streaming.common import file_stream, latest_rows, read_log, write_batch
+from relata.session import job_dir, shared_dir
+from relata.sources.tables import path_exists, read_table, table_path, write_table
+from relata.streaming.common import file_stream, read_log, write_batch
 
 LOAN_SCHEMA = "book_id long, reader_id long, out_date string, return_date string"
 BOOK_SCHEMA = ("id long, title string, genre_id long, publish_date string, inflows int, isbn string, "
                "cover string, publisher string, rtf_text string, available int")
-BOOK_OUT_SCHEMA = ("id long, title string, genre_id long, publish_date date, inflows int, isbn string, "
-                   "cover string, publisher string, rtf_text string, available boolean, row_uid string, "
-                   "reasons array<string>")
-BOOK_RAW_LOG_SCHEMA = BOOK_SCHEMA + ", row_uid string"
-
-
-def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = keys_df.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"__t_{k}"))
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left_semi")
-
-
 # --- loans ------------------------------------------------------------------------
 
 LOAN_EVENT_SCHEMA = ("book_id long, reader_id long, seq long, version long, out_date date, "
@@ -162,84 +144,155 @@ def loan_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # --- books --------------------------------------------------------------------------
 
-def judge_books(rows: DataFrame, all_rows: DataFrame, genres: DataFrame) -> DataFrame:
-    """Conformed book rows with the rules each breaks (empty: loadable).
-
-    Shared ids and ISBNs are counted over ``all_rows`` (NULL ISBNs form one
-    group), restricted to the keys ``rows`` carry.
-    """
-    id_counts = (all_rows.join(rows.select("id").distinct(), "id", "left_semi")
-                 .groupBy(F.col("id").alias("__id")).agg(F.count(F.lit(1)).alias("__ids")))
-    isbn_counts = (_null_safe_semi(all_rows, rows, ["isbn"])
-                   .groupBy(F.col("isbn").alias("__isbn")).agg(F.count(F.lit(1)).alias("__isbns")))
-    known = genres.select(F.col("id").alias("__genre")).distinct()
-    j = (rows.join(id_counts, F.col("id").eqNullSafe(F.col("__id")), "left")
-         .join(isbn_counts, F.col("isbn").eqNullSafe(F.col("__isbn")), "left")
-         .join(known, F.col("genre_id") == F.col("__genre"), "left"))
+BOOK_CONTENT_SCHEMA = ("row_uid string, id long, title string, genre_id long, publish_date date, inflows int, "
+                       "isbn string, cover string, publisher string, rtf_text string, available boolean, "
+                       "f_conversion boolean, f_null boolean, f_width boolean, f_foreign boolean, "
+                       "f_check boolean")
+BOOK_EVENT_SCHEMA = "row_uid string, kind string, shared boolean, version long, payload string"
+BOOK_FLAG_SCHEMA = "row_uid string, kind string, shared boolean, version long"
+BOOK_STATE_SCHEMA = "rows long, first_uid string, first_marked boolean"
+BOOK_VERDICT_SCHEMA = ("id long, title string, genre_id long, publish_date date, inflows int, isbn string, "
+                       "cover string, publisher string, rtf_text string, available boolean, row_uid string, "
+                       "reasons array<string>")
+_CONTENT_COLUMNS = ["row_uid", "id", "title", "genre_id", "publish_date", "inflows", "isbn", "cover",
+                    "publisher", "rtf_text", "available", "f_conversion", "f_null", "f_width", "f_foreign",
+                    "f_check"]
+
+
+def book_local_rules(books: DataFrame, genres: DataFrame) -> DataFrame:
+    """Conformed book rows with flags for the rules that depend on the row alone."""
+    known = genres.select(F.col("id").alias("__genre")).distinct().withColumn("__known", F.lit(True))
+    j = books.join(known, F.col("genre_id") == F.col("__genre"), "left")
     any_null = F.lit(False)
     for c in BOOK_COLUMNS:
         any_null = any_null | F.col(c).isNull()
     publish = iso_date("publish_date")
     year = F.year(publish)
-    reasons = F.array_compact(F.array(
-        F.when(is_bad_date_text("publish_date"), F.lit("conversion")),
-        F.when(any_null, F.lit("not_null")),
-        F.when(F.size(audits.too_wide(BOOK_WIDTHS)) > 0, F.lit("width")),
-        F.when(F.col("__ids") >= 2, F.lit("primary_key")),
-        F.when(F.col("__isbns") >= 2, F.lit("unique")),
-        F.when(F.col("genre_id").isNotNull() & F.col("__genre").isNull(), F.lit("foreign_key")),
-        F.when(~((year > 1950) & (F.col("inflows") > 0)), F.lit("check"))))
     available = F.when(F.col("available").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.col("available") != 0)
-    return j.select("id", "title", "genre_id", publish.alias("publish_date"), "inflows", "isbn", "cover",
-                    "publisher", "rtf_text", available.alias("available"), "row_uid",
-                    reasons.alias("reasons"))
+    return j.select(
+        "row_uid", "id", "title", "genre_id", publish.alias("publish_date"), "inflows", "isbn", "cover",
+        "publisher", "rtf_text", available.alias("available"),
+        is_bad_date_text("publish_date").alias("f_conversion"), any_null.alias("f_null"),
+        (F.size(audits.too_wide(BOOK_WIDTHS)) > 0).alias("f_width"),
+        (F.col("genre_id").isNotNull() & F.col("__known").isNull()).alias("f_foreign"),
+        F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False)).alias("f_check"))
+
+
+def _book_judge():
+    """The per-key sharing function, built here so it is shipped by value."""
+
+    def _judge_book_key(key, chunks, state):
+        """Sharing verdicts for one book id or one ISBN as rows arrive.
+
+        The state is the key's row count and its first row's uid.  Every row
+        is flagged shared from the key's second row on; when the second row
+        arrives the first row is flagged again, superseding its earlier flag.
+        Only ids and flags pass through here; each row's content travels once,
+        as text, with its id entry.
+        """
+        import pandas as pd
+
+        kind = key[0]
+        if state.exists:
+            rows, first_uid, first_marked = state.get
+        else:
+            rows, first_uid, first_marked = 0, None, False
+        for chunk in chunks:
+            n = len(chunk)
+            if n == 0:
+                continue
+            seq = pd.Series(range(rows + 1, rows + n + 1), dtype="int64")
+            if rows == 0:
+                first_uid = chunk["row_uid"].iloc[0]
+            rows += n
+            out = pd.DataFrame({"row_uid": chunk["row_uid"].values, "kind": kind, "shared": (seq >= 2).values,
+                                "version": seq.values, "payload": chunk["payload"].values})
+            if rows >= 2 and not first_marked:
+                first_marked = True
+                again = pd.DataFrame({"row_uid": [first_uid], "kind": [kind], "shared": [True],
+                                      "version": [rows], "payload": [None]})
+                out = pd.concat([out, again], ignore_index=True)
+            yield out
+        state.update((rows, first_uid, first_marked))
+
+    return _judge_book_key
 
 
 def run_book_load_stream(spark: SparkSession, source: str, genres: DataFrame, out_dir: str,
                          files_per_batch: int | None = None) -> None:
     """Load arriving book rows, keeping rule breakers in quarantine.
 
-    Each logged row gets a stable id (batch and position); a batch re-judges
-    the logged rows sharing an id or ISBN with its own rows, so a row loaded
-    early moves to quarantine when a later row shares its key.
+    Each row is identified by its file and row index, and enters one
+    stateful step twice: under its id and under its ISBN.  The state per key
+    is a count and the first row's uid, so a micro-batch costs what its own
+    rows cost.  Batches append row content and sharing flags to two logs;
+    when the run has caught up, the loaded and quarantine tables are
+    published from them, so an early row whose id or ISBN later repeats has
+    moved to quarantine.
     """
-    raw_log = f"{out_dir}/raw"
-    loaded_log, quarantine_log = f"{out_dir}/books", f"{out_dir}/books_quarantine"
     stream = file_stream(spark, source, BOOK_SCHEMA, files_per_batch)
+    tagged = stream.withColumn("row_uid", F.concat_ws(":", F.col("_metadata.file_path"),
+                                                      F.col("_metadata.row_index").cast("string")))
+    local = book_local_rules(tagged, genres)
+    payload = F.to_json(F.struct(*_CONTENT_COLUMNS))
+    keyed = (local.select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("kval"), "row_uid",
+                          payload.alias("payload"))
+             .unionByName(local.select(F.lit("isbn").alias("kind"), F.col("isbn").alias("kval"), "row_uid",
+                                       F.lit(None).cast("string").alias("payload"))))
+    events = keyed.groupBy("kind", "kval").applyInPandasWithState(
+        _book_judge(), outputStructType=BOOK_EVENT_SCHEMA, stateStructType=BOOK_STATE_SCHEMA,
+        outputMode="append", timeoutConf="NoTimeout")
+    content_log, flag_log = f"{out_dir}/content", f"{out_dir}/flags"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        uid = F.concat_ws("-", F.lit(str(batch_id)), F.monotonically_increasing_id().cast("string"))
-        write_batch(batch.select(*BOOK_COLUMNS).withColumn("row_uid", uid), raw_log, batch_id)
-        logged = read_log(session, raw_log, BOOK_RAW_LOG_SCHEMA).where(F.col("batch_id") <= batch_id)
-        new = logged.where(F.col("batch_id") == batch_id)
-        logged = logged.drop("batch_id")
-        touched = (_null_safe_semi(logged, new, ["id"])
-                   .unionByName(_null_safe_semi(logged, new, ["isbn"]))
-                   .dropDuplicates(["row_uid"]))
-        judged = judge_books(touched, logged, genres).cache()
-        write_batch(judged.where(F.size("reasons") == 0), loaded_log, batch_id)
-        write_batch(judged.where(F.size("reasons") > 0), quarantine_log, batch_id)
-        judged.unpersist()
-
-    query = (stream.writeStream.foreachBatch(sink)
+        batch = batch.cache()
+        content = batch.where(F.col("payload").isNotNull()).select(
+            F.from_json("payload", BOOK_CONTENT_SCHEMA).alias("c")).select("c.*")
+        write_batch(content, content_log, batch_id)
+        write_batch(batch.select("row_uid", "kind", "shared", "version"), flag_log, batch_id)
+        batch.unpersist()
+
+    query = (events.writeStream.outputMode("append").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    publish_books(spark, out_dir)
+
+
+def publish_books(spark: SparkSession, out_dir: str) -> None:
+    """Write the loaded and quarantine tables from the content and flag logs."""
+    shared_dir(spark)
+    content = read_log(spark, f"{out_dir}/content", BOOK_CONTENT_SCHEMA).drop("batch_id")
+    flags = read_log(spark, f"{out_dir}/flags", BOOK_FLAG_SCHEMA)
+    newest = flags.groupBy("row_uid", "kind").agg(F.max(F.struct("batch_id", "version", "shared")).alias("v"))
+    shared = newest.groupBy("row_uid").agg(
+        F.max(F.when(F.col("kind") == "id", F.col("v.shared"))).alias("id_shared"),
+        F.max(F.when(F.col("kind") == "isbn", F.col("v.shared"))).alias("isbn_shared"))
+    judged = content.join(shared, "row_uid", "left")
+    reasons = F.array_compact(F.array(
+        F.when(F.col("f_conversion"), F.lit("conversion")),
+        F.when(F.col("f_null"), F.lit("not_null")),
+        F.when(F.col("f_width"), F.lit("width")),
+        F.when(F.coalesce(F.col("id_shared"), F.lit(False)), F.lit("primary_key")),
+        F.when(F.coalesce(F.col("isbn_shared"), F.lit(False)), F.lit("unique")),
+        F.when(F.col("f_foreign"), F.lit("foreign_key")),
+        F.when(F.col("f_check"), F.lit("check"))))
+    verdicts = judged.select(*BOOK_COLUMNS, "row_uid", reasons.alias("reasons")).checkpoint(eager=True)
+    write_table(verdicts.where(F.size("reasons") == 0), f"{out_dir}/books")
+    write_table(verdicts.where(F.size("reasons") > 0), f"{out_dir}/books_quarantine")
 
 
 def read_book_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every logged book row's current verdict: empty reasons means loaded."""
-    both = (read_log(spark, f"{out_dir}/books", BOOK_OUT_SCHEMA)
-            .unionByName(read_log(spark, f"{out_dir}/books_quarantine", BOOK_OUT_SCHEMA)))
-    return latest_rows(both, ["row_uid"]).drop("batch_id")
+    """Every book row with its verdict as published: empty reasons means loaded."""
+    tables = [f"{out_dir}/books", f"{out_dir}/books_quarantine"]
+    if not all(path_exists(spark, t) for t in tables):
+        return spark.createDataFrame([], BOOK_VERDICT_SCHEMA)
+    return spark.read.schema(BOOK_VERDICT_SCHEMA).parquet(*tables)
 
 
 def book_load_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load streaming book rows into the declared books table; return it."""
     out_dir = out_dir or job_dir(spark, "book_load_stream")
     run_book_load_stream(spark, table_path(data_dir, "books"), read_table(spark, data_dir, "genres"), out_dir)
-    loaded = read_book_verdicts(spark, out_dir).where(F.size("reasons") == 0)
-    return loaded.select("id", "title", "genre_id", "publish_date", "inflows", "isbn", "cover", "publisher",
-                         "rtf_text", "available")
+    return spark.read.parquet(f"{out_dir}/books").select(*BOOK_COLUMNS)
