@@ -77,14 +77,40 @@ def tokens(c: Column | str, delimiter: str) -> Column:
     return F.split(c, _split_pattern(delimiter), -1)
 
 
-def token_at(c: Column | str, delimiter: str, index: int | None) -> Column:
+def token_at(c: Column | str, delimiter: str, index: int | None, strict: bool = False) -> Column:
     """Token at a 0-based index; NULL when there is no such token.
 
-    A NULL index reads as 0, as in the legacy part function.  Where
-    that function raises an error (too few tokens) this gives NULL, so one
-    short value cannot fail a whole job.
+    A NULL index reads as 0, as in the legacy part function.  Where that
+    function raises an error (its loop ends past the last delimiter) this
+    gives NULL, so one short value cannot fail a whole job; ``strict=True``
+    reproduces the legacy function exactly, raising in those cases and giving
+    '' where its loop stops on a trailing delimiter.
     """
-    return F.get(tokens(c, delimiter), F.lit(0 if index is None else index))
+    if not strict:
+        return F.get(tokens(c, delimiter), F.lit(0 if index is None else index))
+    text = F.concat(_col(c), F.lit(delimiter))
+    length = F.length(F.rtrim(text))
+    start = F.when(length == 0, F.lit(1)).otherwise(_loop_start(text, length, delimiter, index))
+    found = F.instr(text.substr(start, F.length(text)), delimiter)
+    end = F.when(found > 0, found + start - 1).when(found == 0, F.lit(0))
+    failure = F.raise_error(F.concat(F.lit("no token at index "), F.lit(str(index)), F.lit(" in: "), text))
+    return F.when(end == 0, failure.cast("string")).otherwise(text.substr(start, end - start))
+
+
+def _loop_start(text: Column, length: Column, delimiter: str, index: int | None) -> Column:
+    # Where the legacy functions' loop leaves its start position: after the
+    # index-th delimiter, or past the text once the delimiters run out or the
+    # start passes the text's length without trailing spaces.
+    if index is None or index == 0:
+        return F.lit(1)
+    inner = text.substr(F.lit(1), length - 1)
+    inner_count = F.length(inner) - F.length(F.replace(inner, F.lit(delimiter), F.lit("")))
+    late = F.instr(text.substr(length, F.length(text)), delimiter)
+    exhausted = F.when(late > 0, late + length).otherwise(length + 2)
+    if index < 0:
+        return exhausted
+    reached = F.length(F.substring_index(text, delimiter, index)) + 2
+    return F.when(inner_count >= index, reached).otherwise(exhausted)
 
 
 def suffix_after(c: Column | str, delimiter: str, index: int | None) -> Column:
@@ -98,15 +124,5 @@ def suffix_after(c: Column | str, delimiter: str, index: int | None) -> Column:
     """
     c = _col(c)
     length = F.length(F.rtrim(c))
-    if index is None or index == 0:
-        return c.substr(F.lit(1), length)
-    inner = c.substr(F.lit(1), length - 1)
-    inner_count = F.length(inner) - F.length(F.replace(inner, F.lit(delimiter), F.lit("")))
-    late = F.instr(c.substr(length, F.length(c)), delimiter)
-    exhausted = F.when(late > 0, late + length).otherwise(length + 2)
-    if index > 0:
-        reached = F.length(F.substring_index(c, delimiter, index)) + 2
-        start = F.when(inner_count >= index, reached).otherwise(exhausted)
-    else:
-        start = exhausted
+    start = _loop_start(c, length, delimiter, index)
     return F.when(length == 0, F.lit("")).otherwise(c.substr(start, length))

@@ -38,6 +38,59 @@ def test_token_functions(spark, text, delim, index, rows, part, suffix):
     assert got["x"] == suffix
 
 
+# (text, delimiter, index, strict token_at); ERROR where the legacy function raises.
+STRICT = [("a b c", S, 1, "b"), ("a b c", S, 0, "a"), ("a  b", S, 1, ""), (" a", S, 1, "a"),
+          ("a b     ", S, 1, "b"), ("solo", S, 1, "ERROR"), ("solo ", S, 1, ""), ("", S, 1, ""),
+          ("", ",", 0, ""), ("a,b,", ",", 2, ""), ("a.b", ".", 1, "b"), ("a b", S, -1, "ERROR"),
+          ("a b", S, None, "a"), (None, S, 1, None)]
+
+
+@pytest.mark.parametrize("text,delim,index,want", STRICT)
+def test_strict_token_at(spark, text, delim, index, want):
+    df = spark.createDataFrame([(text,)], "s string").select(token_at("s", delim, index, strict=True).alias("p"))
+    if want == "ERROR":
+        with pytest.raises(Exception):
+            df.collect()
+    else:
+        assert df.first()["p"] == want
+
+
+def _legacy_part(s, d, idx):
+    # Brute-force model: walk the delimiters of s + d one at a time, as the
+    # legacy part function does, and fail where its final length is negative.
+    if s is None:
+        return None
+    s2 = s + d
+    length = len(s2.rstrip(" "))
+
+    def find(start):
+        pos = s2.find(d, max(start, 1) - 1)
+        return 0 if pos < 0 else pos + 1
+
+    start, end, cur = 1, find(1), 0
+    while start < length + 1 and idx is not None and cur != idx:
+        if end == 0:
+            end = length + 1
+        start = end + 1
+        end = find(start)
+        cur += 1
+    if end - start < 0:
+        return "ERROR"
+    return s2[start - 1:end - 1]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet="ab ;", max_size=10), st.sampled_from([" ", ";"]), st.integers(-2, 4))
+def test_strict_token_at_matches_the_loop(spark, text, delim, index):
+    want = _legacy_part(text, delim, index)
+    df = spark.createDataFrame([(text,)], "s string").select(token_at("s", delim, index, strict=True).alias("p"))
+    if want == "ERROR":
+        with pytest.raises(Exception):
+            df.collect()
+    else:
+        assert df.first()["p"] == want
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet="ab ;", max_size=12), min_size=1, max_size=8))
 def test_non_space_tokens_rejoin(spark, texts):
