@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import text_equal, tokens
 from relata.operators import audits
+from relata.operators.specs import TableSpec, conform, rule_flags
 from relata.plans.sql import width_sql
 from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
@@ -29,6 +30,11 @@ DEVICE_WIDTHS = [("name", 50, "utf16"), ("maker", 50, "utf16"), ("inventory_numb
 
 INVENTORY_WIDTH = 18
 
+# The declared device and placement tables.
+DEVICES = TableSpec("devices", tuple(DEVICE_COLUMNS), tuple(DEVICE_KEY), tuple(DEVICE_WIDTHS),
+                    padded=(("inventory_number", INVENTORY_WIDTH),))
+LAB_DEVICES = TableSpec("lab_devices", tuple(LAB_DEVICE_COLUMNS), tuple(LAB_DEVICE_KEY))
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -36,10 +42,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def conform_device_rows(devices: DataFrame) -> DataFrame:
     """Pad inventory numbers with spaces to 18 characters; never cut longer ones."""
-    inv = F.col("inventory_number")
-    padded = F.when(F.length(inv) < INVENTORY_WIDTH, F.rpad(inv, INVENTORY_WIDTH, " ")).otherwise(inv)
-    return devices.select(*[padded.alias(c) if c == "inventory_number" else F.col(c)
-                            for c in DEVICE_COLUMNS])
+    return conform(devices, DEVICES)
 
 
 def conform_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,34 +189,19 @@ FROM (SELECT serial_number, name, string_split(parameters, ';') AS parts FROM de
 def link_audit(devices: DataFrame, placements: DataFrame) -> DataFrame:
     """Rule-by-rule violation counts for both tables, before linking them.
 
-    Each table is scanned once for its row rules: key counts are aggregated
-    and joined back, then one aggregation counts every rule's breaking rows.
+    Each table's declared rules come from its spec; row-local rules are
+    flagged in the scan, key counts are aggregated and joined back, and one
+    aggregation per table counts every rule's breaking rows.
     """
-    # Row-local rules first: the key join then carries the key and three
-    # flags, not the images and parameter texts.
-    any_null = F.lit(False)
-    for c in DEVICE_COLUMNS:
-        any_null = any_null | F.col(c).isNull()
     inv = F.col("inventory_number")
-    dev = audits.with_key_count(devices.select(
-        *DEVICE_KEY, any_null.alias("f_null"),
-        (F.size(audits.too_wide(DEVICE_WIDTHS)) > 0).alias("f_width"),
-        (inv.isNotNull() & (F.substring(inv, 1, 2) != "00")).alias("f_check")), DEVICE_KEY)
-    dev_counts = dev.agg(
-        F.count_if("f_null").alias("not_null"),
-        F.count_if("f_width").alias("width"),
-        F.count_if(audits.rows_breaking_key(dev, DEVICE_KEY)).alias("primary_key"),
-        F.count_if("f_check").alias("check"))
-
-    lab = audits.with_key_count(placements, LAB_DEVICE_KEY)
+    dev = rule_flags(devices, DEVICES, extra={"check": inv.isNotNull() & (F.substring(inv, 1, 2) != "00")})
+    dev_counts = dev.agg(*[F.count_if(f"f_{r}").alias(r) for r in ("not_null", "width", "primary_key", "check")])
+
     known = devices.select(*DEVICE_KEY).distinct().withColumn("__linked", F.lit(True))
-    lab = lab.join(known, DEVICE_KEY, "left")
-    lab_null = F.col("lab_id").isNull() | F.col("serial_number").isNull() | F.col("name").isNull()
+    linked = placements.join(known, DEVICE_KEY, "left")
     orphan = F.col("serial_number").isNotNull() & F.col("name").isNotNull() & F.col("__linked").isNull()
-    lab_counts = lab.agg(
-        F.count_if(lab_null).alias("not_null"),
-        F.count_if(audits.rows_breaking_key(lab, LAB_DEVICE_KEY)).alias("primary_key"),
-        F.count_if(orphan).alias("foreign_key"))
+    lab = rule_flags(linked, LAB_DEVICES, extra={"foreign_key": orphan})
+    lab_counts = lab.agg(*[F.count_if(f"f_{r}").alias(r) for r in ("not_null", "primary_key", "foreign_key")])
 
     dev_rows = dev_counts.select(F.explode(F.array(*[
         F.struct(F.lit("devices").alias("table_name"), F.lit(r).alias("rule"), F.col(r).alias("violations"))

@@ -16,6 +16,7 @@ from relata.functions.dates import iso_date
 from relata.operators import audits
 from relata.operators.numbering import dense_numbers
 from relata.operators.sketches import distinct_count_estimate
+from relata.operators.specs import TableSpec, conform
 from relata.plans.sql import iso_sql, list_sql, width_sql
 from relata.sources.tables import read_table
 
@@ -31,6 +32,14 @@ READER_WIDTHS = [("full_name", 255, "utf16"), ("phone_number", 30, "chars"),
                  ("adress", 255, "chars")]
 GENRE_WIDTHS = [("genre", 255, "utf16")]
 
+# The declared library tables.
+GENRES = TableSpec("genres", ("id", "genre"), ("id",), tuple(GENRE_WIDTHS))
+BOOKS = TableSpec("books", tuple(BOOK_COLUMNS), ("id",), tuple(BOOK_WIDTHS),
+                  dates=("publish_date",), flags=("available",))
+READERS = TableSpec("readers", tuple(READER_COLUMNS), ("id",), tuple(READER_WIDTHS), dates=("birth_date",))
+LOANS = TableSpec("loans", tuple(LOAN_COLUMNS), ("book_id", "reader_id"),
+                  dates=("out_date", "return_date"))
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -40,11 +49,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def conform_book_rows(books: DataFrame) -> DataFrame:
     """ISO date text to a date, 0/1 to a boolean; everything else unchanged."""
-    available = F.when(F.col("available").isNull(), F.lit(None).cast("boolean")) \
-        .otherwise(F.col("available") != 0)
-    return books.select(
-        "id", "title", "genre_id", iso_date("publish_date").alias("publish_date"), "inflows",
-        "isbn", "cover", "publisher", "rtf_text", available.alias("available"))
+    return conform(books, BOOKS)
 
 
 def conform_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +66,7 @@ FROM books
 
 def conform_reader_rows(readers: DataFrame) -> DataFrame:
     """Birth date text to a date; names, phones and addresses untouched."""
-    return readers.select("id", "full_name", "phone_number", "adress",
-                          iso_date("birth_date").alias("birth_date"))
+    return conform(readers, READERS)
 
 
 def conform_readers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +81,7 @@ SELECT id, full_name, phone_number, adress, {iso_sql('birth_date')} AS birth_dat
 
 def conform_loan_rows(loans: DataFrame) -> DataFrame:
     """Both loan date texts to dates."""
-    return loans.select("book_id", "reader_id", iso_date("out_date").alias("out_date"),
-                        iso_date("return_date").alias("return_date"))
+    return conform(loans, LOANS)
 
 
 def conform_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.functions.dates import is_bad_date_text, iso_date
+from relata.functions.dates import iso_date
 from relata.operators import audits
 from relata.operators.numbering import dense_numbers
-from relata.plans.library import (BOOK_COLUMNS, BOOK_WIDTHS, GENRE_WIDTHS, LOAN_COLUMNS,
-                                  READER_COLUMNS, READER_WIDTHS, conform_book_rows,
+from relata.operators.specs import rule_flags
+from relata.plans.library import (BOOK_COLUMNS, BOOK_WIDTHS, BOOKS, GENRE_WIDTHS, GENRES, LOAN_COLUMNS,
+                                  LOANS, READER_COLUMNS, READER_WIDTHS, READERS, conform_book_rows,
                                   conform_loan_rows, conform_reader_rows, loan_reference_flags)
 from relata.plans.sql import iso_sql, width_sql
 from relata.session import job_dir, shared_dir
@@ -113,13 +114,6 @@ FROM c
 
 # --- all-or-nothing validated load ------------------------------------------------
 
-def _any_null(cols: list[str]) -> Column:
-    out = F.lit(False)
-    for c in cols:
-        out = out | F.col(c).isNull()
-    return out
-
-
 def _rule_rows(table: str, counts: DataFrame, rules: list[str]) -> DataFrame:
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
@@ -134,54 +128,29 @@ def library_rule_report(genres: DataFrame, books: DataFrame, readers: DataFrame,
     join back one aggregated count per key, and reference rules join the
     distinct parent keys.
     """
-    # Row-local rules are evaluated first, so the key joins below carry a few
-    # narrow columns and flags instead of whole rows (titles, rich text).
-    g = audits.with_key_count(genres.select(
-        "id", _any_null(["id", "genre"]).alias("f_null"),
-        (F.size(audits.too_wide(GENRE_WIDTHS)) > 0).alias("f_width")), ["id"])
-    g_counts = g.agg(
-        F.count_if("f_null").alias("not_null"),
-        F.count_if("f_width").alias("width"),
-        F.count_if(audits.rows_breaking_key(g, ["id"])).alias("primary_key"))
+    g = rule_flags(genres, GENRES)
+    g_counts = g.agg(*[F.count_if(f"f_{r}").alias(r) for r in ("not_null", "width", "primary_key")])
 
     year = F.year(iso_date("publish_date"))
-    b = books.select(
-        "id", "isbn", "genre_id",
-        is_bad_date_text("publish_date").alias("f_conversion"),
-        _any_null(BOOK_COLUMNS).alias("f_null"),
-        (F.size(audits.too_wide(BOOK_WIDTHS)) > 0).alias("f_width"),
-        F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False)).alias("f_check"))
-    b = audits.with_key_count(b, ["id"])
+    b = rule_flags(books, BOOKS, keep=("isbn", "genre_id"), extra={
+        "check": F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False))})
     isbn_counts = books.groupBy(F.col("isbn").alias("__isbn")).agg(F.count(F.lit(1)).alias("__isbn_rows"))
     b = b.join(isbn_counts, F.col("isbn").eqNullSafe(F.col("__isbn")), "left")
     genre_ids = genres.select(F.col("id").alias("__genre")).distinct()
     b = b.join(genre_ids, F.col("genre_id") == F.col("__genre"), "left")
     b_counts = b.agg(
-        F.count_if("f_conversion").alias("conversion"),
-        F.count_if("f_null").alias("not_null"),
-        F.count_if("f_width").alias("width"),
-        F.count_if(audits.rows_breaking_key(b, ["id"])).alias("primary_key"),
+        *[F.count_if(f"f_{r}").alias(r) for r in ("conversion", "not_null", "width", "primary_key")],
         F.count_if(F.col("__isbn_rows") >= 2).alias("unique"),
         F.count_if(F.col("genre_id").isNotNull() & F.col("__genre").isNull()).alias("foreign_key"),
         F.count_if("f_check").alias("check"))
 
-    r = audits.with_key_count(readers.select(
-        "id", is_bad_date_text("birth_date").alias("f_conversion"),
-        _any_null(READER_COLUMNS).alias("f_null"),
-        (F.size(audits.too_wide(READER_WIDTHS)) > 0).alias("f_width")), ["id"])
-    r_counts = r.agg(
-        F.count_if("f_conversion").alias("conversion"),
-        F.count_if("f_null").alias("not_null"),
-        F.count_if("f_width").alias("width"),
-        F.count_if(audits.rows_breaking_key(r, ["id"])).alias("primary_key"))
-
-    key = ["book_id", "reader_id"]
-    lo = audits.with_key_count(loan_reference_flags(loans, books, readers), key)
-    lo_counts = lo.agg(
-        F.count_if(is_bad_date_text("out_date") | is_bad_date_text("return_date")).alias("conversion"),
-        F.count_if(_any_null(LOAN_COLUMNS)).alias("not_null"),
-        F.count_if(audits.rows_breaking_key(lo, key)).alias("primary_key"),
-        F.count_if(~F.col("has_book") | ~F.col("has_reader")).alias("foreign_key"))
+    r = rule_flags(readers, READERS)
+    r_counts = r.agg(*[F.count_if(f"f_{x}").alias(x) for x in ("conversion", "not_null", "width", "primary_key")])
+
+    refs = loan_reference_flags(loans, books, readers)
+    lo = rule_flags(refs, LOANS, extra={"foreign_key": ~F.col("has_book") | ~F.col("has_reader")})
+    lo_counts = lo.agg(*[F.count_if(f"f_{x}").alias(x)
+                         for x in ("conversion", "not_null", "primary_key", "foreign_key")])
 
     return (_rule_rows("genres", g_counts, ["not_null", "width", "primary_key"])
             .unionByName(_rule_rows("books", b_counts, ["conversion", "not_null", "width", "primary_key",
