@@ -33,14 +33,14 @@ LOAN_STATE_SCHEMA = ("rows long, first_out date, first_return date, first_reason
                      "first_marked boolean")
 
 
-def _loan_judge():
+def _loan_verdict_fn():
     """The per-key verdict function, built here so it is shipped by value.
 
     A function nested in another is serialised with its code, so executors
     need no copy of this package to run it.
     """
 
-    def _judge_loan_key(key, chunks, state):
+    def _loan_key_verdicts(key, chunks, state):
         """Verdicts for one loan key as its rows arrive (pandas, per key).
 
         The state holds the key's row count and its first row.  Every row is
@@ -87,7 +87,7 @@ def _loan_judge():
             yield out
         state.update((rows, first_out, first_return, first_reasons, first_marked))
 
-    return _judge_loan_key
+    return _loan_key_verdicts
 
 
 def run_loan_quarantine_stream(spark: SparkSession, source: str, books: DataFrame,
@@ -105,7 +105,7 @@ def run_loan_quarantine_stream(spark: SparkSession, source: str, books: DataFram
     stream = file_stream(spark, source, LOAN_SCHEMA, files_per_batch)
     local = loan_local_reasons(stream, books, readers)
     events = local.groupBy("book_id", "reader_id").applyInPandasWithState(
-        _loan_judge(), outputStructType=LOAN_EVENT_SCHEMA, stateStructType=LOAN_STATE_SCHEMA,
+        _loan_verdict_fn(), outputStructType=LOAN_EVENT_SCHEMA, stateStructType=LOAN_STATE_SCHEMA,
         outputMode="append", timeoutConf="NoTimeout")
     accepted_log, quarantine_log = f"{out_dir}/loans", f"{out_dir}/loans_quarantine"
 
@@ -179,10 +179,10 @@ def book_local_rules(books: DataFrame, genres: DataFrame) -> DataFrame:
         F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False)).alias("f_check"))
 
 
-def _book_judge():
+def _book_verdict_fn():
     """The per-key sharing function, built here so it is shipped by value."""
 
-    def _judge_book_key(key, chunks, state):
+    def _book_key_flags(key, chunks, state):
         """Sharing verdicts for one book id or one ISBN as rows arrive.
 
         The state is the key's row count and its first row's uid.  Every row
@@ -216,7 +216,7 @@ def _book_judge():
             yield out
         state.update((rows, first_uid, first_marked))
 
-    return _judge_book_key
+    return _book_key_flags
 
 
 def run_book_load_stream(spark: SparkSession, source: str, genres: DataFrame, out_dir: str,
@@ -241,7 +241,7 @@ def run_book_load_stream(spark: SparkSession, source: str, genres: DataFrame, ou
              .unionByName(local.select(F.lit("isbn").alias("kind"), F.col("isbn").alias("kval"), "row_uid",
                                        F.lit(None).cast("string").alias("payload"))))
     events = keyed.groupBy("kind", "kval").applyInPandasWithState(
-        _book_judge(), outputStructType=BOOK_EVENT_SCHEMA, stateStructType=BOOK_STATE_SCHEMA,
+        _book_verdict_fn(), outputStructType=BOOK_EVENT_SCHEMA, stateStructType=BOOK_STATE_SCHEMA,
         outputMode="append", timeoutConf="NoTimeout")
     content_log, flag_log = f"{out_dir}/content", f"{out_dir}/flags"
 
@@ -269,7 +269,7 @@ def publish_books(spark: SparkSession, out_dir: str) -> None:
     shared = newest.groupBy("row_uid").agg(
         F.max(F.when(F.col("kind") == "id", F.col("v.shared"))).alias("id_shared"),
         F.max(F.when(F.col("kind") == "isbn", F.col("v.shared"))).alias("isbn_shared"))
-    judged = content.join(shared, "row_uid", "left")
+    flagged = content.join(shared, "row_uid", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("f_conversion"), F.lit("conversion")),
         F.when(F.col("f_null"), F.lit("not_null")),
@@ -278,7 +278,7 @@ def publish_books(spark: SparkSession, out_dir: str) -> None:
         F.when(F.coalesce(F.col("isbn_shared"), F.lit(False)), F.lit("unique")),
         F.when(F.col("f_foreign"), F.lit("foreign_key")),
         F.when(F.col("f_check"), F.lit("check"))))
-    verdicts = judged.select(*BOOK_COLUMNS, "row_uid", reasons.alias("reasons")).checkpoint(eager=True)
+    verdicts = flagged.select(*BOOK_COLUMNS, "row_uid", reasons.alias("reasons")).checkpoint(eager=True)
     write_table(verdicts.where(F.size("reasons") == 0), f"{out_dir}/books")
     write_table(verdicts.where(F.size("reasons") > 0), f"{out_dir}/books_quarantine")
 
