@@ -1,0 +1,109 @@
+"""Running sums per key over a global order, without a per-key window.
+
+A window partitioned by key puts all of a key's rows into one task, so one
+key with a third of the rows would make one task hold a third of the table.
+Here rows are range-partitioned on (key, order, random tie-break) and
+checkpointed; each partition computes its running sums locally in Arrow
+batches; the sums a key carries in from earlier partitions come from one
+summary row per partition, so nothing larger than the partition count is
+gathered anywhere.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from relata.session import shared_dir
+
+_PART = "__scan_part"
+_TIE = "__scan_tie"
+
+
+def running_sum_by_key(df: DataFrame, key: str, order: list[Column], value: str, out_col: str,
+                       num_partitions: int | None = None, seed: int = 23) -> DataFrame:
+    """Add ``out_col``: the running sum of ``value`` per ``key`` in ``order``.
+
+    Rows tied on the key and every order column are summed in an arbitrary
+    but fixed order.  ``value`` is an integer column; NULL counts as 0.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_keys = [F.col(key).asc_nulls_first(), *order, F.col(_TIE).asc()]
+    frozen = (df.withColumn(_TIE, F.rand(seed)).repartitionByRange(n, *sort_keys)
+              .sortWithinPartitions(*sort_keys).withColumn(_PART, F.spark_partition_id())
+              .checkpoint(eager=True))
+
+    local_schema = StructType(frozen.schema.fields + [StructField(out_col, LongType())])
+    local = frozen.mapInPandas(_local_sums(key, value, out_col), local_schema)
+
+    summary_schema = StructType([StructField("pid", LongType()), StructField("first_key", frozen.schema[key].dataType),
+                                 StructField("last_key", frozen.schema[key].dataType),
+                                 StructField("last_total", LongType())])
+    summaries = sorted(local.select(_PART, key, out_col)
+                       .mapInPandas(_partition_summary(key, out_col), summary_schema).collect(),
+                       key=lambda r: r["pid"])
+    carries = []
+    for i, part in enumerate(summaries):
+        carry, j = 0, i - 1
+        while j >= 0 and summaries[j]["last_key"] == part["first_key"]:
+            carry += summaries[j]["last_total"]
+            if summaries[j]["first_key"] != part["first_key"]:
+                break
+            j -= 1
+        if carry:
+            carries.append((part["pid"], part["first_key"], carry))
+    carry_schema = StructType([StructField("__c_pid", LongType()),
+                               StructField("__c_key", frozen.schema[key].dataType),
+                               StructField("__carry", LongType())])
+    # One row at most per partition: the broadcast is bounded by the partition count.
+    carry_df = spark.createDataFrame(carries, carry_schema)
+    joined = local.join(F.broadcast(carry_df),
+                        (F.col(_PART) == F.col("__c_pid")) & F.col(key).eqNullSafe(F.col("__c_key")), "left")
+    return joined.withColumn(out_col, F.col(out_col) + F.coalesce(F.col("__carry"), F.lit(0))) \
+        .drop(_PART, _TIE, "__c_pid", "__c_key", "__carry")
+
+
+def _local_sums(key: str, value: str, out_col: str):
+    # Running sums within one partition, continued across its Arrow batches.
+    # The returned function is nested, so it is shipped to executors by value.
+    def run(batches):
+        import pandas as pd
+
+        last_key, last_sum, started = None, 0, False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            keys = pdf[key]
+            previous = keys.shift()
+            same_as_previous = (keys == previous) | (keys.isna() & previous.isna())
+            same_as_previous.iloc[0] = False
+            segment = (~same_as_previous).cumsum()
+            sums = pdf[value].fillna(0).astype("int64").groupby(segment).cumsum()
+            first = keys.iloc[0]
+            same = (first == last_key) or (pd.isna(first) and pd.isna(last_key))
+            if started and same:
+                sums = sums.where(segment != segment.iloc[0], sums + last_sum)
+            last_key, last_sum, started = keys.iloc[-1], int(sums.iloc[-1]), True
+            yield pdf.assign(**{out_col: sums.astype("int64")})
+    return run
+
+
+def _partition_summary(key: str, out_col: str):
+    # One row per non-empty partition: its first key, last key and the last
+    # key's local running total.
+    def run(batches):
+        import pandas as pd
+
+        pid, first, last, total = None, None, None, None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            if pid is None:
+                pid, first = int(pdf[_PART].iloc[0]), pdf[key].iloc[0]
+            last, total = pdf[key].iloc[-1], int(pdf[out_col].iloc[-1])
+        if pid is not None:
+            yield pd.DataFrame({"pid": [pid], "first_key": [first], "last_key": [last], "last_total": [total]})
+    return run

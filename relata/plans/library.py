@@ -458,3 +458,43 @@ lg AS (SELECT bg.genre_id, l.reader_id FROM loans l JOIN bg ON bg.id = l.book_id
 SELECT g.id AS genre_id, g.genre, count(lg.reader_id) AS loans, count(DISTINCT lg.reader_id) AS readers
 FROM genres g LEFT JOIN lg ON lg.genre_id = g.id GROUP BY g.id, g.genre
 """
+
+
+def peak_holdings(loans: DataFrame) -> DataFrame:
+    """The most loans each reader held at the same time.
+
+    A loan is held from its out date until its return date (the return day
+    is free again); a loan not yet returned, or whose return date does not
+    convert, stays held; a loan returned on or before its out date, or with
+    no valid out date, is left out.  Each loan becomes a +1 and a -1 event
+    and a running sum per reader over (day, returns first) gives the number
+    held; the running sum is computed without a per-reader window, so a
+    reader with a large share of the loans is spread over several tasks.
+    """
+    from relata.operators.scans import running_sum_by_key
+
+    conv = conform_loan_rows(loans)
+    held = conv.where(F.col("out_date").isNotNull()
+                      & (F.col("return_date").isNull() | (F.col("return_date") > F.col("out_date"))))
+    events = (held.select("reader_id", F.col("out_date").alias("day"), F.lit(1).cast("long").alias("delta"))
+              .unionByName(held.where(F.col("return_date").isNotNull())
+                           .select("reader_id", F.col("return_date").alias("day"),
+                                   F.lit(-1).cast("long").alias("delta"))))
+    running = running_sum_by_key(events, "reader_id", [F.col("day").asc(), F.col("delta").asc()],
+                                 "delta", "held")
+    return running.groupBy("reader_id").agg(F.max("held").alias("peak_loans"))
+
+
+def reader_peak_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most loans each reader held at once, from the loan dates."""
+    return peak_holdings(_t(spark, data_dir, "loans"))
+
+
+READER_PEAK_LOANS_SQL = f"""
+WITH c AS (SELECT reader_id, {iso_sql('out_date')} AS o, {iso_sql('return_date')} AS r FROM loans),
+v AS (SELECT * FROM c WHERE o IS NOT NULL AND (r IS NULL OR r > o)),
+e AS (SELECT reader_id, o AS d, 1 AS delta FROM v UNION ALL SELECT reader_id, r, -1 FROM v WHERE r IS NOT NULL),
+s AS (SELECT reader_id, sum(delta) OVER (PARTITION BY reader_id ORDER BY d, delta
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS held FROM e)
+SELECT reader_id, CAST(max(held) AS BIGINT) AS peak_loans FROM s GROUP BY reader_id
+"""
