@@ -451,3 +451,46 @@ SELECT point, min(date) AS first_day, max(date) AS last_day, count(DISTINCT date
        CAST(sum(out) AS DOUBLE) / count(DISTINCT date) AS daily_average
 FROM outcome WHERE point IS NOT NULL GROUP BY point
 """
+
+
+def weekday_anomalies(itemised: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Point-days whose total departs from the point's weekday norm.
+
+    Daily totals (NULL amounts as zero; rows without a point left out) are
+    compared with the mean and sample standard deviation of the same point's
+    totals on the same weekday; a day more than ``threshold`` deviations away
+    is reported with its exact total and its score (deviations from the
+    norm, to three places).  Norms are one row per point and weekday, so
+    the join back is small on one side and the busiest point costs no more
+    than its number of days.
+    """
+    days = (itemised.where(F.col("point").isNotNull())
+            .groupBy("point", "date").agg(F.sum(F.coalesce(F.col("out"), F.lit(0))).alias("total"))
+            .withColumn("weekday", F.dayofweek("date"))
+            .withColumn("amount", F.col("total").cast("double")))
+    norms = days.groupBy("point", "weekday").agg(F.avg("amount").alias("mean"),
+                                                  F.stddev_samp("amount").alias("stddev"))
+    scored = days.join(norms, ["point", "weekday"]).withColumn(
+        "score", (F.col("amount") - F.col("mean")) / F.col("stddev"))
+    # The score is rounded to three places: it ranks and explains the flag,
+    # and floating sums in any order agree on it.
+    return scored.where((F.col("stddev") > 0) & (F.abs(F.col("score")) > threshold)).select(
+        "point", "date", F.col("total").cast("decimal(29,4)").alias("total"),
+        F.round("score", 3).alias("score"))
+
+
+def payout_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-days whose itemised total is over three deviations from the weekday norm."""
+    return weekday_anomalies(read_table(spark, data_dir, "outcome"))
+
+
+PAYOUT_ANOMALIES_SQL = """
+WITH d AS (SELECT point, date, sum(coalesce(out, 0)) AS total, dayofweek(date) AS wd
+           FROM outcome WHERE point IS NOT NULL GROUP BY point, date),
+n AS (SELECT point, wd, avg(CAST(total AS DOUBLE)) AS mean, stddev_samp(CAST(total AS DOUBLE)) AS stddev
+      FROM d GROUP BY point, wd)
+SELECT d.point, d.date, CAST(d.total AS DECIMAL(29,4)) AS total,
+       round((CAST(d.total AS DOUBLE) - n.mean) / n.stddev, 3) AS score
+FROM d JOIN n ON d.point = n.point AND d.wd = n.wd
+WHERE n.stddev > 0 AND abs((CAST(d.total AS DOUBLE) - n.mean) / n.stddev) > 3
+"""
