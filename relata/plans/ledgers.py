@@ -470,8 +470,9 @@ def weekday_anomalies(itemised: DataFrame, threshold: float = 3.0) -> DataFrame:
             .withColumn("amount", F.col("total").cast("double")))
     norms = days.groupBy("point", "weekday").agg(F.avg("amount").alias("mean"),
                                                   F.stddev_samp("amount").alias("stddev"))
+    spread = F.col("stddev") > 0
     scored = days.join(norms, ["point", "weekday"]).withColumn(
-        "score", (F.col("amount") - F.col("mean")) / F.col("stddev"))
+        "score", F.when(spread, (F.col("amount") - F.col("mean")) / F.col("stddev")))
     # The score is rounded to three places: it ranks and explains the flag,
     # and floating sums in any order agree on it.
     return scored.where((F.col("stddev") > 0) & (F.abs(F.col("score")) > threshold)).select(

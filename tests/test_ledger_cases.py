@@ -47,3 +47,14 @@ def test_reconciliation_is_newest_first(spark, sf001):
 def test_leader_counts_only_matched_rows(books):
     got = {r["point"]: tuple(r)[1:] for r in ledgers.leader_counts(*books).collect()}
     assert got == {1: (1, 1, 1, 0), 3: (0, 0, 0, 1)}
+
+
+def test_anomalies_skip_flat_weekdays(spark):
+    # Made-up ledger: point 1 pays the same every Monday, point 2 has one outlier.
+    mondays = [D1 + dt.timedelta(days=7 * i + 5) for i in range(12)]
+    rows = [(1, d, Decimal(10)) for d in mondays]
+    rows += [(2, d, Decimal(10 + i % 2)) for i, d in enumerate(mondays)] + [(2, mondays[-1] + dt.timedelta(days=7),
+                                                                             Decimal(500))]
+    itemised = spark.createDataFrame(rows, "point int, date date, out decimal(19,4)")
+    got = [(r["point"], r["total"]) for r in ledgers.weekday_anomalies(itemised).collect()]
+    assert got == [(2, Decimal("500.0000"))]
