@@ -22,8 +22,11 @@ _TIE = "__relata_tie"
 
 def dense_numbers(df: DataFrame, order: list[Column], out_col: str = "row_no",
                   start: int | Column = 1, num_partitions: int | None = None,
-                  seed: int = 17) -> DataFrame:
-    """Add ``out_col`` numbering rows ``start, start+1, ...`` in ``order``.
+                  seed: int = 17, step: int = 1) -> DataFrame:
+    """Add ``out_col`` numbering rows ``start, start+step, ...`` in ``order``.
+
+    With the defaults this is a dense 1..n numbering; ``start`` and ``step``
+    give identity columns declared with a seed and an increment.
 
     Rows tied on every order key take consecutive numbers in an arbitrary
     order.  A random last key lets the range partitioner split a hot group
@@ -49,6 +52,7 @@ def dense_numbers(df: DataFrame, order: list[Column], out_col: str = "row_no",
     first = start if isinstance(start, Column) else F.lit(start)
     # One row per partition: the broadcast side is bounded by the partition count.
     numbered = frozen.join(F.broadcast(offsets), _PART, "left")
+    position = F.coalesce(F.col("__before"), F.lit(0)) + local
     return numbered.withColumn(
-        out_col, (F.coalesce(F.col("__before"), F.lit(0)) + local + first).cast("long")
+        out_col, (first + position * F.lit(step)).cast("long")
     ).drop(_PART, _POS, _TIE, "__before")

@@ -118,3 +118,9 @@ def test_running_sum_by_key_spans_partitions_and_batches(spark):
     for group, sums in by_group.items():
         assert want[group] in sums
     assert len(got) == len(rows)
+
+
+def test_identity_with_seed_and_step(spark):
+    df = spark.createDataFrame([(c,) for c in "dcba"], "c string")
+    got = dense_numbers(df, [F.col("c")], "id", start=100, step=10, num_partitions=3).orderBy("id").collect()
+    assert [(r["c"], r["id"]) for r in got] == [("a", 100), ("b", 110), ("c", 120), ("d", 130)]
