@@ -192,18 +192,19 @@ def library_validated_load(spark: SparkSession, data_dir: str, target: str | Non
 # --- append with continuing identities -------------------------------------------------
 
 def append_with_identity(batch: DataFrame, table_path: str, id_col: str,
-                         order: list[Column]) -> DataFrame:
+                         order: list[Column], seed: int = 1, step: int = 1) -> DataFrame:
     """Append ``batch`` to the stored table, numbering it after the stored ids.
 
-    New ids are ``M + 1 .. M + n`` where ``M`` is the largest stored id,
-    assigned in ``order`` by the distributed dense numbering.  Stored rows
-    are left as they are (the write appends new files).  Returns the
-    appended rows as read back.
+    New ids are ``M + step, M + 2*step, ...`` where ``M`` is the largest
+    stored id (an empty table starts at ``seed``), assigned in ``order`` by
+    the distributed dense numbering.  Stored rows are left as they are (the
+    write appends new files).  Returns the appended rows as read back.
     """
     spark = batch.sparkSession
     stored = read_back(spark, table_path)
-    start = stored.select(F.coalesce(F.max(id_col), F.lit(0)) + 1).first()[0]
-    numbered = dense_numbers(batch, order, id_col, start=start)
+    largest = stored.select(F.max(id_col)).first()[0]
+    start = seed if largest is None else largest + step
+    numbered = dense_numbers(batch, order, id_col, start=start, step=step)
     columns = stored.columns
     appended = numbered.select(*columns)
     write_table(appended, table_path, mode="append")

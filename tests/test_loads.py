@@ -122,3 +122,15 @@ def test_clean_equipment_loads_and_pads(spark, scratch):
     again = loads.validated_equipment_load(devices, bad, f"{scratch}/second").collect()
     assert not any(r["loaded"] for r in again)
     assert sorted(os.listdir(f"{scratch}/second")) == ["load_report"]
+
+
+def test_append_continues_with_a_step_and_seeds_an_empty_table(spark, scratch):
+    table = f"{scratch}/makers"
+    write_table(spark.createDataFrame([(10, "a")], "id long, name string"), table)
+    new = spark.createDataFrame([("c",), ("b",)], "name string")
+    got = loads.append_with_identity(new, table, "id", [F.col("name")], step=5).orderBy("id").collect()
+    assert [(x["id"], x["name"]) for x in got] == [(15, "b"), (20, "c")]
+    empty = f"{scratch}/empty"
+    write_table(spark.createDataFrame([], "id long, name string"), empty)
+    got = loads.append_with_identity(new, empty, "id", [F.col("name")], seed=1).orderBy("id").collect()
+    assert [x["id"] for x in got] == [1, 2]
