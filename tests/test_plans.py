@@ -52,3 +52,9 @@ def test_totals_combine_map_side(spark, sf001):
 def test_key_audit_ships_only_keys(spark, sf001):
     plan = physical(library.audit_reader_key(spark, sf001))
     assert "ReadSchema: struct<id:bigint>" in plan
+
+
+def test_running_sums_use_no_per_key_window(spark, sf001):
+    plan = physical(library.reader_peak_loans(spark, sf001))
+    assert "Window" not in plan
+    assert "MapInPandas" in plan
