@@ -117,3 +117,33 @@ def test_text_rules(spark):
     assert r["u"] == 3
     assert r["c1"] is True and r["c2"] is False
     assert r["cat"] == "Vega  Vega"
+
+
+def _legacy_cut(s, d, idx):
+    # Brute-force model of the legacy cut function: walk the delimiters of s
+    # (nothing appended) and return up to LEN(s) characters from the start.
+    if s is None:
+        return None
+    length = len(s.rstrip(" "))
+
+    def find(start):
+        pos = s.find(d, max(start, 1) - 1)
+        return 0 if pos < 0 else pos + 1
+
+    start, end, cur = 1, find(1), 0
+    while start < length + 1 and idx is not None and cur != idx:
+        if end == 0:
+            end = length + 1
+        start = end + 1
+        end = find(start)
+        cur += 1
+    return s[start - 1:start - 1 + length]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="ab ;", max_size=10), st.sampled_from([" ", ";"]),
+       st.one_of(st.none(), st.integers(-2, 4)))
+def test_suffix_after_matches_the_loop(spark, text, delim, index):
+    got = spark.createDataFrame([(text,)], "s string").select(
+        suffix_after("s", delim, index).alias("p")).first()["p"]
+    assert got == _legacy_cut(text, delim, index)
