@@ -112,7 +112,7 @@ def _spans(text: Column, pattern: str, kind: str, group: int, keep) -> Column:
 
 
 def scan(docs: DataFrame, model: list[float], id_col: str = "doc_id", text_col: str = "text",
-         min_bits: float = 1.0) -> DataFrame:
+         min_bits: float = 0.25) -> DataFrame:
     """``(id_col, base, added)``: the secrets in each whole text.
 
     ``base`` holds assigned passwords and tokens, access keys and long
