@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import heapq
 import json
-from functools import lru_cache
 from itertools import chain
 
 _SHORT = 48
@@ -88,9 +87,3 @@ class Merger:
             offer(before[at])
             offer(at)
         return [i for i in ids if i >= 0]
-
-
-@lru_cache(maxsize=2)
-def merger(vocabulary: str) -> Merger:
-    """The merger of one vocabulary, kept for later tasks of the same worker."""
-    return Merger(vocabulary)

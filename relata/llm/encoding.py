@@ -10,7 +10,6 @@ from __future__ import annotations
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 from pathlib import Path
 
@@ -21,11 +20,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relata.llm.bpe import Merger, merger
+from relata.llm.bpe import Merger
 from relata.llm.lexicon import Lexicon, compile_lexicon
+from relata.llm.worker import worker_state
 from relata.session import job_dir
 
-_CACHE_WORDS = 800_000
+_CACHE_WORDS = 400_000
 _PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # str.split() also splits at these four control characters, which are no white space here.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -58,7 +58,7 @@ def build_lexicon(docs: DataFrame, text_col: str, vocabulary_path: str, words: i
     shared folder and handed to every executor, also to ones that start later.
     """
     spark = docs.sparkSession
-    merges = merger(Path(vocabulary_path).read_text(encoding="utf-8"))
+    merges = Merger(Path(vocabulary_path).read_text(encoding="utf-8"))
     counts = (docs.select(F.explode(F.split(text_col, r"[\t-\r ]+")).alias("word"))
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words))
     frequent = [r["word"] for r in counts.select("word").collect()]
@@ -80,7 +80,7 @@ class _Encoder(dict):
     """Packed ids of each word met so far."""
 
     def __init__(self, vocabulary: str, lexicon: str):
-        self.merges = merger(vocabulary)
+        self.merges = Merger(vocabulary)
         self.lexicon = Lexicon(SparkFiles.get(lexicon))
         special = self.merges.special
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
@@ -101,11 +101,6 @@ class _Encoder(dict):
             for at, part in enumerate(self.marks.split(text)))
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str, lexicon: str) -> _Encoder:
-    return _Encoder(vocabulary, lexicon)
-
-
 def encode(text: Column, vocabulary_path: str, lexicon: str) -> Column:
     """The token ids of each whole text, as ``array<int>``.
 
@@ -116,7 +111,7 @@ def encode(text: Column, vocabulary_path: str, lexicon: str) -> Column:
     vocabulary = Path(vocabulary_path).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary, lexicon)
+        encoder = worker_state(_Encoder, vocabulary, lexicon)
         for texts in batches:
             packed = [encoder.encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
@@ -124,6 +119,10 @@ def encode(text: Column, vocabulary_path: str, lexicon: str) -> Column:
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def _pieces(vocabulary: str) -> dict[int, str]:
+    return Merger(vocabulary).pieces
+
+
 def decode(ids: Column, vocabulary_path: str) -> Column:
     """The text of each list of ids: its pieces joined by single spaces.
 
@@ -134,7 +133,7 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     vocabulary = Path(vocabulary_path).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = merger(vocabulary).pieces.get
+        piece = worker_state(_pieces, vocabulary).get
         for lists in batches:
             yield pa.array([" ".join(p for i in own.as_py() or () if (p := piece(i)) is not None)
                             for own in lists], pa.string())

@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -23,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relata.llm.worker import worker_state
+
 UNKNOWN = "und"
 _FIELD = 40  # bits of each language's phrase count inside one packed integer
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 300_000
 
 # ASCII bytes other than letters end a word; bytes of longer UTF-8 sequences stay.
 _SPACES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -101,8 +102,8 @@ def phrases(word: bytes, steps: dict[int, int]) -> int:
     return n + (state > 0)
 
 
-def train(labelled: DataFrame, text_col: str, lang_col: str, docs_per_language: int = 300,
-          chars_per_doc: int = 1500) -> LanguageModel:
+def train(labelled: DataFrame, text_col: str, lang_col: str, docs_per_language: int = 150,
+          chars_per_doc: int = 1000) -> LanguageModel:
     """Learn every language in ``lang_col`` from a bounded, fixed sample.
 
     At most ``docs_per_language`` texts of each language, chosen by the hash
@@ -156,11 +157,6 @@ class _Parser(dict):
         return np.array(counts) * self.bits
 
 
-@lru_cache(maxsize=1)
-def _parser(model: LanguageModel) -> _Parser:
-    return _Parser(model)
-
-
 def identify(text: Column, model: LanguageModel) -> Column:
     """The language of each whole text, as ``struct<lang: string, score: double>``.
 
@@ -171,7 +167,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     first by name.
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parser = _parser(model)
+        parser = worker_state(_Parser, model)
         for texts in batches:
             langs, scores = [], []
             for t in texts:

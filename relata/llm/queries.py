@@ -48,9 +48,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edited text has its second half replaced by the beginning of the next
     document.  ``near_edited`` and ``near_next`` are the likeness of the
     document's fingerprint to the edited text's and the next document's.
+    Documents come in the order of their ids, equal ids in that of a text hash.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = neighbours.with_next(docs, "doc_id", "text")
+    docs = read_table(spark, data_dir, "documents")
+    small = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie"), neighbours.squeeze(F.coalesce("text", F.lit(""))).alias("text"))
+    paired = neighbours.with_next(small, "doc_id", "text", tie="tie") \
+        .select("doc_id", *[neighbours.unsqueeze(F.col(c)).alias(c) for c in ("text", "next_text")])
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +15,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from relata.llm.bpe import Merger, merger
+from relata.llm.bpe import Merger
+from relata.llm.worker import worker_state
 
 _CACHE_WORDS = 400_000
 
@@ -28,9 +28,9 @@ _PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 class _Pieces(dict):
     """Number of pieces of each distinct pre-token met so far."""
 
-    def __init__(self, merges: Merger):
-        self.merges = merges
-        special = sorted(merges.special, key=len, reverse=True)
+    def __init__(self, vocabulary: str):
+        self.merges = Merger(vocabulary)
+        special = sorted(self.merges.special, key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self.marks = tuple(special)
 
@@ -51,11 +51,6 @@ class _Pieces(dict):
         return n
 
 
-@lru_cache(maxsize=2)
-def _pieces(vocabulary: str) -> _Pieces:
-    return _Pieces(merger(vocabulary))
-
-
 def token_count(text: Column, vocabulary_path: str) -> Column:
     """The number of tokens of each whole text, as ``bigint``.
 
@@ -66,7 +61,7 @@ def token_count(text: Column, vocabulary_path: str) -> Column:
     vocabulary = Path(vocabulary_path).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _pieces(vocabulary)
+        pieces = worker_state(_Pieces, vocabulary)
         for texts in batches:
             yield pa.array([pieces.count(t.as_py() or "") for t in texts], pa.int64())
     return F.arrow_udf(run, "bigint")(text)
