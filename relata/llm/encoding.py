@@ -25,7 +25,7 @@ from relata.llm.lexicon import Lexicon, compile_lexicon
 from relata.llm.worker import worker_state
 from relata.session import job_dir
 
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 250_000
 _PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # str.split() also splits at these four control characters, which are no white space here.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
