@@ -41,10 +41,9 @@ def width_without_trailing_spaces(c: Column | str, utf16: bool = False) -> Colum
     return utf16_units(trimmed) if utf16 else F.length(trimmed)
 
 
-def starts_with_letter(c: Column | str, letter: str) -> Column:
-    """First character is ``letter`` in either case (exact code points)."""
-    first = F.substring(_col(c), 1, 1)
-    return first.isin(letter.upper(), letter.lower())
+def starts_with(c: Column | str, prefix: str) -> Column:
+    """Whether the text starts with ``prefix``, whatever the letter case."""
+    return F.lower(F.substring(_col(c), 1, len(prefix))) == prefix.lower()
 
 
 def concat_as_empty(*parts: Column | str) -> Column:
@@ -77,52 +76,30 @@ def tokens(c: Column | str, delimiter: str) -> Column:
     return F.split(c, _split_pattern(delimiter), -1)
 
 
-def token_at(c: Column | str, delimiter: str, index: int | None, strict: bool = False) -> Column:
+def token_at(c: Column | str, delimiter: str, index: int | None) -> Column:
     """Token at a 0-based index; NULL when there is no such token.
 
-    A NULL index reads as 0, as in the legacy part function.  Where that
-    function raises an error (its loop ends past the last delimiter) this
-    gives NULL, so one short value cannot fail a whole job; ``strict=True``
-    reproduces the legacy function exactly, raising in those cases and giving
-    '' where its loop stops on a trailing delimiter.
+    A NULL index reads as 0.  One short value never fails a whole job.
     """
-    if not strict:
-        return F.get(tokens(c, delimiter), F.lit(0 if index is None else index))
-    text = F.concat(_col(c), F.lit(delimiter))
-    length = F.length(F.rtrim(text))
-    start = F.when(length == 0, F.lit(1)).otherwise(_loop_start(text, length, delimiter, index))
-    found = F.instr(text.substr(start, F.length(text)), delimiter)
-    end = F.when(found > 0, found + start - 1).when(found == 0, F.lit(0))
-    failure = F.raise_error(F.concat(F.lit("no token at index "), F.lit(str(index)), F.lit(" in: "), text))
-    return F.when(end == 0, failure.cast("string")).otherwise(text.substr(start, end - start))
-
-
-def _loop_start(text: Column, length: Column, delimiter: str, index: int | None) -> Column:
-    # Where the legacy functions' loop leaves its start position: after the
-    # index-th delimiter, or past the text once the delimiters run out or the
-    # start passes the text's length without trailing spaces.
-    if index is None or index == 0:
-        return F.lit(1)
-    inner = text.substr(F.lit(1), length - 1)
-    inner_count = F.length(inner) - F.length(F.replace(inner, F.lit(delimiter), F.lit("")))
-    late = F.instr(text.substr(length, F.length(text)), delimiter)
-    exhausted = F.when(late > 0, late + length).otherwise(length + 2)
-    if index < 0:
-        return exhausted
-    reached = F.length(F.substring_index(text, delimiter, index)) + 2
-    return F.when(inner_count >= index, reached).otherwise(exhausted)
+    return F.get(tokens(c, delimiter), F.lit(0 if index is None else index))
 
 
 def suffix_after(c: Column | str, delimiter: str, index: int | None) -> Column:
-    """Text after the first ``index`` delimiters, as the legacy cut function.
+    """Text after the first ``index`` delimiters.
 
-    The result is cut to the length of the text without trailing spaces, so
-    some trailing spaces survive; fewer delimiters than ``index`` give ''
-    (or trailing spaces), a NULL or zero index gives the whole text up to
-    that length, and a negative index never stops early, as in the loop it
-    mirrors.
+    With L the length of the text without trailing spaces, delimiters count
+    within the first L characters only, and the result has L characters at
+    most, so some trailing spaces survive.  Fewer delimiters than ``index``,
+    or a negative index, give ''; a NULL or zero index gives the first L
+    characters.
     """
     c = _col(c)
     length = F.length(F.rtrim(c))
-    start = _loop_start(c, length, delimiter, index)
-    return F.when(length == 0, F.lit("")).otherwise(c.substr(start, length))
+    if not index:
+        return c.substr(F.lit(1), length)
+    if index < 0:
+        return F.when(c.isNotNull(), F.lit(""))
+    head = c.substr(F.lit(1), length)
+    found = F.length(head) - F.length(F.replace(head, F.lit(delimiter), F.lit("")))
+    start = F.length(F.substring_index(head, delimiter, index)) + 2
+    return F.when(found >= index, c.substr(start, length)).when(c.isNotNull(), F.lit(""))

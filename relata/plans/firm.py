@@ -302,12 +302,11 @@ def matching_pairs(laptops: DataFrame, match: tuple[str, str] = ("hd", "ram")) -
                                F.col(f"l.{a}").alias(a), F.col(f"l.{b}").alias(b))
     selves = models.where(F.col("n") >= 2).select(
         F.col("m").alias("model_one"), F.col("m").alias("model_two"), a, b)
-    # The error is raised in its own branch, above the partner test: a filter
-    # the optimizer pushes down can then never meet an unpartnered row.
-    failures = models.where(F.col("m").isNull()).select(
-        F.raise_error(F.concat(F.lit("laptop model is not an integer: "), F.col("model")))
-        .cast("int").alias("model_one"),
-        F.lit(None).cast("int").alias("model_two"), a, b)
+    # The error is raised by a filter, so it also stops a bare count, and on the
+    # grouped model name, so the filter stays above the partner test.
+    failure = F.raise_error(F.concat(F.lit("laptop model is not an integer: "), F.col("model")))
+    failures = models.where(F.col("m").isNull()).where(failure.cast("string").isNotNull()).select(
+        F.col("m").alias("model_one"), F.col("m").alias("model_two"), a, b)
     return pairs.unionByName(selves.where(F.col("model_one").isNotNull())).unionByName(failures)
 
 

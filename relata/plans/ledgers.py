@@ -325,7 +325,7 @@ def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     """Merge arriving once-a-day reports into a table keyed by (point, date).
 
     The table is partitioned by calendar month.  Only the months present in
-    the batch are read back (a semi-join the scan prunes by partition),
+    the batch are read back (their names, one per month, prune the scan),
     merged with the batch by :func:`latest_reports`, checkpointed, and
     written with dynamic partition overwrite, so untouched months are never
     rewritten.  The merge is idempotent: replaying a batch after a stop
@@ -336,12 +336,12 @@ def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     month = F.date_format("date", "yyyy-MM")
     incoming = latest_reports(batch.select("point", "date", "out", "recorded_at"))
     if path_exists(spark, table_path):
-        touched = incoming.select(month.alias("month")).distinct()
+        touched = [r["month"] for r in incoming.select(month.alias("month")).distinct().collect()]
         current = (spark.read.schema(DAILY_LEDGER_SCHEMA).parquet(table_path)
-                   .join(touched, "month", "left_semi").select("point", "date", "out", "recorded_at"))
+                   .where(F.col("month").isin(touched)).select("point", "date", "out", "recorded_at"))
         incoming = latest_reports(current.unionByName(incoming))
     staged = incoming.withColumn("month", month).checkpoint(eager=True)
-    (staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table_path))
 
 

@@ -9,7 +9,7 @@ declared types, and summary jobs profile the loans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.dates import iso_date
@@ -466,23 +466,19 @@ def peak_holdings(loans: DataFrame) -> DataFrame:
     A loan is held from its out date until its return date (the return day
     is free again); a loan not yet returned, or whose return date does not
     convert, stays held; a loan returned on or before its out date, or with
-    no valid out date, is left out.  Each loan becomes a +1 and a -1 event
-    and a running sum per reader over (day, returns first) gives the number
-    held; the running sum is computed without a per-reader window, so a
-    reader with a large share of the loans is spread over several tasks.
+    no valid out date, is left out.  Loans are first summed to one change per
+    reader and day, so a reader's running sum covers days, not loans.
     """
-    from relata.operators.scans import running_sum_by_key
-
     conv = conform_loan_rows(loans)
     held = conv.where(F.col("out_date").isNotNull()
                       & (F.col("return_date").isNull() | (F.col("return_date") > F.col("out_date"))))
-    events = (held.select("reader_id", F.col("out_date").alias("day"), F.lit(1).cast("long").alias("delta"))
-              .unionByName(held.where(F.col("return_date").isNotNull())
-                           .select("reader_id", F.col("return_date").alias("day"),
-                                   F.lit(-1).cast("long").alias("delta"))))
-    running = running_sum_by_key(events, "reader_id", [F.col("day").asc(), F.col("delta").asc()],
-                                 "delta", "held")
-    return running.groupBy("reader_id").agg(F.max("held").alias("peak_loans"))
+    events = held.select("reader_id", F.col("out_date").alias("day"), F.lit(1).alias("change")).unionByName(
+        held.where(F.col("return_date").isNotNull())
+        .select("reader_id", F.col("return_date").alias("day"), F.lit(-1).alias("change")))
+    daily = events.groupBy("reader_id", "day").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("reader_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("held", F.sum("change").over(so_far)) \
+        .groupBy("reader_id").agg(F.max("held").alias("peak_loans"))
 
 
 def reader_peak_loans(spark: SparkSession, data_dir: str) -> DataFrame:

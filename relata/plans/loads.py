@@ -160,6 +160,14 @@ def library_rule_report(genres: DataFrame, books: DataFrame, readers: DataFrame,
                                                          "foreign_key"])))
 
 
+def _write_whole(df: DataFrame, path: str) -> None:
+    """Write a table, read it back, and fail if a row is missing."""
+    write_table(df, path)
+    written, expected = read_back(df.sparkSession, path).count(), df.count()
+    if written != expected:
+        raise RuntimeError(f"{path} holds {written} of {expected} rows")
+
+
 def validated_load(genres: DataFrame, books: DataFrame, readers: DataFrame, loans: DataFrame,
                    target: str) -> DataFrame:
     """Load the four tables into ``target`` only if every declared rule holds.
@@ -174,11 +182,12 @@ def validated_load(genres: DataFrame, books: DataFrame, readers: DataFrame, loan
     counts = report.collect()
     ok = all(row["violations"] == 0 for row in counts)
     if ok:
-        write_table(genres.select("id", "genre"), f"{target}/genres")
-        write_table(conform_book_rows(books), f"{target}/books")
-        write_table(conform_reader_rows(readers), f"{target}/readers")
-        write_table(conform_loan_rows(loans), f"{target}/loans")
-    write_table(report.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
+        _write_whole(genres.select("id", "genre"), f"{target}/genres")
+        _write_whole(conform_book_rows(books), f"{target}/books")
+        _write_whole(conform_reader_rows(readers), f"{target}/readers")
+        _write_whole(conform_loan_rows(loans), f"{target}/loans")
+    counted = genres.sparkSession.createDataFrame(counts, report.schema)
+    write_table(counted.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
     return read_back(genres.sparkSession, f"{target}/load_report")
 
 
@@ -282,11 +291,13 @@ def validated_equipment_load(devices: DataFrame, placements: DataFrame, target:
     from relata.plans.equipment import conform_device_rows, link_audit
 
     report = link_audit(devices, placements).drop("linkable")
-    ok = all(row["violations"] == 0 for row in report.collect())
+    counts = report.collect()
+    ok = all(row["violations"] == 0 for row in counts)
     if ok:
-        write_table(conform_device_rows(devices), f"{target}/devices")
-        write_table(placements.select("lab_id", "serial_number", "name"), f"{target}/lab_devices")
-    write_table(report.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
+        _write_whole(conform_device_rows(devices), f"{target}/devices")
+        _write_whole(placements.select("lab_id", "serial_number", "name"), f"{target}/lab_devices")
+    counted = devices.sparkSession.createDataFrame(counts, report.schema)
+    write_table(counted.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
     return read_back(devices.sparkSession, f"{target}/load_report")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.functions.text import starts_with_letter, suffix_after, token_at, tokens
+from relata.functions.text import starts_with, suffix_after, token_at, tokens
 from relata.operators.numbering import dense_numbers
 from relata.sources.tables import read_table
 
@@ -67,10 +67,10 @@ FROM p
 """
 
 
-def second_word_search(spark: SparkSession, data_dir: str, letter: str = "C") -> DataFrame:
+def second_word_search(spark: SparkSession, data_dir: str, prefix: str = "C") -> DataFrame:
     """Second words of reader names that start with C."""
     part = reader_name_token(spark, data_dir)
-    return part.where(starts_with_letter("string_part", letter)).select("string_part")
+    return part.where(starts_with("string_part", prefix)).select("string_part")
 
 
 SECOND_WORD_SEARCH_SQL = f"""
@@ -79,10 +79,10 @@ SELECT string_part FROM t WHERE substr(string_part, 1, 1) IN ('C', 'c')
 """
 
 
-def surname_suffix_search(spark: SparkSession, data_dir: str, letter: str = "C") -> DataFrame:
+def surname_suffix_search(spark: SparkSession, data_dir: str, prefix: str = "C") -> DataFrame:
     """Everything after the first word, where it starts with C."""
     part = reader_name_suffix(spark, data_dir)
-    return part.where(starts_with_letter("string_part", letter)).select("string_part")
+    return part.where(starts_with("string_part", prefix)).select("string_part")
 
 
 SURNAME_SUFFIX_SEARCH_SQL = f"""
@@ -91,19 +91,19 @@ SELECT string_part FROM t WHERE substr(string_part, 1, 1) IN ('C', 'c')
 """
 
 
-def alternate_words(readers: DataFrame, letter: str = "C") -> DataFrame:
+def alternate_words(readers: DataFrame, prefix: str = "C") -> DataFrame:
     """The first legacy search: even-numbered words across the table.
 
     Words are numbered 1..n by full name descending, then id, then position,
     with the distributed numbering (no single-partition window); words with
-    an even number that start with the letter are kept.  A name with an odd
+    an even number that start with the prefix are kept.  A name with an odd
     word count flips the parity of the names after it, as in the legacy report.
     """
     words = readers.select("id", "full_name",
                            F.posexplode(tokens("full_name", " ")).alias("position", "splitdata"))
     order = [F.col("full_name").desc(), F.col("id").asc(), F.col("position").asc()]
     numbered = dense_numbers(words, order, "n")
-    return numbered.where((F.col("n") % 2 == 0) & starts_with_letter("splitdata", letter)) \
+    return numbered.where((F.col("n") % 2 == 0) & starts_with("splitdata", prefix)) \
         .select("splitdata")
 
 

@@ -18,30 +18,17 @@ AGG_SCHEMA = "point int, date date, kind string, k_out decimal(19,4), total deci
 RECON_SCHEMA = "point int, date date, text string, k_point int, k_date date"
 
 
-def _with_watermark(df: DataFrame, late_days: int | None) -> DataFrame:
-    # Grouping by the day as event time lets Spark drop the state of days
-    # older than the lateness bound; with no bound, state is kept for every
-    # point-day (it is as large as the result) and any arrival order is exact.
-    if late_days is None:
-        return df
-    return df.withColumn("__day", F.col("date").cast("timestamp")) \
-        .withWatermark("__day", f"{late_days + 1} days")
-
-
-def _group_keys(late_days: int | None, *keys: str) -> list[str]:
-    return list(keys) + (["__day"] if late_days is not None else [])
-
-
 def run_totals_stream(spark: SparkSession, source: str, out_dir: str,
-                      late_days: int | None = None, files_per_batch: int | None = None) -> None:
+                      files_per_batch: int | None = None) -> None:
     """Stream itemised payouts into per-point daily totals until caught up.
 
     Totals are a stateful streaming aggregation in update mode; each batch's
-    changed point-days go to ``out_dir/updates``.  ``out_dir/checkpoint``
+    changed point-days go to ``out_dir/updates``.  State is kept for every
+    point-day, so payouts count however late they arrive.  ``out_dir/checkpoint``
     records progress, so running again continues where the last run stopped.
     """
-    rows = _with_watermark(file_stream(spark, source, ITEMISED_SCHEMA, files_per_batch), late_days)
-    totals = rows.groupBy(*_group_keys(late_days, "point", "date")).agg(
+    rows = file_stream(spark, source, ITEMISED_SCHEMA, files_per_batch)
+    totals = rows.groupBy("point", "date").agg(
         F.sum("out").alias("total"), F.count(F.lit(1)).alias("payouts"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +55,7 @@ def payout_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_source: str,
-                              out_dir: str, late_days: int | None = None,
+                              out_dir: str,
                               files_per_batch: int | None = None) -> None:
     """Reconcile both ledgers continuously as their rows stream in.
 
@@ -85,8 +72,8 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
     daily = file_stream(spark, daily_source, DAILY_SCHEMA, files_per_batch).select(
         "point", "date", F.lit("d").alias("kind"), F.col("out").alias("k_out"),
         F.lit(None).cast("decimal(19,4)").alias("amount"))
-    both = _with_watermark(itemised.unionByName(daily), late_days)
-    aggs = both.groupBy(*_group_keys(late_days, "point", "date", "kind", "k_out")).agg(
+    both = itemised.unionByName(daily)
+    aggs = both.groupBy("point", "date", "kind", "k_out").agg(
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n"))
     agg_log, recon_log = f"{out_dir}/aggregates", f"{out_dir}/reconciliation"
 

@@ -44,6 +44,8 @@ def test_matching_pairs_fails_on_a_partnered_non_integer_model(spark):
                                 "code long, model string, ram int, hd double")
     with pytest.raises(Exception):
         firm.matching_pairs(bad).collect()
+    with pytest.raises(Exception):
+        firm.matching_pairs(bad).count()
     alone = bad.where(F.col("code") == 3)
     assert firm.matching_pairs(alone).count() == 0
 

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from relata.functions.text import starts_with_letter, suffix_after, token_at
+from relata.functions.text import starts_with, suffix_after, token_at
 from relata.plans import equipment, names, trips
 from relata.plans.library import year_gaps
 
@@ -26,13 +26,13 @@ def test_alternate_search_flips_parity_after_an_odd_name(passengers):
 
 def test_second_word_search(passengers):
     part = passengers.select(token_at("full_name", " ", 1).alias("p"))
-    got = [r["p"] for r in part.where(starts_with_letter("p", "C")).collect()]
+    got = [r["p"] for r in part.where(starts_with("p", "C")).collect()]
     assert sorted(got) == sorted(["Carter", "Cruz", "cobb"])
 
 
 def test_suffix_search(passengers):
     part = passengers.select(suffix_after("full_name", " ", 1).alias("p"))
-    got = [r["p"] for r in part.where(starts_with_letter("p", "C")).collect()]
+    got = [r["p"] for r in part.where(starts_with("p", "C")).collect()]
     assert sorted(got) == sorted(["Carter", "Cruz Vega", "cobb"])
 
 

@@ -93,33 +93,6 @@ def test_sizing_grows_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
 
 
-def test_running_sum_by_key_spans_partitions_and_batches(spark):
-    from relata.operators.scans import running_sum_by_key
-
-    rng = random.Random(11)
-    rows = [(1, i, rng.choice([1, -1, 2])) for i in range(3000)]  # one hot key
-    rows += [(rng.randint(2, 40), rng.randint(0, 50), rng.choice([1, -1])) for _ in range(500)]
-    rows += [(None, i, 1) for i in range(5)]
-    df = spark.createDataFrame(rows, "k long, t long, v long")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    try:
-        got = running_sum_by_key(df, "k", [F.col("t").asc()], "v", "s", num_partitions=9).collect()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    # Ties on (k, t) may be summed in any order, so compare each tie group's
-    # final sum, which does not depend on that order.
-    want, total = {}, {}
-    for k, t, v in sorted(rows, key=lambda r: (-1 if r[0] is None else r[0], r[1])):
-        total[k] = total.get(k, 0) + v
-        want[(k, t)] = total[k]
-    by_group = {}
-    for r in got:
-        by_group.setdefault((r["k"], r["t"]), []).append(r["s"])
-    for group, sums in by_group.items():
-        assert want[group] in sums
-    assert len(got) == len(rows)
-
-
 def test_identity_with_seed_and_step(spark):
     df = spark.createDataFrame([(c,) for c in "dcba"], "c string")
     got = dense_numbers(df, [F.col("c")], "id", start=100, step=10, num_partitions=3).orderBy("id").collect()

@@ -54,7 +54,7 @@ def test_key_audit_ships_only_keys(spark, sf001):
     assert "ReadSchema: struct<id:bigint>" in plan
 
 
-def test_running_sums_use_no_per_key_window(spark, sf001):
+def test_peak_loans_sum_days_before_the_window(spark, sf001):
     plan = physical(library.reader_peak_loans(spark, sf001))
-    assert "Window" not in plan
-    assert "MapInPandas" in plan
+    assert "partial_sum(change" in plan[plan.index("Window"):]
+    assert "Pandas" not in plan

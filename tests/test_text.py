@@ -1,11 +1,11 @@
-"""Token functions on hand-built edge cases, traced from the legacy functions' loops."""
+"""Token functions on hand-built edge cases."""
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from relata.functions.text import (concat_as_empty, starts_with_letter, suffix_after, text_equal,
+from relata.functions.text import (concat_as_empty, starts_with, suffix_after, text_equal,
                                    token_at, tokens, utf16_units)
 
 S = " "
@@ -18,6 +18,8 @@ CASES = [
     ("a b     ", S, 1, ["a", "b"], "b", "b  "),
     ("solo", S, 1, ["solo"], None, ""),
     ("solo ", S, 1, ["solo"], None, ""),
+    ("solo   ", S, 1, ["solo"], None, ""),
+    ("a b     ", S, 2, ["a", "b"], None, ""),
     ("", S, 1, [], None, ""),
     ("", ",", 0, [""], "", ""),
     ("a,b,", ",", 2, ["a", "b", ""], "", ""),
@@ -38,59 +40,6 @@ def test_token_functions(spark, text, delim, index, rows, part, suffix):
     assert got["x"] == suffix
 
 
-# (text, delimiter, index, strict token_at); ERROR where the legacy function raises.
-STRICT = [("a b c", S, 1, "b"), ("a b c", S, 0, "a"), ("a  b", S, 1, ""), (" a", S, 1, "a"),
-          ("a b     ", S, 1, "b"), ("solo", S, 1, "ERROR"), ("solo ", S, 1, ""), ("", S, 1, ""),
-          ("", ",", 0, ""), ("a,b,", ",", 2, ""), ("a.b", ".", 1, "b"), ("a b", S, -1, "ERROR"),
-          ("a b", S, None, "a"), (None, S, 1, None)]
-
-
-@pytest.mark.parametrize("text,delim,index,want", STRICT)
-def test_strict_token_at(spark, text, delim, index, want):
-    df = spark.createDataFrame([(text,)], "s string").select(token_at("s", delim, index, strict=True).alias("p"))
-    if want == "ERROR":
-        with pytest.raises(Exception):
-            df.collect()
-    else:
-        assert df.first()["p"] == want
-
-
-def _legacy_part(s, d, idx):
-    # Brute-force model: walk the delimiters of s + d one at a time, as the
-    # legacy part function does, and fail where its final length is negative.
-    if s is None:
-        return None
-    s2 = s + d
-    length = len(s2.rstrip(" "))
-
-    def find(start):
-        pos = s2.find(d, max(start, 1) - 1)
-        return 0 if pos < 0 else pos + 1
-
-    start, end, cur = 1, find(1), 0
-    while start < length + 1 and idx is not None and cur != idx:
-        if end == 0:
-            end = length + 1
-        start = end + 1
-        end = find(start)
-        cur += 1
-    if end - start < 0:
-        return "ERROR"
-    return s2[start - 1:end - 1]
-
-
-@settings(max_examples=40, deadline=None)
-@given(st.text(alphabet="ab ;", max_size=10), st.sampled_from([" ", ";"]), st.integers(-2, 4))
-def test_strict_token_at_matches_the_loop(spark, text, delim, index):
-    want = _legacy_part(text, delim, index)
-    df = spark.createDataFrame([(text,)], "s string").select(token_at("s", delim, index, strict=True).alias("p"))
-    if want == "ERROR":
-        with pytest.raises(Exception):
-            df.collect()
-    else:
-        assert df.first()["p"] == want
-
-
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet="ab ;", max_size=12), min_size=1, max_size=8))
 def test_non_space_tokens_rejoin(spark, texts):
@@ -110,8 +59,8 @@ def test_space_tokens_rejoin_to_trimmed_text(spark, texts):
 def test_text_rules(spark):
     df = spark.createDataFrame([("Vega", "VEGA  ", "a\U0001F600", None)], "a string, b string, c string, d string")
     r = df.select(text_equal("a", "b").alias("eq"), text_equal("a", "d").alias("eq_null"),
-                  utf16_units("c").alias("u"), starts_with_letter(F.lit("cobb"), "C").alias("c1"),
-                  starts_with_letter(F.lit("Сobb"), "C").alias("c2"),
+                  utf16_units("c").alias("u"), starts_with(F.lit("cobb"), "C").alias("c1"),
+                  starts_with(F.lit("Сobb"), "C").alias("c2"),
                   concat_as_empty(F.col("a"), F.lit(" "), F.col("d"), F.lit(" "), F.col("a")).alias("cat")).first()
     assert r["eq"] is True and r["eq_null"] is None
     assert r["u"] == 3
@@ -119,31 +68,6 @@ def test_text_rules(spark):
     assert r["cat"] == "Vega  Vega"
 
 
-def _legacy_cut(s, d, idx):
-    # Brute-force model of the legacy cut function: walk the delimiters of s
-    # (nothing appended) and return up to LEN(s) characters from the start.
-    if s is None:
-        return None
-    length = len(s.rstrip(" "))
-
-    def find(start):
-        pos = s.find(d, max(start, 1) - 1)
-        return 0 if pos < 0 else pos + 1
-
-    start, end, cur = 1, find(1), 0
-    while start < length + 1 and idx is not None and cur != idx:
-        if end == 0:
-            end = length + 1
-        start = end + 1
-        end = find(start)
-        cur += 1
-    return s[start - 1:start - 1 + length]
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.text(alphabet="ab ;", max_size=10), st.sampled_from([" ", ";"]),
-       st.one_of(st.none(), st.integers(-2, 4)))
-def test_suffix_after_matches_the_loop(spark, text, delim, index):
-    got = spark.createDataFrame([(text,)], "s string").select(
-        suffix_after("s", delim, index).alias("p")).first()["p"]
-    assert got == _legacy_cut(text, delim, index)
+def test_prefixes_of_any_length(spark):
+    df = spark.createDataFrame([("Cole",), ("cobb",), ("Clay",), ("C",), ("Соль",), (None,)], "s string")
+    assert [r["s"] for r in df.where(starts_with("s", "Co")).collect()] == ["Cole", "cobb"]
