@@ -494,3 +494,34 @@ s AS (SELECT reader_id, sum(delta) OVER (PARTITION BY reader_id ORDER BY d, delt
                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS held FROM e)
 SELECT reader_id, CAST(max(held) AS BIGINT) AS peak_loans FROM s GROUP BY reader_id
 """
+
+
+def overdue_loans(loans: DataFrame, days: int = 30) -> DataFrame:
+    """Readers with loans still open ``days`` days or more after they began.
+
+    Days count up to the latest valid out date of the batch.  A loan is open
+    if it has no return date at all; a return date that does not convert
+    still means returned.  Exact copies of a row are one loan.
+    """
+    last = loans.select(F.max(iso_date("out_date")).alias("last"))
+    opened = (loans.where(F.col("return_date").isNull()).select("book_id", "reader_id", "out_date").distinct()
+              .select("reader_id", iso_date("out_date").alias("out")))
+    # One row: the latest out date.
+    late = opened.join(F.broadcast(last), F.datediff("last", "out") >= days)
+    return late.groupBy("reader_id").agg(
+        F.count("*").alias("overdue"), F.min("out").alias("oldest_out"),
+        F.max(F.datediff("last", "out")).alias("days_out"))
+
+
+def reader_overdue_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers with loans still open 30 days after they began."""
+    return overdue_loans(_t(spark, data_dir, "loans").select(*LOAN_COLUMNS))
+
+
+READER_OVERDUE_LOANS_SQL = f"""
+WITH c AS (SELECT DISTINCT book_id, reader_id, out_date, return_date FROM loans),
+d AS (SELECT reader_id, return_date, {iso_sql('out_date')} AS o FROM c),
+m AS (SELECT max(o) AS last FROM d)
+SELECT reader_id, count(*) AS overdue, min(o) AS oldest_out, CAST(max(last - o) AS INTEGER) AS days_out
+FROM d, m WHERE return_date IS NULL AND last - o >= 30 GROUP BY reader_id
+"""
