@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relata.session import shared_dir
 from relata.sources.tables import read_back, write_table
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -182,12 +183,14 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = 4 << 20, with_data: bool
 def records(chunks: DataFrame) -> DataFrame:
     """One row per record with the size and digest of its full payload.
 
-    A revisit takes its size from the response it refers to, or NULL if the
+    The archives are read once; these rows are kept in the shared folder.  A
+    revisit takes its size from the response it refers to, or NULL if the
     table lacks that record.
     """
+    shared_dir(chunks.sparkSession)
     ends = chunks.where("is_last").select("record_id", "record_type", "refers_to", "target_uri",
                                           F.col("bytes_so_far").alias("payload_bytes"),
-                                          F.col("digest_so_far").alias("payload_digest"))
+                                          F.col("digest_so_far").alias("payload_digest")).checkpoint()
     sizes = ends.where("record_type != 'revisit'").groupBy(F.col("record_id").alias("_id"), F.col("payload_digest").alias("_d")) \
         .agg(F.max("payload_bytes").alias("_bytes"))
     repeats = ends.where("record_type = 'revisit'")
