@@ -194,6 +194,7 @@ def records(chunks: DataFrame) -> DataFrame:
     sizes = ends.where("record_type != 'revisit'").groupBy(F.col("record_id").alias("_id"), F.col("payload_digest").alias("_d")) \
         .agg(F.max("payload_bytes").alias("_bytes"))
     repeats = ends.where("record_type = 'revisit'")
-    resolved = repeats.join(sizes, (F.col("refers_to") == F.col("_id")) & (F.col("payload_digest") == F.col("_d")), "left") \
+    # Sizes are estimated from the short list of archives, so a broadcast is ruled out.
+    resolved = repeats.join(sizes.hint("merge"), (F.col("refers_to") == F.col("_id")) & (F.col("payload_digest") == F.col("_d")), "left") \
         .withColumn("payload_bytes", F.col("_bytes")).select(*ends.columns)
     return ends.where("record_type != 'revisit'").union(resolved)
