@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -25,45 +26,32 @@ from relata.llm.lexicon import Lexicon, compile_lexicon
 from relata.llm.worker import worker_state
 from relata.session import job_dir
 
-_CACHE_WORDS = 250_000
-_PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# str.split() also splits at these four control characters, which are no white space here.
-_SEPARATORS = regex.compile("[\x1c-\x1f]")
-_WORDS = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
+_CACHE_PARTS = 200_000
+_PRETOKENS = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
 
 
-def split_words(text: str) -> list[str]:
-    """The runs between Unicode white space."""
-    return _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
+def pretokens(text: str) -> list[str]:
+    """Cut a text into contractions, runs of letters, single digits and runs of other signs.
 
-
-def encode_word(word: str, merges: Merger) -> bytes:
-    """Encode one white-space delimited word, as packed 32-bit ids.
-
-    The word is put in NFC, lower-cased character by character (so a final
-    sigma is not special) and cut into contractions, letters, single digits
-    and other signs.
+    The text is put in NFC and lower-cased character by character first, so a
+    final sigma is not special.
     """
-    if word.isascii() and word.isalpha():
-        return array("i", merges.encode(word.lower().encode())).tobytes()
-    plain = word if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ")
-    ids = [i for part in _PRETOKENS.findall(plain.lower()) for i in merges.encode(part.encode())]
-    return array("i", ids).tobytes()
+    plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    return _PRETOKENS.findall(plain.lower())
 
 
 def build_lexicon(docs: DataFrame, text_col: str, vocabulary_path: str, words: int = 50_000) -> str:
-    """Compile the ``words`` most frequent words of all texts; return the file's name.
+    """Compile the ``words`` most frequent runs of letters of all texts; return the file's name.
 
     Ties go to the word first by code point.  The file is written to the
     shared folder and handed to every executor, also to ones that start later.
     """
     spark = docs.sparkSession
     merges = Merger(Path(vocabulary_path).read_text(encoding="utf-8"))
-    counts = (docs.select(F.explode(F.split(text_col, r"[\t-\r ]+")).alias("word"))
+    counts = (docs.select(F.explode(F.split(F.lower(text_col), r"\P{L}+")).alias("word"))
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words))
     frequent = [r["word"] for r in counts.select("word").collect()]
-    data = compile_lexicon({w.encode(): np.frombuffer(encode_word(w, merges), np.int32).tolist()
-                            for w in frequent if split_words(w) == [w]})
+    data = compile_lexicon({w.encode(): merges.encode(w.encode()) for w in frequent if w and pretokens(w) == [w]})
     name = f"lexicon-{sha256(data).hexdigest()[:24]}.bin"
     path = f"{job_dir(spark, 'lexicon')}/{name}"
     jvm = spark.sparkContext._jvm
@@ -77,27 +65,38 @@ def build_lexicon(docs: DataFrame, text_col: str, vocabulary_path: str, words: i
 
 
 class _Encoder(dict):
-    """Packed ids of each word met so far."""
+    """Packed ids of each pre-token met lately.
+
+    A full table becomes the older one of two, where pre-tokens that come
+    again are found, so frequent ones are never merged anew.
+    """
 
     def __init__(self, vocabulary: str, lexicon: str):
         self.merges = Merger(vocabulary)
         self.lexicon = Lexicon(SparkFiles.get(lexicon))
+        self.older: dict[str, bytes] = {}
         special = self.merges.special
         self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHE_WORDS:
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _CACHE_PARTS:
+            self.older = dict(self)
             self.clear()
-        found = self.lexicon.get(word.encode())
-        self[word] = ids = encode_word(word, self.merges) if found is None else found
+        ids = self.older.get(part)
+        if ids is None:
+            word = part.encode()
+            ids = self.lexicon.get(word)
+            if ids is None:
+                ids = array("i", self.merges.encode(word)).tobytes()
+        self[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if self.marks is None or not any(mark in text for mark in self.merges.special):
-            return b"".join(map(self.__getitem__, split_words(text)))
+            return b"".join(map(self.__getitem__, pretokens(text)))
         return b"".join(
             np.int32(self.merges.special[part]).tobytes() if at % 2 else
-            b"".join(map(self.__getitem__, split_words(part)))
+            b"".join(map(self.__getitem__, pretokens(part)))
             for at, part in enumerate(self.marks.split(text)))
 
 
@@ -119,8 +118,9 @@ def encode(text: Column, vocabulary_path: str, lexicon: str) -> Column:
     return F.arrow_udf(run, "array<int>")(text)
 
 
-def _pieces(vocabulary: str) -> dict[int, str]:
-    return Merger(vocabulary).pieces
+def _pieces(vocabulary: str) -> pa.Array:
+    pieces = Merger(vocabulary).pieces
+    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.string())
 
 
 def decode(ids: Column, vocabulary_path: str) -> Column:
@@ -133,8 +133,13 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     vocabulary = Path(vocabulary_path).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = worker_state(_pieces, vocabulary).get
+        pieces = worker_state(_pieces, vocabulary)
         for lists in batches:
-            yield pa.array([" ".join(p for i in own.as_py() or () if (p := piece(i)) is not None)
-                            for own in lists], pa.string())
+            flat = lists.flatten()
+            inside = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
+            found = pieces.take(pc.if_else(inside, flat, None))
+            known = np.concatenate([[0], np.cumsum(found.is_valid().to_numpy(zero_copy_only=False))])
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+            texts = pa.ListArray.from_arrays(pa.array(known[ends], pa.int32()), found.drop_null())
+            yield pc.binary_join(texts, " ")
     return F.arrow_udf(run, "string")(ids)
