@@ -1,0 +1,64 @@
+"""Keyed tables stored by month, merged without touching what is stored.
+
+Each merge writes the months it changes to a folder of its own.  A month's
+rows are those of the newest finished merge that holds the month, so a merge
+that stops halfway changes nothing, and repeating it gives the full table.
+Replaced folders stay for queries that still read them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _finished_merges(spark: SparkSession, path: str) -> dict[int, dict[str, str]]:
+    """The month folders of each finished merge, by merge number."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def inside(parent, prefix: str) -> dict:
+        found = [entry.getPath() for entry in fs.listStatus(parent)]
+        return {p.getName().removeprefix(prefix): p for p in found if p.getName().startswith(prefix)}
+
+    if not fs.exists(folder):
+        return {}
+    return {int(number): {month: p.toString() for month, p in inside(merge, "month=").items()}
+            for number, merge in inside(folder, "merge=").items() if inside(merge, "_SUCCESS")}
+
+
+def read_months(spark: SparkSession, path: str, schema: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The table's current rows, of all months or of those named (``yyyy-MM``)."""
+    newest = {}
+    for _, folders in sorted(_finished_merges(spark, path).items()):
+        newest |= folders
+    chosen = [folder for month, folder in newest.items() if months is None or month in months]
+    return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
+
+
+def merge_months(incoming: DataFrame, path: str, schema: str, date_col: str,
+                 combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Write ``combine(stored, incoming)`` for the months that ``incoming`` touches.
+
+    Only those months are read; their names, one per calendar month, are all
+    the driver collects.  Rows without a date form a month of their own.
+    """
+    spark = incoming.sparkSession
+    month = F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit("none"))
+    incoming = incoming.cache()
+    touched = [row["month"] for row in incoming.select(month.alias("month")).distinct().collect()]
+    merged = combine(read_months(spark, path, schema, touched), incoming)
+    number = max(_finished_merges(spark, path), default=0) + 1
+    # Ranges give small months to one task together and split large ones.
+    (merged.withColumn("month", month).repartitionByRange("month", F.hash(*merged.columns))
+     .write.mode("overwrite").partitionBy("month").parquet(f"{path}/merge={number}"))
+    incoming.unpersist()
+
+
+def replace_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``incoming`` and the stored rows whose key it does not hold (NULL equals NULL)."""
+    new = incoming.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    kept = stored.join(new, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left_anti")
+    return kept.unionByName(incoming)

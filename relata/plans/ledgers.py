@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.dates import utc_date
+from relata.operators.merges import merge_months, read_months
 from relata.operators.numbering import dense_numbers
-from relata.session import job_dir, shared_dir
-from relata.sources.tables import path_exists, read_back, read_table, write_table
+from relata.session import job_dir
+from relata.sources.tables import read_back, read_table, write_table
 
 ONCE = "once a day"
 MORE = "more than once a day"
@@ -308,7 +309,7 @@ def approx_payout_quantiles(spark: SparkSession, data_dir: str,
 
 # --- keyed once-a-day ledger ----------------------------------------------------------
 
-DAILY_LEDGER_SCHEMA = "point int, date date, out decimal(19,4), recorded_at timestamp, month string"
+DAILY_LEDGER_SCHEMA = "point int, date date, out decimal(19,4), recorded_at timestamp"
 
 
 def latest_reports(daily: DataFrame) -> DataFrame:
@@ -324,37 +325,31 @@ def latest_reports(daily: DataFrame) -> DataFrame:
 def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     """Merge arriving once-a-day reports into a table keyed by (point, date).
 
-    The table is partitioned by calendar month.  Only the months present in
-    the batch are read back (their names, one per month, prune the scan),
-    merged with the batch by :func:`latest_reports`, checkpointed, and
-    written with dynamic partition overwrite, so untouched months are never
-    rewritten.  The merge is idempotent: replaying a batch after a stop
-    leaves the same table.
+    Reports may arrive in any order and repeatedly: each point-day keeps the
+    one :func:`latest_reports` picks.  See :mod:`relata.operators.merges`.
     """
-    spark = batch.sparkSession
-    shared_dir(spark)
-    month = F.date_format("date", "yyyy-MM")
-    incoming = latest_reports(batch.select("point", "date", "out", "recorded_at"))
-    if path_exists(spark, table_path):
-        touched = [r["month"] for r in incoming.select(month.alias("month")).distinct().collect()]
-        current = (spark.read.schema(DAILY_LEDGER_SCHEMA).parquet(table_path)
-                   .where(F.col("month").isin(touched)).select("point", "date", "out", "recorded_at"))
-        incoming = latest_reports(current.unionByName(incoming))
-    staged = incoming.withColumn("month", month).checkpoint(eager=True)
-    (staged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_path))
+    reports = latest_reports(batch)
+    merge_months(reports, table_path, DAILY_LEDGER_SCHEMA, "date",
+                 lambda stored, incoming: latest_reports(stored.unionByName(incoming)))
 
 
 def read_daily_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed once-a-day ledger as stored."""
-    return spark.read.schema(DAILY_LEDGER_SCHEMA).parquet(table_path).select(
-        "point", "date", "out", "recorded_at")
+    return read_months(spark, table_path, DAILY_LEDGER_SCHEMA)
 
 
 def daily_ledger_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the once-a-day reports into a keyed ledger and read it back."""
+    """Merge the once-a-day reports into a keyed ledger and read it back.
+
+    The history is merged first, then the reports of the last month in which
+    any were recorded, as a monthly run would.
+    """
     path = table_path or job_dir(spark, "daily_ledger_upsert") + "/outcome_o"
-    merge_daily_reports(read_table(spark, data_dir, "outcome_o"), path)
+    reports = read_table(spark, data_dir, "outcome_o")
+    last_month = reports.select(F.date_trunc("month", F.max("recorded_at"))).first()[0]
+    is_new = F.coalesce(F.col("recorded_at") >= F.lit(last_month), F.lit(False))
+    merge_daily_reports(reports.where(~is_new), path)
+    merge_daily_reports(reports.where(is_new), path)
     return read_daily_ledger(spark, path)
 
 

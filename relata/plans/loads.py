@@ -59,11 +59,18 @@ def loan_local_reasons(loans: DataFrame, books: DataFrame, readers: DataFrame) -
 def classify_loans(loans: DataFrame, books: DataFrame, readers: DataFrame) -> DataFrame:
     """Every loan row with converted dates and its ordered list of reasons.
 
-    An empty list means the row is accepted.  The duplicate test counts rows
-    per (book, reader) with an aggregation joined back, so a hot pair is
+    An empty list means the row is accepted.
+    """
+    return mark_repeated_loans(loan_local_reasons(loans, books, readers))
+
+
+def mark_repeated_loans(loans: DataFrame) -> DataFrame:
+    """Add the reason ``duplicate_key`` to loans whose (book, reader) pair repeats.
+
+    Rows are counted per pair and the counts joined back, so a hot pair is
     combined map-side rather than gathered into one window.
     """
-    counted = audits.with_key_count(loan_local_reasons(loans, books, readers), ["book_id", "reader_id"])
+    counted = audits.with_key_count(loans, ["book_id", "reader_id"])
     reasons = F.when(F.col("__key_rows") >= 2, F.array_append("reasons", F.lit("duplicate_key"))) \
         .otherwise(F.col("reasons"))
     return counted.select("book_id", "reader_id", "out_date", "return_date", reasons.alias("reasons"))
@@ -81,6 +88,12 @@ def split_loans(classified: DataFrame, accepted_path: str, quarantine_path: str)
     write_table(frozen.where(F.size("reasons") > 0), quarantine_path)
 
 
+def read_split_loans(spark: SparkSession, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Both tables of :func:`split_loans` together, accepted rows with empty reasons."""
+    accepted = read_back(spark, accepted_path).withColumn("reasons", F.array().cast("array<string>"))
+    return accepted.unionByName(read_back(spark, quarantine_path))
+
+
 def quarantine_bad_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw loans into an accepted table and a quarantine table.
 
@@ -89,9 +102,7 @@ def quarantine_bad_loans(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or job_dir(spark, "quarantine_bad_loans")
     classified = classify_loans(*[read_table(spark, data_dir, n) for n in ("loans", "books", "readers")])
     split_loans(classified, f"{base}/loans", f"{base}/loans_quarantine")
-    accepted = read_back(spark, f"{base}/loans").withColumn(
-        "reasons", F.array().cast("array<string>"))
-    return accepted.unionByName(read_back(spark, f"{base}/loans_quarantine"))
+    return read_split_loans(spark, f"{base}/loans", f"{base}/loans_quarantine")
 
 
 QUARANTINE_BAD_LOANS_SQL = f"""

@@ -1,9 +1,7 @@
-"""Stream sources, per-batch log tables and latest-version reads."""
+"""Stream sources and per-batch log tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,13 +31,9 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, log_path: str, batch_id: int,
-                partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own partition, replacing a replay."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{log_path}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
@@ -49,17 +43,3 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     if not path_exists(spark, log_path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(log_path)
-
-
-def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of the latest batch for each key (NULL keys compare equal).
-
-    The latest batch per key is an aggregation joined back on the key and
-    batch, so no key's rows are gathered into one window.
-    """
-    renamed = [f"__k{i}" for i in range(len(keys))]
-    newest = log.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]) \
-        .agg(F.max("batch_id").alias("__b"))
-    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
-    cond.append(F.col("batch_id") == F.col("__b"))
-    return log.join(newest, cond, "left_semi")

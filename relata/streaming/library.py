@@ -1,137 +1,54 @@
 """Library batches as streams: loans with quarantine, books loaded continuously.
 
 Whether a row is accepted can depend on rows that arrive later (a repeated
-loan key, a shared book id or ISBN), so an accepted row may have to move to
-quarantine.  Both streams keep each key's history in the streaming state
-store (a row count and the key's first row or its id), so a micro-batch costs
-what its own rows cost however long the stream has run; verdicts are appended
-per batch and a row's current verdict is its latest one.
+loan key, a shared book id or ISBN).  Each micro-batch is therefore checked
+against the rules that depend on a row alone and logged; once a run has caught
+up, repeated keys are counted over the log and the accepted and quarantine
+tables are written from it, so an early row can still move to quarantine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.dates import is_bad_date_text, iso_date
 from relata.operators import audits
 from relata.plans.library import BOOK_COLUMNS, BOOK_WIDTHS
-from relata.plans.loads import loan_local_reasons
+from relata.plans.loads import loan_local_reasons, mark_repeated_loans, read_split_loans, split_loans
 from relata.session import job_dir, shared_dir
-from relata.sources.tables import path_exists, read_table, table_path, write_table
+from relata.sources.tables import read_table, table_path, write_table
 from relata.streaming.common import file_stream, read_log, write_batch
 
 LOAN_SCHEMA = "book_id long, reader_id long, out_date string, return_date string"
+CHECKED_LOAN_SCHEMA = "book_id long, reader_id long, out_date date, return_date date, reasons array<string>"
 BOOK_SCHEMA = ("id long, title string, genre_id long, publish_date string, inflows int, isbn string, "
                "cover string, publisher string, rtf_text string, available int")
-# --- loans ------------------------------------------------------------------------
-
-LOAN_EVENT_SCHEMA = ("book_id long, reader_id long, seq long, version long, out_date date, "
-                     "return_date date, reasons array<string>")
-_LOAN_EVENT_COLUMNS = ["book_id", "reader_id", "seq", "version", "out_date", "return_date", "reasons"]
-LOAN_STATE_SCHEMA = ("rows long, first_out date, first_return date, first_reasons array<string>, "
-                     "first_marked boolean")
-
-
-def _loan_verdict_fn():
-    """The per-key verdict function, built here so it is shipped by value.
+CHECKED_BOOK_SCHEMA = ("id long, title string, genre_id long, publish_date date, inflows int, isbn string, "
+                       "cover string, publisher string, rtf_text string, available boolean, "
+                       "f_conversion boolean, f_null boolean, f_width boolean, f_foreign boolean, f_check boolean")
 
-    A function nested in another is serialised with its code, so executors
-    need no copy of this package to run it.
-    """
-
-    def _loan_key_verdicts(key, chunks, state):
-        """Verdicts for one loan key as its rows arrive (pandas, per key).
-
-        The state holds the key's row count and its first row.  Every row is
-        emitted once with a sequence number; when the key reaches two rows the
-        first row is emitted again with ``duplicate_key`` and a higher version,
-        superseding its earlier verdict.  Rows arrive in chunks, so a key with
-        many rows is never held in memory at once.
-        """
-        import pandas as pd
 
-        book_id, reader_id = key
-        if state.exists:
-            rows, first_out, first_return, first_reasons, first_marked = state.get
-            first_reasons = list(first_reasons) if first_reasons is not None else []
-        else:
-            rows, first_out, first_return, first_reasons, first_marked = 0, None, None, [], False
-        for chunk in chunks:
-            n = len(chunk)
-            if n == 0:
-                continue
-            if rows == 0 and n == 1:
-                # The common case: a key's first row, which needs no rewriting.
-                first_out, first_return = chunk["out_date"].iloc[0], chunk["return_date"].iloc[0]
-                first_reasons = list(chunk["reasons"].iloc[0])
-                rows = 1
-                yield chunk.assign(seq=1, version=1)[_LOAN_EVENT_COLUMNS]
-                continue
-            seq = pd.Series(range(rows + 1, rows + n + 1), dtype="int64")
-            reasons = [list(r) + (["duplicate_key"] if s >= 2 else [])
-                       for r, s in zip(chunk["reasons"], seq)]
-            if rows == 0:
-                first_out, first_return = chunk["out_date"].iloc[0], chunk["return_date"].iloc[0]
-                first_reasons = list(chunk["reasons"].iloc[0])
-            rows += n
-            out = pd.DataFrame({"book_id": book_id, "reader_id": reader_id, "seq": seq, "version": seq,
-                                "out_date": chunk["out_date"].values, "return_date": chunk["return_date"].values,
-                                "reasons": reasons})
-            if rows >= 2 and not first_marked:
-                first_marked = True
-                again = pd.DataFrame({"book_id": [book_id], "reader_id": [reader_id], "seq": [1],
-                                      "version": [rows], "out_date": [first_out], "return_date": [first_return],
-                                      "reasons": [first_reasons + ["duplicate_key"]]})
-                out = pd.concat([out, again], ignore_index=True)
-            yield out
-        state.update((rows, first_out, first_return, first_reasons, first_marked))
+def _log_checked(rows: DataFrame, check: Callable[[DataFrame], DataFrame], out_dir: str) -> None:
+    """Log every arriving row as ``check`` returns it, until the stream has caught up."""
+    query = (rows.writeStream.foreachBatch(lambda batch, number: write_batch(check(batch), f"{out_dir}/log", number))
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-    return _loan_key_verdicts
 
+# --- loans ------------------------------------------------------------------------
 
 def run_loan_quarantine_stream(spark: SparkSession, source: str, books: DataFrame,
                                readers: DataFrame, out_dir: str,
                                files_per_batch: int | None = None) -> None:
-    """Validate loans as they arrive, keeping accepted and quarantined tables.
-
-    Row-local reasons come from stream-static joins with the reference
-    tables.  The duplicate rule needs the key's history, which lives in the
-    state store as a count and the key's first row, so a micro-batch costs
-    what its own rows cost, however long the stream has run.  Each batch
-    appends its verdicts to the accepted or the quarantine table; a row's
-    current verdict is its latest (batch, version).
-    """
+    """Validate loans as they arrive, keeping the tables ``loans`` and ``loans_quarantine``."""
     stream = file_stream(spark, source, LOAN_SCHEMA, files_per_batch)
-    local = loan_local_reasons(stream, books, readers)
-    events = local.groupBy("book_id", "reader_id").applyInPandasWithState(
-        _loan_verdict_fn(), outputStructType=LOAN_EVENT_SCHEMA, stateStructType=LOAN_STATE_SCHEMA,
-        outputMode="append", timeoutConf="NoTimeout")
-    accepted_log, quarantine_log = f"{out_dir}/loans", f"{out_dir}/loans_quarantine"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        write_batch(batch.where(F.size("reasons") == 0), accepted_log, batch_id)
-        write_batch(batch.where(F.size("reasons") > 0), quarantine_log, batch_id)
-        batch.unpersist()
-
-    query = (events.writeStream.outputMode("append").foreachBatch(sink)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def read_loan_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current accepted and quarantined loans, each row once, with reasons."""
-    both = (read_log(spark, f"{out_dir}/loans", LOAN_EVENT_SCHEMA)
-            .unionByName(read_log(spark, f"{out_dir}/loans_quarantine", LOAN_EVENT_SCHEMA)))
-    keys = ["book_id", "reader_id", "seq"]
-    newest = both.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
-        F.max(F.struct("batch_id", "version")).alias("__v"))
-    cond = [F.col(k) == F.col(f"__{k}") for k in keys]
-    cond.append(F.struct("batch_id", "version") == F.col("__v"))
-    return (both.join(newest, cond, "left_semi")
-            .select("book_id", "reader_id", "out_date", "return_date", "reasons"))
+    _log_checked(stream, lambda batch: loan_local_reasons(batch, books, readers), out_dir)
+    arrived = read_log(spark, f"{out_dir}/log", CHECKED_LOAN_SCHEMA)
+    split_loans(mark_repeated_loans(arrived), f"{out_dir}/loans", f"{out_dir}/loans_quarantine")
 
 
 def loan_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,26 +56,11 @@ def loan_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or job_dir(spark, "loan_quarantine_stream")
     run_loan_quarantine_stream(spark, table_path(data_dir, "loans"), read_table(spark, data_dir, "books"),
                                read_table(spark, data_dir, "readers"), out_dir)
-    return read_loan_verdicts(spark, out_dir)
+    return read_split_loans(spark, f"{out_dir}/loans", f"{out_dir}/loans_quarantine")
 
 
 # --- books --------------------------------------------------------------------------
 
-BOOK_CONTENT_SCHEMA = ("row_uid string, id long, title string, genre_id long, publish_date date, inflows int, "
-                       "isbn string, cover string, publisher string, rtf_text string, available boolean, "
-                       "f_conversion boolean, f_null boolean, f_width boolean, f_foreign boolean, "
-                       "f_check boolean")
-BOOK_EVENT_SCHEMA = "row_uid string, kind string, shared boolean, version long, payload string"
-BOOK_FLAG_SCHEMA = "row_uid string, kind string, shared boolean, version long"
-BOOK_STATE_SCHEMA = "rows long, first_uid string, first_marked boolean"
-BOOK_VERDICT_SCHEMA = ("id long, title string, genre_id long, publish_date date, inflows int, isbn string, "
-                       "cover string, publisher string, rtf_text string, available boolean, row_uid string, "
-                       "reasons array<string>")
-_CONTENT_COLUMNS = ["row_uid", "id", "title", "genre_id", "publish_date", "inflows", "isbn", "cover",
-                    "publisher", "rtf_text", "available", "f_conversion", "f_null", "f_width", "f_foreign",
-                    "f_check"]
-
-
 def book_local_rules(books: DataFrame, genres: DataFrame) -> DataFrame:
     """Conformed book rows with flags for the rules that depend on the row alone."""
     known = genres.select(F.col("id").alias("__genre")).distinct().withColumn("__known", F.lit(True))
@@ -171,7 +73,7 @@ def book_local_rules(books: DataFrame, genres: DataFrame) -> DataFrame:
     available = F.when(F.col("available").isNull(), F.lit(None).cast("boolean")) \
         .otherwise(F.col("available") != 0)
     return j.select(
-        "row_uid", "id", "title", "genre_id", publish.alias("publish_date"), "inflows", "isbn", "cover",
+        "id", "title", "genre_id", publish.alias("publish_date"), "inflows", "isbn", "cover",
         "publisher", "rtf_text", available.alias("available"),
         is_bad_date_text("publish_date").alias("f_conversion"), any_null.alias("f_null"),
         (F.size(audits.too_wide(BOOK_WIDTHS)) > 0).alias("f_width"),
@@ -179,120 +81,35 @@ def book_local_rules(books: DataFrame, genres: DataFrame) -> DataFrame:
         F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False)).alias("f_check"))
 
 
-def _book_verdict_fn():
-    """The per-key sharing function, built here so it is shipped by value."""
-
-    def _book_key_flags(key, chunks, state):
-        """Sharing verdicts for one book id or one ISBN as rows arrive.
-
-        The state is the key's row count and its first row's uid.  Every row
-        is flagged shared from the key's second row on; when the second row
-        arrives the first row is flagged again, superseding its earlier flag.
-        Only ids and flags pass through here; each row's content travels once,
-        as text, with its id entry.
-        """
-        import pandas as pd
-
-        kind = key[0]
-        if state.exists:
-            rows, first_uid, first_marked = state.get
-        else:
-            rows, first_uid, first_marked = 0, None, False
-        for chunk in chunks:
-            n = len(chunk)
-            if n == 0:
-                continue
-            seq = pd.Series(range(rows + 1, rows + n + 1), dtype="int64")
-            if rows == 0:
-                first_uid = chunk["row_uid"].iloc[0]
-            rows += n
-            out = pd.DataFrame({"row_uid": chunk["row_uid"].values, "kind": kind, "shared": (seq >= 2).values,
-                                "version": seq.values, "payload": chunk["payload"].values})
-            if rows >= 2 and not first_marked:
-                first_marked = True
-                again = pd.DataFrame({"row_uid": [first_uid], "kind": [kind], "shared": [True],
-                                      "version": [rows], "payload": [None]})
-                out = pd.concat([out, again], ignore_index=True)
-            yield out
-        state.update((rows, first_uid, first_marked))
-
-    return _book_key_flags
-
-
 def run_book_load_stream(spark: SparkSession, source: str, genres: DataFrame, out_dir: str,
                          files_per_batch: int | None = None) -> None:
-    """Load arriving book rows, keeping rule breakers in quarantine.
-
-    Each row is identified by its file and row index, and enters one
-    stateful step twice: under its id and under its ISBN.  The state per key
-    is a count and the first row's uid, so a micro-batch costs what its own
-    rows cost.  Batches append row content and sharing flags to two logs;
-    when the run has caught up, the loaded and quarantine tables are
-    published from them, so an early row whose id or ISBN later repeats has
-    moved to quarantine.
-    """
+    """Load arriving books into the table ``books``, rule breakers into ``books_quarantine``."""
     stream = file_stream(spark, source, BOOK_SCHEMA, files_per_batch)
-    tagged = stream.withColumn("row_uid", F.concat_ws(":", F.col("_metadata.file_path"),
-                                                      F.col("_metadata.row_index").cast("string")))
-    local = book_local_rules(tagged, genres)
-    payload = F.to_json(F.struct(*_CONTENT_COLUMNS))
-    keyed = (local.select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("kval"), "row_uid",
-                          payload.alias("payload"))
-             .unionByName(local.select(F.lit("isbn").alias("kind"), F.col("isbn").alias("kval"), "row_uid",
-                                       F.lit(None).cast("string").alias("payload"))))
-    events = keyed.groupBy("kind", "kval").applyInPandasWithState(
-        _book_verdict_fn(), outputStructType=BOOK_EVENT_SCHEMA, stateStructType=BOOK_STATE_SCHEMA,
-        outputMode="append", timeoutConf="NoTimeout")
-    content_log, flag_log = f"{out_dir}/content", f"{out_dir}/flags"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        content = batch.where(F.col("payload").isNotNull()).select(
-            F.from_json("payload", BOOK_CONTENT_SCHEMA).alias("c")).select("c.*")
-        write_batch(content, content_log, batch_id)
-        write_batch(batch.select("row_uid", "kind", "shared", "version"), flag_log, batch_id)
-        batch.unpersist()
-
-    query = (events.writeStream.outputMode("append").foreachBatch(sink)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    publish_books(spark, out_dir)
-
-
-def publish_books(spark: SparkSession, out_dir: str) -> None:
-    """Write the loaded and quarantine tables from the content and flag logs."""
+    _log_checked(stream, lambda batch: book_local_rules(batch, genres), out_dir)
     shared_dir(spark)
-    content = read_log(spark, f"{out_dir}/content", BOOK_CONTENT_SCHEMA).drop("batch_id")
-    flags = read_log(spark, f"{out_dir}/flags", BOOK_FLAG_SCHEMA)
-    newest = flags.groupBy("row_uid", "kind").agg(F.max(F.struct("batch_id", "version", "shared")).alias("v"))
-    shared = newest.groupBy("row_uid").agg(
-        F.max(F.when(F.col("kind") == "id", F.col("v.shared"))).alias("id_shared"),
-        F.max(F.when(F.col("kind") == "isbn", F.col("v.shared"))).alias("isbn_shared"))
-    flagged = content.join(shared, "row_uid", "left")
-    reasons = F.array_compact(F.array(
-        F.when(F.col("f_conversion"), F.lit("conversion")),
-        F.when(F.col("f_null"), F.lit("not_null")),
-        F.when(F.col("f_width"), F.lit("width")),
-        F.when(F.coalesce(F.col("id_shared"), F.lit(False)), F.lit("primary_key")),
-        F.when(F.coalesce(F.col("isbn_shared"), F.lit(False)), F.lit("unique")),
-        F.when(F.col("f_foreign"), F.lit("foreign_key")),
-        F.when(F.col("f_check"), F.lit("check"))))
-    verdicts = flagged.select(*BOOK_COLUMNS, "row_uid", reasons.alias("reasons")).checkpoint(eager=True)
-    write_table(verdicts.where(F.size("reasons") == 0), f"{out_dir}/books")
+    verdicts = book_verdicts(read_log(spark, f"{out_dir}/log", CHECKED_BOOK_SCHEMA)).checkpoint()
+    write_table(verdicts.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/books")
     write_table(verdicts.where(F.size("reasons") > 0), f"{out_dir}/books_quarantine")
 
 
-def read_book_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every book row with its verdict as published: empty reasons means loaded."""
-    tables = [f"{out_dir}/books", f"{out_dir}/books_quarantine"]
-    if not all(path_exists(spark, t) for t in tables):
-        return spark.createDataFrame([], BOOK_VERDICT_SCHEMA)
-    return spark.read.schema(BOOK_VERDICT_SCHEMA).parquet(*tables)
+def book_verdicts(books: DataFrame) -> DataFrame:
+    """Books with the names of the rules they break, ids and ISBNs judged over all rows.
+
+    A missing id or ISBN breaks the rule on NULLs and is not counted as shared.
+    """
+    for key in ("id", "isbn"):
+        shared = audits.key_copies(books.where(F.col(key).isNotNull()), [key]) \
+            .select(F.col(key).alias(f"__{key}"))
+        books = books.join(shared, F.col(key) == F.col(f"__{key}"), "left")
+    broken = {"conversion": F.col("f_conversion"), "not_null": F.col("f_null"), "width": F.col("f_width"),
+              "primary_key": F.col("__id").isNotNull(), "unique": F.col("__isbn").isNotNull(),
+              "foreign_key": F.col("f_foreign"), "check": F.col("f_check")}
+    reasons = F.array_compact(F.array(*[F.when(flag, F.lit(rule)) for rule, flag in broken.items()]))
+    return books.select(*BOOK_COLUMNS, reasons.alias("reasons"))
 
 
 def book_load_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load streaming book rows into the declared books table; return it."""
     out_dir = out_dir or job_dir(spark, "book_load_stream")
     run_book_load_stream(spark, table_path(data_dir, "books"), read_table(spark, data_dir, "genres"), out_dir)
-    return spark.read.parquet(f"{out_dir}/books").select(*BOOK_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/books")

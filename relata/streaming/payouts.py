@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.operators.merges import merge_months, read_months, replace_keys
 from relata.plans.ledgers import reconcile_totals
 from relata.session import job_dir
 from relata.sources.tables import table_path
-from relata.streaming.common import file_stream, latest_rows, read_log, write_batch
+from relata.streaming.common import file_stream
 
 ITEMISED_SCHEMA = "code long, point int, date date, out decimal(19,4), recorded_at timestamp"
 DAILY_SCHEMA = "point int, date date, out decimal(19,4), recorded_at timestamp"
 
 TOTALS_SCHEMA = "point int, date date, total decimal(29,4), payouts long"
-AGG_SCHEMA = "point int, date date, kind string, k_out decimal(19,4), total decimal(29,4), n long"
 RECON_SCHEMA = "point int, date date, text string, k_point int, k_date date"
 
 
@@ -23,17 +23,18 @@ def run_totals_stream(spark: SparkSession, source: str, out_dir: str,
     """Stream itemised payouts into per-point daily totals until caught up.
 
     Totals are a stateful streaming aggregation in update mode; each batch's
-    changed point-days go to ``out_dir/updates``.  State is kept for every
-    point-day, so payouts count however late they arrive.  ``out_dir/checkpoint``
-    records progress, so running again continues where the last run stopped.
+    changed point-days replace those in the table ``out_dir/totals``.  State
+    is kept for every point-day, so payouts count however late they arrive.
+    ``out_dir/checkpoint`` records progress, so running again continues where
+    the last run stopped.
     """
     rows = file_stream(spark, source, ITEMISED_SCHEMA, files_per_batch)
     totals = rows.groupBy("point", "date").agg(
-        F.sum("out").alias("total"), F.count(F.lit(1)).alias("payouts"))
+        F.sum("out").cast("decimal(29,4)").alias("total"), F.count(F.lit(1)).alias("payouts"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("point", "date", F.col("total").cast("decimal(29,4)").alias("total"),
-                                 "payouts"), f"{out_dir}/updates", batch_id)
+        merge_months(batch, f"{out_dir}/totals", TOTALS_SCHEMA, "date",
+                     lambda stored, new: replace_keys(stored, new, ["point", "date"]))
 
     query = (totals.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -43,8 +44,7 @@ def run_totals_stream(spark: SparkSession, source: str, out_dir: str,
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current per-point daily totals kept by :func:`run_totals_stream`."""
-    log = read_log(spark, f"{out_dir}/updates", TOTALS_SCHEMA)
-    return latest_rows(log, ["point", "date"]).select("point", "date", "total", "payouts")
+    return read_months(spark, f"{out_dir}/totals", TOTALS_SCHEMA)
 
 
 def payout_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,45 +59,30 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
                               files_per_batch: int | None = None) -> None:
     """Reconcile both ledgers continuously as their rows stream in.
 
-    Both streams are unioned into one stateful aggregation per point-day:
-    the itemised total, and the number of daily rows for each daily amount.
-    Each batch logs the changed aggregates, then recomputes the
-    reconciliation of the point-days it touched from their latest aggregates
-    and logs those rows; a point-day's current rows are those of the latest
-    batch that touched it.
+    Both streams are unioned into one stateful aggregation with a row per
+    point-day: the itemised total, the number of payouts and the list of
+    once-a-day amounts (one, or a few where a day was reported again).  Each
+    batch reconciles the point-days it changed and replaces their rows in the
+    table ``out_dir/reconciliation``.
     """
     itemised = file_stream(spark, itemised_source, ITEMISED_SCHEMA, files_per_batch).select(
-        "point", "date", F.lit("i").alias("kind"), F.lit(None).cast("decimal(19,4)").alias("k_out"),
-        F.col("out").alias("amount"))
+        "point", "date", F.col("out").alias("paid"), F.lit(1).alias("payout"),
+        F.lit(None).cast("struct<out:decimal(19,4)>").alias("day"))
     daily = file_stream(spark, daily_source, DAILY_SCHEMA, files_per_batch).select(
-        "point", "date", F.lit("d").alias("kind"), F.col("out").alias("k_out"),
-        F.lit(None).cast("decimal(19,4)").alias("amount"))
-    both = itemised.unionByName(daily)
-    aggs = both.groupBy("point", "date", "kind", "k_out").agg(
-        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n"))
-    agg_log, recon_log = f"{out_dir}/aggregates", f"{out_dir}/reconciliation"
+        "point", "date", F.lit(None).cast("decimal(19,4)").alias("paid"), F.lit(0).alias("payout"),
+        F.struct("out").alias("day"))
+    point_days = itemised.unionByName(daily).groupBy("point", "date").agg(
+        F.sum("paid").alias("total"), F.sum("payout").alias("payouts"), F.collect_list("day").alias("days"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("point", "date", "kind", "k_out",
-                               F.col("total").cast("decimal(29,4)").alias("total"), "n",
-                               F.year("date").alias("year")).cache()
-        write_batch(changed.repartition("year"), agg_log, batch_id, partition_by=["year"])
-        # Rows arrive roughly in time order, so a batch touches few years; the
-        # year list (bounded by the calendar) prunes the log scan to them.
-        years = [r[0] for r in changed.select("year").distinct().collect()]
-        touched = changed.select(F.col("point").alias("__p"), F.col("date").alias("__d")).distinct()
-        log = (read_log(batch.sparkSession, agg_log, AGG_SCHEMA + ", year int")
-               .where(F.col("year").isin(years) & (F.col("batch_id") <= batch_id)))
-        log = log.join(touched, F.col("point").eqNullSafe(F.col("__p")) & (F.col("date") == F.col("__d")),
-                       "left_semi")
-        current = latest_rows(log, ["point", "date", "kind", "k_out"])
-        totals = current.where(F.col("kind") == "i").select("point", "date", "total")
-        days = current.where(F.col("kind") == "d").select(
-            "point", "date", F.explode(F.array_repeat(F.col("k_out"), F.col("n").cast("int"))).alias("out"))
-        write_batch(reconcile_totals(days, totals, keep_key=True), recon_log, batch_id)
-        changed.unpersist()
-
-    query = (aggs.writeStream.outputMode("update").foreachBatch(sink)
+        batch = batch.cache()
+        days = batch.select("point", "date", F.explode("days").alias("day")).select("point", "date", "day.out")
+        changed = reconcile_totals(days, batch.where("payouts > 0"), keep_key=True)
+        merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, "k_date",
+                     lambda stored, new: replace_keys(stored, new, ["k_point", "k_date"]))
+        batch.unpersist()
+
+    query = (point_days.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -105,8 +90,7 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
 
 def read_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current reconciliation kept by :func:`run_reconciliation_stream`."""
-    log = read_log(spark, f"{out_dir}/reconciliation", RECON_SCHEMA)
-    return latest_rows(log, ["k_point", "k_date"]).select("point", "date", "text")
+    return read_months(spark, f"{out_dir}/reconciliation", RECON_SCHEMA).select("point", "date", "text")
 
 
 def reconciliation_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -134,3 +134,24 @@ def test_append_continues_with_a_step_and_seeds_an_empty_table(spark, scratch):
     write_table(spark.createDataFrame([], "id long, name string"), empty)
     got = loads.append_with_identity(new, empty, "id", [F.col("name")], seed=1).orderBy("id").collect()
     assert [x["id"] for x in got] == [1, 2]
+
+
+def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, scratch):
+    # Made-up reports: the second merge corrects one day and adds another month.
+    schema = "point int, date date, out decimal(19,4), recorded_at timestamp"
+    day, later = dt.date(2020, 1, 5), dt.date(2020, 3, 1)
+    first = [(1, day, Decimal(10), dt.datetime(2020, 1, 6)), (2, day, None, dt.datetime(2020, 1, 6))]
+    second = [(1, day, Decimal(12), dt.datetime(2020, 2, 1)), (1, later, Decimal(5), dt.datetime(2020, 3, 2))]
+
+    def stored():
+        return sorted((r["point"], r["date"], r["out"]) for r in ledgers.read_daily_ledger(spark, scratch).collect())
+
+    ledgers.merge_daily_reports(spark.createDataFrame(first, schema), scratch)
+    before = stored()
+    # A merge that stopped leaves month folders but no mark of success.
+    spark.createDataFrame(second[:1], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/merge=2/month=2020-01")
+    assert stored() == before == [(1, day, Decimal(10)), (2, day, None)]
+    for _ in range(2):
+        ledgers.merge_daily_reports(spark.createDataFrame(second, schema), scratch)
+        assert stored() == [(1, day, Decimal(12)), (1, later, Decimal(5)), (2, day, None)]

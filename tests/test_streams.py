@@ -74,7 +74,7 @@ def test_loan_stream_moves_early_rows_to_quarantine(spark, sf001, scratch):
     streams.run_loan_quarantine_stream(spark, src, books, readers, out, files_per_batch=1)
     feed(src, "loans", pieces[1:])
     streams.run_loan_quarantine_stream(spark, src, books, readers, out, files_per_batch=1)
-    got = rows_of_spark(streams.read_loan_verdicts(spark, out))
+    got = rows_of_spark(loads.read_split_loans(spark, f"{out}/loans", f"{out}/loans_quarantine"))
     want = rows_of_spark(loads.quarantine_bad_loans(spark, sf001, f"{scratch}/batch"))
     assert diff(got, want) == ""
 
@@ -92,9 +92,8 @@ def test_book_stream_equals_whole_batch_rules(spark, sf001, scratch):
     streams.run_book_load_stream(spark, src, genres, out, files_per_batch=1)
     feed(src, "books", pieces[2:])
     streams.run_book_load_stream(spark, src, genres, out, files_per_batch=1)
-    verdicts = streams.read_book_verdicts(spark, out)
-    assert verdicts.count() == spark.read.parquet(f"{sf001}/books.parquet").count()
-    loaded = verdicts.where("size(reasons) = 0").drop("row_uid", "reasons")
+    loaded, refused = spark.read.parquet(f"{out}/books"), spark.read.parquet(f"{out}/books_quarantine")
+    assert loaded.count() + refused.count() == spark.read.parquet(f"{sf001}/books.parquet").count()
     want = rows_of_duck(duck(sf001), library.BOOK_LOAD_SQL)
     assert len(want) > 0
     assert diff(rows_of_spark(loaded), want) == ""
@@ -118,16 +117,18 @@ def test_book_stream_quarantines_an_early_row_when_its_isbn_repeats(spark, scrat
     src, out = f"{scratch}/books", f"{scratch}/out"
     feed(src, "books", [(0, first)])
     streams.run_book_load_stream(spark, src, genres, out)
-    assert streams.read_book_verdicts(spark, out).where("size(reasons) = 0").count() == 1
+    assert spark.read.parquet(f"{out}/books").count() == 1
     feed(src, "books", [(1, second)])
     streams.run_book_load_stream(spark, src, genres, out)
-    reasons = sorted(tuple(r["reasons"]) for r in streams.read_book_verdicts(spark, out).collect())
+    reasons = sorted(tuple(r["reasons"]) for r in spark.read.parquet(f"{out}/books_quarantine").collect())
+    assert spark.read.parquet(f"{out}/books").count() == 0
     assert reasons == [("unique",), ("unique",)]
 
 
 def test_loan_stream_retracts_an_accepted_row_when_its_key_repeats(spark, scratch):
     import pyarrow as pa
 
+    from relata.plans import loads
     from relata.streaming import library as streams
 
     # Made-up loans: one key arriving three times over three batches.
@@ -141,7 +142,7 @@ def test_loan_stream_retracts_an_accepted_row_when_its_key_repeats(spark, scratc
 
     def verdicts():
         return sorted((r["book_id"], r["out_date"].isoformat(), tuple(r["reasons"]))
-                      for r in streams.read_loan_verdicts(spark, out).collect())
+                      for r in loads.read_split_loans(spark, f"{out}/loans", f"{out}/loans_quarantine").collect())
 
     feed(src, "loans", [(0, pa.Table.from_pylist([dict(zip(schema.names, rows[0])),
                                                   dict(zip(schema.names, rows[3]))], schema))])
