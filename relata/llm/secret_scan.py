@@ -1,9 +1,9 @@
 """Find secrets in text: fixed patterns, and strings that look random.
 
 Two first-order Markov models of characters, one of random strings and one of
-ordinary identifiers, are trained from labelled samples.  A long string is a
-secret if it is likelier under the first by enough bits a character.  Everything
-runs as SQL expressions.
+ordinary identifiers, are trained from labelled samples.  A long stretch of a
+string is a secret if it is likelier under the first by enough bits a character,
+whatever words stand before and after it.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
 _HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+_LEAST = 20  # characters of a random stretch
+_STRING = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{_LEAST},}}"
 _FIRST, _CODES = ord("+"), ord("z") - ord("+") + 1  # the characters of _STRING lie in this range
 
 # Common parts of identifiers in program text, for ordinary samples.
@@ -78,22 +79,102 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     return [bits(True, a, b) - bits(False, a, b) for a in range(_CODES) for b in range(_CODES)]
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once per row."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pair_bits(string: Column, model: list[float]) -> Column:
+    """The log-likelihood ratio of each character pair of a string, in bits."""
+    table = F.split(F.lit(",".join(f"{bits:.4f}" for bits in model)), ",").cast("array<double>")
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c) - _FIRST)
+    return _let(codes, lambda own: F.transform(F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0))), lambda code, i:
+                                               F.coalesce(F.get(table, F.get(own, i) * _CODES + code), F.lit(0.0))))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
+
+
 def randomness(string: Column, model: list[float]) -> Column:
     """The mean log-likelihood ratio of a string in bits per character pair."""
-    table = F.split(F.lit(",".join(f"{bits:.4f}" for bits in model)), ",").cast("array<double>")
+    return _let(_pair_bits(string, model), lambda bits: _sum(bits) / F.greatest(F.size(bits), F.lit(1)))
 
-    def total(chars: Column) -> Column:
-        codes = F.transform(chars, lambda c: F.ascii(c) - _FIRST)
-        return F.aggregate(codes, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("bits")), lambda so_far, code: F.struct(
-            code.alias("last"),
-            (so_far["bits"] + F.coalesce(F.get(table, so_far["last"] * _CODES + code), F.lit(0.0))).alias("bits")),
-            lambda end: end["bits"] / F.greatest(F.size(chars) - 1, F.lit(1)))
-    return F.transform(F.array(F.split(string, "")), total)[0]
 
+def random_stretches(string: Column, model: list[float], min_bits: float) -> Column:
+    """Where a string looks random, as an array of ``(start, end)``.
 
-def _spans(text: Column, pattern: str, kind: str, group: int, keep) -> Column:
+    A string with a :func:`randomness` of ``min_bits`` is one stretch.  In any
+    other, every stretch of 20 characters or more that reaches ``min_bits`` is
+    found in one pass: the likeliest one counts, and it is complete when 20
+    further characters make it no likelier.  Stretches are fitted to the signs
+    that part words, so that no end of a secret is left out.
+    """
+    def closed(s: Column) -> Column:
+        """The stretches so far, the open one included."""
+        return F.when(s["end"] > 0, F.concat(s["found"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))) \
+            .otherwise(s["found"])
+
+    def search(gains: Column) -> Column:
+        # total: gain up to the character ``at``; behind: gain up to the last place where a stretch ending there can
+        # start; low, low_at: the least of those; best, start, end: the open stretch, without one if end is 0.
+        def follow(s: Column, gain: Column) -> Column:
+            at = s["at"] + 1
+            done = (s["end"] > 0) & (at >= s["end"] + _LEAST - 1)
+            moved = F.struct(
+                at.alias("at"), (s["total"] + gain).alias("total"),
+                (s["behind"] + F.when(at >= _LEAST, F.get(gains, at - _LEAST)).otherwise(0.0)).alias("behind"),
+                F.when(~done, s["low"]).alias("low"), s["low_at"].alias("low_at"), s["best"].alias("best"),
+                s["start"].alias("start"), F.when(done, 0).otherwise(s["end"]).alias("end"),
+                F.when(done, closed(s)).otherwise(s["found"]).alias("found"))
+            return _let(_let(moved, lower), better)
+
+        def lower(s: Column) -> Column:
+            new = (s["at"] >= _LEAST - 1) & (s["low"].isNull() | (s["behind"] < s["low"]))
+            return s.withField("low", F.when(new, s["behind"]).otherwise(s["low"])) \
+                .withField("low_at", F.when(new, s["at"] - (_LEAST - 1)).otherwise(s["low_at"]))
+
+        def better(s: Column) -> Column:
+            score = s["total"] - s["low"]
+            new = F.coalesce((score >= 0) & ((s["end"] == 0) | (score > s["best"])), F.lit(False))
+            return F.struct(*[s[c].alias(c) for c in ("at", "total", "behind", "low", "low_at")],
+                            F.when(new, score).otherwise(s["best"]).alias("best"),
+                            F.when(new, s["low_at"]).otherwise(s["start"]).alias("start"),
+                            F.when(new, s["at"] + 1).otherwise(s["end"]).alias("end"), s["found"].alias("found"))
+
+        zero = F.lit(0)
+        return F.aggregate(gains, F.struct(
+            zero.alias("at"), F.lit(0.0).alias("total"), F.lit(0.0).alias("behind"), F.lit(None).cast("double").alias("low"),
+            zero.alias("low_at"), F.lit(0.0).alias("best"), zero.alias("start"), zero.alias("end"),
+            F.array().cast("array<struct<start:int,end:int>>").alias("found")), follow, closed)
+
+    def fitted(s: Column) -> Column:
+        part = F.substring(string, s["start"] + 1, s["end"] - s["start"])
+        signs = [F.length(F.regexp_extract(part, p, 0)) for p in ("^[/_=-]+", "(?<![/_-])[/_-]+$")]
+        before = F.regexp_extract(F.substring(string, F.lit(1), s["start"]), "(?<![A-Za-z0-9+])[A-Za-z0-9+]*$", 0)
+        after = F.regexp_extract(F.substring(string, s["end"] + 1, F.length(string)), "^[A-Za-z0-9+]*=*", 0)
+        return F.struct(
+            (s["start"] + F.when(signs[0] > 0, signs[0]).otherwise(-F.length(before))).alias("start"),
+            (s["end"] + F.when(signs[1] > 0, -signs[1]).otherwise(F.length(after))).alias("end"))
+
+    def join(found: Column, s: Column) -> Column:
+        last = F.get(found, F.size(found) - 1)
+        return F.when(last["end"] > s["start"], F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(
+            F.struct(last["start"].alias("start"), s["end"].alias("end"))))).otherwise(F.concat(found, F.array(s)))
+
+    def apart(found: Column) -> Column:
+        long = F.filter(F.transform(found, fitted), lambda s: s["end"] - s["start"] >= _LEAST)
+        return F.aggregate(long, F.array().cast("array<struct<start:int,end:int>>"), join)
+
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(string).alias("end")))
+    return _let(F.transform(_pair_bits(string, model), lambda bits: bits - min_bits), lambda gains: F.when(
+        _sum(gains) >= 0, whole).otherwise(apart(search(gains))))
+
+
+def _spans(text: Column, pattern: str, kind: str, group: int, keep=None, parts=None) -> Column:
     """Matches of ``pattern`` that pass ``keep(group text)``, as ``(start, kind number, end)``.
 
+    With ``parts`` instead, the ``(start, end)`` it finds within each match.
     The text between matches gives their places; both functions used here
     walk over the same leftmost matches.
     """
@@ -104,10 +185,15 @@ def _spans(text: Column, pattern: str, kind: str, group: int, keep) -> Column:
     def add(so_far: Column, x: Column) -> Column:
         start = so_far["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        good = x["match"].isNotNull() & keep(x["part"])
-        return F.struct(end.alias("at"), F.when(good, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
+
+        def span(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), last.alias("end"))
+        if parts is None:
+            new = F.when(keep(x["part"]), F.array(span(start, end)))
+        else:
+            new = F.transform(parts(x["part"]), lambda p: span(start + p["start"], start + p["end"]))
+        return F.struct(end.alias("at"), _let(F.when(x["match"].isNotNull(), new), lambda own: F.when(
+            F.size(own) > 0, F.concat(so_far["spans"], own)).otherwise(so_far["spans"])).alias("spans"))
     return F.aggregate(found, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda end: end["spans"])
 
 
@@ -116,9 +202,9 @@ def scan(docs: DataFrame, model: list[float], id_col: str = "doc_id", text_col:
     """``(id_col, base, added)``: the secrets in each whole text.
 
     ``base`` holds assigned passwords and tokens, access keys and long
-    hexadecimal strings; ``added`` holds other strings of 20 characters or
-    more whose :func:`randomness` is at least ``min_bits`` and that touch no
-    base span.  Spans are ``(start, kind, end)`` in code points, the end
+    hexadecimal strings; ``added`` holds other stretches of 20 characters or
+    more whose :func:`randomness` is at least ``min_bits`` (see
+    :func:`random_stretches`) and that touch no base span.  Spans are ``(start, kind, end)`` in code points, the end
     exclusive, by start and then kind; ``kind`` is a name of :data:`KINDS`.
     NULL and empty texts have none.  Repeated rows are kept.
     """
@@ -130,8 +216,8 @@ def scan(docs: DataFrame, model: list[float], id_col: str = "doc_id", text_col:
         F.when(named, _spans(text, _ASSIGN, "assign", 1, lambda value: F.length(value) >= 8)).otherwise(none),
         F.when(text.contains("AKIA"), _spans(text, _ACCESS, "access", 0, lambda _: F.lit(True))).otherwise(none),
         F.when(text.rlike(_HEX), _spans(text, _HEX, "hex", 0, lambda _: F.lit(True))).otherwise(none)))
-    looks = F.when(text.rlike(_STRING), _spans(text, _STRING, "random", 0, lambda s: randomness(s, model) >= min_bits)) \
-        .otherwise(none)
+    looks = F.when(text.rlike(_STRING), _spans(
+        text, _STRING, "random", 0, parts=lambda s: random_stretches(s, model, min_bits))).otherwise(none)
     found = docs.select(F.col(id_col), base.alias("base"), looks.alias("looks"))
     apart = F.filter("looks", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 

@@ -101,6 +101,22 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert right.agg(F.avg("right")).first()[0] > 0.98
 
 
+def test_random_strings_are_found_between_words(spark):
+    # Made-up tokens, none of them a real credential.
+    rng = random.Random(4)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    path = "/customer/documents/download/report/"
+    rows, expected = [(-1, path * 9)], {-1: []}
+    for i in range(60):
+        one, two = ("".join(rng.choices(signs, k=rng.randrange(20, 33))) for _ in "ab")
+        text = f"see {path}{one}{path}{two}/page now"
+        rows.append((i, text))
+        expected[i] = [(text.index(t), text.index(t) + len(t)) for t in (one, two)]
+    model = secret_scan.train(secret_scan.labelled_samples(spark))
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: [(s["start"], s["end"]) for s in r["added"]] for r in found} == expected
+
+
 def test_automaton_accepts_exactly_the_substrings():
     words = [b"banana", b"bandana", b"ananas"]
     steps = language.suffix_automaton(words)
