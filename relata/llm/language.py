@@ -106,15 +106,18 @@ def train(labelled: DataFrame, text_col: str, lang_col: str, docs_per_language:
           chars_per_doc: int = 1000) -> LanguageModel:
     """Learn every language in ``lang_col`` from a bounded, fixed sample.
 
-    At most ``docs_per_language`` texts of each language, chosen by the hash
-    of their text, and ``chars_per_doc`` of each are gathered.  Rows without
+    At most ``docs_per_language`` distinct texts of each language, chosen by
+    the hash of their text, and ``chars_per_doc`` of each are gathered.  Copies
+    of a text take one place, however many there are.  Rows without
     a language or without text teach nothing.
     """
     bounded = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("pick"),
                               F.substring(text_col, 1, chars_per_doc).alias("text")) \
         .where("lang is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy("pick", "text")
-    picked = bounded.withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language)
+    first = Window.partitionBy("lang").orderBy("pick")
+    places = bounded.select("lang", "pick").distinct() \
+        .withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language).drop("n")
+    picked = bounded.join(F.broadcast(places), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min("text").alias("text"))
     words: dict[str, set[bytes]] = {}
     for row in picked.select("lang", "text").collect():
         words.setdefault(row["lang"], set()).update(letters(row["text"]))
