@@ -63,29 +63,32 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def boilerplate(docs: DataFrame, text_col: str, host_col: str, max_documents: int) -> DataFrame:
+def boilerplate(docs: DataFrame, text_col: str, host_col: str, max_share: float, max_documents: int) -> DataFrame:
     """``(copy, common_chars)``: the letters each distinct text has in boilerplate lines.
 
     ``copy`` is the hash of host and text.  Copies of a text on one host are
     one document, so they do not make each other's lines common.  A line is
-    boilerplate if over ``max_documents`` distinct documents of its host hold
-    it, whatever its spaces and letter case.
+    boilerplate if over ``max_share`` of the distinct documents of its host
+    hold it, whatever its spaces and letter case, so the size of the table does
+    not matter.  Up to ``max_documents`` documents are too few to tell.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     line = F.transform(F.split(text, "\n"), lambda x: F.struct(
         F.xxhash64(F.col(host_col), F.lower(F.translate(x, SPACES, ""))).alias("line"),
         F.length(F.translate(x, SPACES, "")).alias("chars")))
-    distinct = (docs.select(F.xxhash64(host_col, text_col).alias("copy"), line.alias("lines"))
-                .groupBy("copy").agg(F.first("lines").alias("lines")))
-    lines = distinct.select("copy", F.explode("lines").alias("own")).select("copy", "own.line", "own.chars") \
-        .where("chars > 0")
-    per_document = lines.groupBy("copy", "line").agg(F.sum("chars").alias("chars"))
-    common = per_document.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    keys = [F.xxhash64(host_col).alias("host"), F.xxhash64(host_col, text_col).alias("copy")]
+    distinct = docs.select(*keys, line.alias("lines")).groupBy("host", "copy").agg(F.first("lines").alias("lines"))
+    lines = distinct.select("host", "copy", F.explode("lines").alias("own")) \
+        .select("host", "copy", "own.line", "own.chars").where("chars > 0")
+    per_document = lines.groupBy("host", "copy", "line").agg(F.sum("chars").alias("chars"))
+    hosts = docs.select(*keys).distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    common = per_document.groupBy("host", "line").count().where(F.col("count") > max_documents) \
+        .join(hosts, "host").where(F.col("count") > max_share * F.col("documents")).select("line")
     return per_document.join(common, "line").groupBy("copy").agg(F.sum("chars").alias("common_chars"))
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-            max_documents: int = 100, min_left: float = 0.3) -> DataFrame:
+            max_share: float = 0.05, max_documents: int = 5, min_left: float = 0.3) -> DataFrame:
     """Measures and verdict for every row of ``docs``.
 
     ``base_failed`` holds for texts of under 50 words or with over half of
@@ -98,7 +101,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
     measured = docs.select(F.col(id_col), F.xxhash64(host_col, text_col).alias("copy"),
                            *[c.alias(name) for name, c in text_measures(F.col(text_col)).items()]) \
         .select(id_col, "copy", "words.n_words", "word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words")
-    common = boilerplate(docs, text_col, host_col, max_documents)
+    common = boilerplate(docs, text_col, host_col, max_share, max_documents)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("word_chars") - F.col("common_chars")
     return (measured.join(common, "copy", "left").fillna(0, ["common_chars"])

@@ -79,6 +79,18 @@ def test_common_lines_deplete_documents(spark):
     assert found[10]["common_chars"] == 6 * len(menu.replace(" ", "")) and not found[10]["kept"]
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
+    menu = "\n".join(f"menu entry {i} of this site with a long label" for i in range(40))
+
+    def verdicts(times):
+        # Every fourth document is mostly menu, the others have lines of their own.
+        rows = [(i, (menu if i % 4 == 0 else f"start {i}") + "\n" + " ".join(f"w{i}x{k}" for k in range(60)), "a")
+                for i in range(48 * times)]
+        found = line_quality.quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        return {(r["doc_id"] % 4 == 0, r["kept"], r["common_chars"]) for r in found.collect()}
+    assert verdicts(1) == verdicts(10) == {(True, False, len(menu.replace(" ", "").replace("\n", ""))), (False, True, 0)}
+
+
 def test_field_labels_held_out_lines():
     # Made-up values, none of them in the training table.
     model = pii.train()
