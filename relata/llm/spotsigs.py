@@ -2,7 +2,8 @@
 
 A spot signature is a common word (the anchor) with the next few content
 words after it.  Running text is full of anchors; menus, tables and headers
-are not, so a fingerprint describes what a page says and not how it is framed.
+are not, so a fingerprint describes mostly what a page says and not how it is
+framed.  Content words out of reach of any anchor are described by themselves.
 
 Defined results: a NULL or blank text has an empty fingerprint; equal texts
 have equal fingerprints; two empty fingerprints are alike (1.0) and an empty
@@ -34,20 +35,26 @@ _WORD = re.compile(r"\w+|\n")
 def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int = 2) -> np.ndarray:
     """The sorted distinct signature hashes (32 bit) of one text.
 
-    Every line start counts as an anchor too, so lines without common words
-    are described as well.  A chain cut short by the end of the text counts;
-    a text without any content word is its own single signature.
+    Every line start counts as an anchor too.  Each content word that follows
+    no anchor closely enough to be in its chain starts a chain of its own, so
+    every word is described, in any language, and an edit changes only the
+    signatures around it.  A chain cut short by the end of the text counts; a
+    text without any content word is its own single signature.
     """
     if not text or text.isspace():
         return np.empty(0, np.uint32)
-    content, starts = [], [("\n", 0)]
+    content, starts, alone, reach = [], [("\n", 0)], [], chain
     for word in _WORD.findall(text.lower()):
         if word in anchors or word == "\n":
             starts.append((word, len(content)))
+            reach = len(content) + chain
         else:
+            if len(content) >= reach:
+                alone.append(len(content))
             content.append(word)
     if content:
         found = {f"{word} {' '.join(content[at:at + chain])}" for word, at in starts if at < len(content)}
+        found.update([" ".join(content[at:at + chain]) for at in alone])
     else:
         found = {text}
     return np.array(sorted({xxhash.xxh32_intdigest(s) for s in found}), np.uint32)

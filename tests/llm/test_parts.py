@@ -28,6 +28,15 @@ def test_similar_fingerprints_match_brute_force(spark):
     assert expected and set(found) == expected and len(found) == len(expected)
 
 
+def test_text_without_anchors_is_described_throughout():
+    words = [f"słowo{i}" for i in range(100)]
+    whole = spotsigs.signatures(" ".join(words))
+    for at in range(100):
+        edited = spotsigs.signatures(" ".join(words[:at] + ["inne"] + words[at + 1:]))
+        assert 0.9 < spotsigs.overlap(whole, edited) < 1
+    assert spotsigs.overlap(whole, spotsigs.signatures(" ".join(words[:2] + words[50:]))) < 0.6
+
+
 def test_next_value_with_many_ranges(spark):
     rows = [(i * 7 % 101, f"v{i * 7 % 101:03}") for i in range(101)]
     df = spark.createDataFrame(rows, "k long, v string")
