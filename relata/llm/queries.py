@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.llm import (encoding, language, line_quality, mixing, neighbours, pii, secret_scan, simhash, spotsigs,
-                        token_counts, warc)
+                        token_counts, toxicity, warc)
 from relata.session import job_dir
 from relata.sources.tables import read_table
 
@@ -129,14 +129,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                         "record_type", warc.page_key(F.col("refers_to")).alias("refers_to"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from two thirds of them.
+def _held_out() -> Column:
+    """Whether a document is kept from learning: its id has a CRC-32 of remainder 1 by 3."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
-    Documents whose id has a CRC-32 of remainder 1 by 3 are held out from
-    learning.
-    """
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    model = language.train(docs.where(~held_out), "text", "lang")
-    return docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found")) \
+    model = language.train(docs.where(~_held_out()), "text", "lang")
+    return docs.select("doc_id", _held_out().alias("held_out"), language.identify(F.col("text"), model).alias("found")) \
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labelled ones; toxic from a score of 0.7."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs.where(~_held_out()), read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", _held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
