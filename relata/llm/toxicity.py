@@ -104,17 +104,17 @@ def fit(terms_of: np.ndarray, labels: np.ndarray, factors: int = 8, steps: int =
 def _sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_label: int) -> DataFrame:
     """``(label, pick, text)``: about ``per_label`` distinct texts of each label, chosen by their hash.
 
-    Hashes meet the labels first, so only the chosen texts are shuffled.
+    Hashes alone meet the labels.  The chosen ones, whose number is bounded,
+    are then broadcast to fetch their texts, so no text is shuffled unchosen.
     """
-    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("pick"),
-                         F.coalesce(text_col, F.lit("")).alias("text"))
+    named = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")) \
+        .withColumn("pick", F.xxhash64("text"))
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    sizes = hashed.select("id", "pick").join(marked, "id").select("label", "pick").distinct().groupBy("label").count()
-    limits = {r["label"]: int(min(1.0, per_label / r["count"]) * (1 << 31)) for r in sizes.collect()}
-    place = F.pmod(F.col("pick"), F.lit(1 << 31))
-    return (hashed.where(place < max(limits.values(), default=0)).join(marked, "id")
-            .where(place < F.when(F.col("label") == 1, limits.get(1, 0)).otherwise(limits.get(0, 0)))
-            .groupBy("label", "pick").agg(F.min("text").alias("text")))
+    distinct = named.select("id", "pick").join(marked, "id").groupBy("label", "pick").agg(F.min("id").alias("id")).checkpoint()
+    limits = {r["label"]: int(min(1.0, per_label / r["count"]) * (1 << 31)) for r in distinct.groupBy("label").count().collect()}
+    limit = F.when(F.col("label") == 1, limits.get(1, 0)).otherwise(limits.get(0, 0))
+    chosen = distinct.where(F.pmod(F.col("pick"), F.lit(1 << 31)) < limit)
+    return named.join(F.broadcast(chosen), ["id", "pick"]).groupBy("label", "pick").agg(F.min("text").alias("text"))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
