@@ -15,7 +15,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from relata.llm.bpe import Merger
 from relata.llm.lexicon import Lexicon, compile_lexicon
 from relata.llm.worker import worker_state
-from relata.session import job_dir
+from relata.session import job_dir, shared_dir
 
 _CACHE_PARTS = 200_000
 _PRETOKENS = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
@@ -41,17 +40,27 @@ def pretokens(text: str) -> list[str]:
 
 
 def build_lexicon(docs: DataFrame, text_col: str, vocabulary_path: str, words: int = 50_000) -> str:
-    """Compile the ``words`` most frequent runs of letters of all texts; return the file's name.
+    """Compile the most frequent runs of letters of all texts, at most ``words``; return the file's name.
 
-    Ties go to the word first by code point.  The file is written to the
-    shared folder and handed to every executor, also to ones that start later.
+    Words are taken by levels of like frequency, each level whole or not at
+    all, so the driver never receives more than it keeps.  The file is written
+    to the shared folder and handed to every executor, also to ones that start
+    later.
     """
     spark = docs.sparkSession
+    shared_dir(spark)
     merges = Merger(Path(vocabulary_path).read_text(encoding="utf-8"))
     counts = (docs.select(F.explode(F.split(F.lower(text_col), r"\P{L}+")).alias("word"))
-              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words))
-    frequent = [r["word"] for r in counts.select("word").collect()]
-    data = compile_lexicon({w.encode(): merges.encode(w.encode()) for w in frequent if w and pretokens(w) == [w]})
+              .groupBy("word").count().where("count > 1 and word != ''")
+              .select("word", F.floor(16 * F.log2("count")).alias("level")).checkpoint())
+    taken, lowest = 0, None
+    for level in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        taken += level["count"]
+        if taken > words:
+            break
+        lowest = level["level"]
+    frequent = [] if lowest is None else [r["word"] for r in counts.where(F.col("level") >= lowest).select("word").collect()]
+    data = compile_lexicon({w.encode(): merges.encode(w.encode()) for w in frequent if pretokens(w) == [w]})
     name = f"lexicon-{sha256(data).hexdigest()[:24]}.bin"
     path = f"{job_dir(spark, 'lexicon')}/{name}"
     jvm = spark.sparkContext._jvm
@@ -112,17 +121,14 @@ def encode(text: Column, vocabulary_path: str, lexicon: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_state(_Encoder, vocabulary, lexicon)
         for texts in batches:
-            packed = [encoder.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            packed, ends = bytearray(), np.zeros(len(texts) + 1, np.int32)
+            for place, t in enumerate(texts, 1):
+                packed += encoder.encode(t.as_py() or "")
+                ends[place] = len(packed) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(packed, np.int32)))
     return F.arrow_udf(run, "array<int>")(text)
 
 
-def _pieces(vocabulary: str) -> pa.Array:
-    pieces = Merger(vocabulary).pieces
-    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.string())
-
-
 def decode(ids: Column, vocabulary_path: str) -> Column:
     """The text of each list of ids: its pieces joined by single spaces.
 
@@ -130,16 +136,7 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     NULL and empty lists give the empty text; ids outside the vocabulary are
     left out.
     """
-    vocabulary = Path(vocabulary_path).read_text(encoding="utf-8")
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = worker_state(_pieces, vocabulary)
-        for lists in batches:
-            flat = lists.flatten()
-            inside = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
-            found = pieces.take(pc.if_else(inside, flat, None))
-            known = np.concatenate([[0], np.cumsum(found.is_valid().to_numpy(zero_copy_only=False))])
-            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
-            texts = pa.ListArray.from_arrays(pa.array(known[ends], pa.int32()), found.drop_null())
-            yield pc.binary_join(texts, " ")
-    return F.arrow_udf(run, "string")(ids)
+    found = Merger(Path(vocabulary_path).read_text(encoding="utf-8")).pieces
+    # One constant array; pieces hold no line breaks, and a missing id has an empty line.
+    pieces = F.split(F.lit("\n".join(found.get(i, "") for i in range(max(found) + 1))), "\n")
+    return F.coalesce(F.array_join(F.transform(ids, lambda i: F.nullif(F.get(pieces, i), F.lit(""))), " "), F.lit(""))

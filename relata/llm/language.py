@@ -19,10 +19,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relata.llm.worker import worker_state
+from relata.session import shared_dir
 
 UNKNOWN = "und"
 _FIELD = 40  # bits of each language's phrase count inside one packed integer
@@ -102,22 +103,22 @@ def phrases(word: bytes, steps: dict[int, int]) -> int:
     return n + (state > 0)
 
 
-def train(labelled: DataFrame, text_col: str, lang_col: str, docs_per_language: int = 150,
-          chars_per_doc: int = 1000) -> LanguageModel:
-    """Learn every language in ``lang_col`` from a bounded, fixed sample.
+def train(labelled: DataFrame, text_col: str, lang_col: str, texts_per_language: int = 60) -> LanguageModel:
+    """Learn every language in ``lang_col`` from a bounded, fixed sample of whole texts.
 
-    At most ``docs_per_language`` distinct texts of each language, chosen by
-    the hash of their text, and ``chars_per_doc`` of each are gathered.  Copies
-    of a text take one place, however many there are.  Rows without
-    a language or without text teach nothing.
+    About ``texts_per_language`` distinct texts of each language, chosen by
+    the hash of their text, are gathered.  Copies of a text take one place,
+    however many there are.  Rows without a language or without text teach
+    nothing.
     """
-    bounded = labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("pick"),
-                              F.substring(text_col, 1, chars_per_doc).alias("text")) \
-        .where("lang is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy("pick")
-    places = bounded.select("lang", "pick").distinct() \
-        .withColumn("n", F.row_number().over(first)).where(F.col("n") <= docs_per_language).drop("n")
-    picked = bounded.join(F.broadcast(places), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min("text").alias("text"))
+    shared_dir(labelled.sparkSession)
+    named = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
+        .where("lang is not null and text is not null").withColumn("pick", F.xxhash64("text"))
+    picks = named.select("lang", "pick").distinct().checkpoint()
+    shares = picks.groupBy("lang").agg((texts_per_language / F.count("*")).alias("share"))
+    chosen = picks.join(F.broadcast(shares), "lang").where(F.pmod("pick", F.lit(1 << 31)) < F.col("share") * (1 << 31))
+    picked = named.join(F.broadcast(chosen.drop("share")), ["lang", "pick"]) \
+        .groupBy("lang", "pick").agg(F.min("text").alias("text"))
     words: dict[str, set[bytes]] = {}
     for row in picked.select("lang", "text").collect():
         words.setdefault(row["lang"], set()).update(letters(row["text"]))

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from relata.llm import crf
 from relata.llm.crf import ChainModel
+from relata.llm.worker import release_state
 
 KINDS = ("email", "ip", "card", "phone")
+_AT_ONCE = 1000  # texts decoded together; more would only take more memory
 _WINDOW = 3  # words of context read on either side of a word with a digit or @
 _LONGEST = 200  # words the field reads at once; longer runs are read in parts
 
@@ -237,8 +239,10 @@ def find(text: Column, model: ChainModel) -> Column:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_state()
         for texts in batches:
-            found = find_spans([t.as_py() or "" for t in texts], model)
+            found = [spans for first in range(0, len(texts), _AT_ONCE)
+                     for spans in find_spans([t or "" for t in texts[first:first + _AT_ONCE].to_pylist()], model)]
             columns = [pa.array([[dict(zip(("start", "end", "kind"), s)) for s in row[side]] for row in found], kind)
                        for side in (0, 1)]
             yield pa.StructArray.from_arrays(columns, ["base", "added"])
@@ -252,15 +256,17 @@ def mask(text: Column, model: ChainModel) -> Column:
     the others with it.  NULL stays NULL.
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_state()
         for texts in batches:
-            plain = [t.as_py() for t in texts]
             masked = []
-            for t, (base, added) in zip(plain, find_spans([t or "" for t in plain], model)):
-                parts, at = [], 0
-                for start, end, kind in sorted(base + added):
-                    if start >= at:
-                        parts += [t[at:start], f"[{kind}]"]
-                    at = max(at, end)
-                masked.append(t if t is None else "".join([*parts, t[at:]]))
+            for first in range(0, len(texts), _AT_ONCE):
+                plain = texts[first:first + _AT_ONCE].to_pylist()
+                for t, (base, added) in zip(plain, find_spans([t or "" for t in plain], model)):
+                    parts, at = [], 0
+                    for start, end, kind in sorted(base + added):
+                        if start >= at:
+                            parts += [t[at:start], f"[{kind}]"]
+                        at = max(at, end)
+                    masked.append(t if t is None else "".join([*parts, t[at:]]))
             yield pa.array(masked, pa.string())
     return F.arrow_udf(run, "string")(text)

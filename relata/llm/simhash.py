@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.llm.graph import component_roots
+from relata.llm.worker import release_state
 from relata.session import shared_dir
 
 _BLOCK = 1 << 16
@@ -47,6 +48,7 @@ def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 def fingerprint(text: Column, shingle: int = 3, seed: int = 42) -> Column:
     """The SimHash of each text as ``bigint``; see :func:`simhash`."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_state()
         for texts in batches:
             yield pa.array([simhash(t.as_py(), shingle, seed) for t in texts], pa.int64())
     return F.arrow_udf(run, "bigint")(text)

@@ -17,3 +17,8 @@ def worker_state(make: Callable[..., State], *key: Hashable) -> State:
     that the tables of an earlier operator are freed.
     """
     return make(*key)
+
+
+def release_state() -> None:
+    """Free the state an earlier operator left in this worker; operators without state call it when a task starts."""
+    worker_state.cache_clear()

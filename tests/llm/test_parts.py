@@ -156,7 +156,7 @@ def test_automaton_accepts_exactly_the_substrings():
 def test_copies_take_one_place_among_labelled_texts(spark):
     texts = [(f"word{chr(97 + i)} line{chr(98 + i)}", "en") for i in range(20)]
     once, often = (spark.createDataFrame(texts * n, "text string, lang string") for n in (1, 30))
-    assert language.train(often, "text", "lang", docs_per_language=20) == language.train(once, "text", "lang")
+    assert language.train(often, "text", "lang", texts_per_language=100) == language.train(once, "text", "lang")
 
 
 def test_chunks_rebuild_long_payloads(spark, tmp_path):
