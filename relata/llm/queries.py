@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm import (encoding, language, line_quality, mixing, neighbours, pii, secret_scan, simhash, spotsigs,
-                        token_counts, toxicity, warc)
+from relata.llm import (encoding, language, line_quality, mixing, pii, secret_scan, simhash, token_counts, toxicity,
+                        warc)
 from relata.session import job_dir
 from relata.sources.tables import read_table
 
@@ -42,30 +42,6 @@ def _times(kind: str) -> Column:
     return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and a half-edited copy, and compare them.
-
-    The edited text has its second half replaced by the beginning of the next
-    document.  ``near_edited`` and ``near_next`` are the likeness of the
-    document's fingerprint to the edited text's and the next document's.
-    Documents come in the order of their ids, equal ids in that of a text hash.
-    """
-    docs = read_table(spark, data_dir, "documents")
-    small = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("tie"), neighbours.squeeze(F.coalesce("text", F.lit(""))).alias("text"))
-    paired = neighbours.with_next(small, "doc_id", "text", tie="tie") \
-        .select("doc_id", *[neighbours.unsqueeze(F.col(c)).alias(c) for c in ("text", "next_text")])
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    prints = paired.select("doc_id", n.cast("long").alias("n_chars"), _sha256(edited).alias("edited_sha256"),
-                           spotsigs.fingerprint(F.col("text")).alias("own"), spotsigs.fingerprint(edited).alias("edited"),
-                           spotsigs.fingerprint(F.col("next_text")).alias("next"))
-    return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("own")).alias("fingerprint"),
-                         F.lower(F.hex("edited")).alias("edited_fingerprint"),
-                         spotsigs.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-                         spotsigs.likeness(F.col("own"), F.col("next")).alias("near_next"))
-
-
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts of the well-formed cases, and all spans."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from relata.llm import language, line_quality, neighbours, pii, secret_scan, simhash, spotsigs, warc
+from relata.llm import language, line_quality, pii, secret_scan, simhash, spotsigs, warc
 from relata.llm.graph import component_roots
 from relata.llm.lexicon import Lexicon, compile_lexicon
 
@@ -37,12 +37,13 @@ def test_text_without_anchors_is_described_throughout():
     assert spotsigs.overlap(whole, spotsigs.signatures(" ".join(words[:2] + words[50:]))) < 0.6
 
 
-def test_next_value_with_many_ranges(spark):
-    rows = [(i * 7 % 101, f"v{i * 7 % 101:03}") for i in range(101)]
-    df = spark.createDataFrame(rows, "k long, v string")
-    for ranges in (1, 5, 40):
-        got = {r["k"]: r["next_v"] for r in neighbours.with_next(df, "k", "v", ranges).collect()}
-        assert got == {k: f"v{(k + 1) % 101:03}" for k in range(101)}
+def test_fingerprint_columns(spark):
+    texts = [None, "", " \n", "the old house by the river", "the old house by the river", "42"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    own = spotsigs.fingerprint(F.col("text"))
+    rows = df.select("id", own.alias("p"), spotsigs.likeness(own, spotsigs.fingerprint(F.lit(texts[3]))).alias("l")).orderBy("id").collect()
+    assert [bytes(r["p"]) for r in rows] == [spotsigs.signatures(t).astype(">u4").tobytes() for t in texts]
+    assert [r["l"] for r in rows] == [0, 0, 0, 1, 1, 0]
 
 
 def test_links_connect_all_close_fingerprints(spark):
