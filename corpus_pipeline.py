@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.llm import encoding, language, mixing, pii, simhash
+from relata.llm.worker import small_batches
 from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
 
@@ -36,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     and empty texts and texts without letters have no language; if no
     document has ``lang``, none is left.  Repeated rows stay.
     """
+    small_batches(spark)
     model = language.train(docs, "text", "lang")
     found = _wrapped(docs).select("doc", language.identify(F.col("text"), model)["lang"].alias("found")) \
         .where(F.col("found") != language.UNKNOWN)
@@ -49,6 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     them, are near-duplicates of each other.  Groups are found on row keys;
     only repeated rows are compared as a whole.
     """
+    small_batches(spark)
     keyed = _wrapped(docs)
     kept = simhash.near_duplicates(keyed, "row", shingle=3, max_distance=2) \
         .where(F.col("row") == F.col("component_id")).groupBy("row").agg((F.count("*") > 1).alias("repeated")).checkpoint()
@@ -59,6 +62,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in every text by the name of its kind.  NULL texts stay NULL; every row stays."""
+    small_batches(spark)
     return docs.withColumn("text", pii.mask(F.col("text"), pii.train())) \
         .withColumn("n_chars", F.length("text").cast("long"))
 
@@ -79,6 +83,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, and the text they decode to.  NULL and empty texts have no ids."""
+    small_batches(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     lexicon = encoding.build_lexicon(docs, "text", vocabulary)
     return docs.select("doc_id", "lang", "source", encoding.encode(F.col("text"), vocabulary, lexicon).alias("ids")) \

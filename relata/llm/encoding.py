@@ -25,7 +25,7 @@ from relata.llm.lexicon import Lexicon, compile_lexicon
 from relata.llm.worker import worker_state
 from relata.session import job_dir, shared_dir
 
-_CACHE_PARTS = 200_000
+_CACHE_PARTS = 100_000
 _PRETOKENS = regex.compile(r"\p{L}+|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]+")
 
 

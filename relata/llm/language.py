@@ -27,7 +27,7 @@ from relata.session import shared_dir
 
 UNKNOWN = "und"
 _FIELD = 40  # bits of each language's phrase count inside one packed integer
-_CACHE_WORDS = 300_000
+_CACHE_WORDS = 100_000
 
 # ASCII bytes other than letters end a word; bytes of longer UTF-8 sequences stay.
 _SPACES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
