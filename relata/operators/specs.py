@@ -2,13 +2,15 @@
 
 A :class:`TableSpec` states what a loading database would declare for a
 table: its columns in order, its key, width limits, which text columns hold
-ISO dates, which integer columns are 0/1 flags, and which text columns are
-fixed-width (padded with spaces).  :func:`conform` gives raw rows those
-declared types in one projection.
+ISO dates, which integer columns are 0/1 flags, which text columns are fixed-width (padded
+with spaces), which columns may be NULL or must be unique, the tables it
+refers to, and a check.  :func:`conform` gives raw rows those declared types in
+one projection; :mod:`relata.operators.checked_loads` applies the rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +19,21 @@ from pyspark.sql import functions as F
 from relata.functions.dates import iso_date
 
 
+@dataclass(frozen=True)
+class Reference:
+    """Columns that must name a row of a parent table, unless one of them is NULL."""
+
+    columns: tuple[str, ...]
+    parent: str
+    parent_columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table: columns, key, widths and typed conversions."""
+    """A declared table: columns, key, typed conversions and rules.
+
+    ``check`` makes the condition that a raw row must not fail; NULL passes.
+    """
 
     name: str
     columns: tuple[str, ...]
@@ -28,6 +42,17 @@ class TableSpec:
     dates: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
     padded: tuple[tuple[str, int], ...] = ()
+    optional: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
+    references: tuple[Reference, ...] = ()
+    check: Callable[[], Column] | None = None
+
+    @property
+    def rules(self) -> tuple[str, ...]:
+        """The names of the rules this table declares."""
+        declared = {"conversion": self.dates, "not_null": self.columns, "width": self.widths, "primary_key": self.key,
+                    "unique": self.unique, "foreign_key": self.references, "check": self.check}
+        return tuple(name for name, rule in declared.items() if rule)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import text_equal, tokens
 from relata.operators import audits
-from relata.operators.specs import TableSpec, conform, rule_flags
+from relata.operators.specs import Reference, TableSpec, conform, rule_flags
 from relata.plans.sql import width_sql
 from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
@@ -32,8 +32,26 @@ INVENTORY_WIDTH = 18
 
 # The declared device and placement tables.
 DEVICES = TableSpec("devices", tuple(DEVICE_COLUMNS), tuple(DEVICE_KEY), tuple(DEVICE_WIDTHS),
-                    padded=(("inventory_number", INVENTORY_WIDTH),))
-LAB_DEVICES = TableSpec("lab_devices", tuple(LAB_DEVICE_COLUMNS), tuple(LAB_DEVICE_KEY))
+                    padded=(("inventory_number", INVENTORY_WIDTH),),
+                    check=lambda: F.substring("inventory_number", 1, 2) == "00")
+LAB_DEVICES = TableSpec("lab_devices", tuple(LAB_DEVICE_COLUMNS), tuple(LAB_DEVICE_KEY),
+                        references=(Reference(tuple(DEVICE_KEY), "devices", tuple(DEVICE_KEY)),))
+
+# The declared registry of makers, labs, employees and the periods for which an employee has a lab.
+MAKERS = TableSpec("makers", ("name", "adress", "phone_number"), ("name",),
+                   (("name", 50, "utf16"), ("adress", 50, "utf16"), ("phone_number", 20, "utf16")),
+                   padded=(("phone_number", 20),))
+LABS = TableSpec("labs", ("lab_id", "name"), ("lab_id",), (("name", 50, "utf16"),))
+EMPLOYEES = TableSpec("employees", ("employee_id", "position", "first_name", "middle_name", "last_name"), ("employee_id",),
+                      (("position", 50, "utf16"), ("first_name", 50, "utf16"), ("middle_name", 50, "chars"),
+                       ("last_name", 50, "utf16")), optional=("middle_name",))
+PERIODS = TableSpec("dates", ("id", "lab_id", "employee_id", "return_date", "get_date"), ("id", "lab_id", "employee_id"),
+                    references=(Reference(("lab_id",), "labs", ("lab_id",)),
+                                Reference(("employee_id",), "employees", ("employee_id",))),
+                    check=lambda: F.col("get_date") < F.col("return_date"))
+# Links between stored tables and the registry; a device's name is looked up among the makers, as declared.
+REGISTRY_LINKS = (TableSpec("devices", (), (), references=(Reference(("name",), "makers", ("name",)),)),
+                  TableSpec("lab_devices", (), (), references=(Reference(("lab_id",), "labs", ("lab_id",)),)))
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from relata.functions.dates import iso_date
 from relata.operators import audits
 from relata.operators.numbering import dense_numbers
 from relata.operators.sketches import distinct_count_estimate
-from relata.operators.specs import TableSpec, conform
+from relata.operators.specs import Reference, TableSpec, conform
 from relata.plans.sql import iso_sql, list_sql, width_sql
 from relata.sources.tables import read_table
 
@@ -35,10 +35,13 @@ GENRE_WIDTHS = [("genre", 255, "utf16")]
 # The declared library tables.
 GENRES = TableSpec("genres", ("id", "genre"), ("id",), tuple(GENRE_WIDTHS))
 BOOKS = TableSpec("books", tuple(BOOK_COLUMNS), ("id",), tuple(BOOK_WIDTHS),
-                  dates=("publish_date",), flags=("available",))
+                  dates=("publish_date",), flags=("available",), unique=("isbn",),
+                  references=(Reference(("genre_id",), "genres", ("id",)),),
+                  check=lambda: (F.year(iso_date("publish_date")) > 1950) & (F.col("inflows") > 0))
 READERS = TableSpec("readers", tuple(READER_COLUMNS), ("id",), tuple(READER_WIDTHS), dates=("birth_date",))
 LOANS = TableSpec("loans", tuple(LOAN_COLUMNS), ("book_id", "reader_id"),
-                  dates=("out_date", "return_date"))
+                  dates=("out_date", "return_date"),
+                  references=(Reference(("book_id",), "books", ("id",)), Reference(("reader_id",), "readers", ("id",))))
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

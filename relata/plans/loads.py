@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from relata.functions.dates import iso_date
 from relata.operators import audits
+from relata.operators.checked_loads import load_checked, load_clean
 from relata.operators.numbering import dense_numbers
-from relata.operators.specs import rule_flags
+from relata.plans.equipment import DEVICES, EMPLOYEES, LAB_DEVICES, LABS, MAKERS, PERIODS, REGISTRY_LINKS
 from relata.plans.library import (BOOK_COLUMNS, BOOK_WIDTHS, BOOKS, GENRE_WIDTHS, GENRES, LOAN_COLUMNS,
-                                  LOANS, READER_COLUMNS, READER_WIDTHS, READERS, conform_book_rows,
-                                  conform_loan_rows, conform_reader_rows, loan_reference_flags)
+                                  LOANS, READER_COLUMNS, READER_WIDTHS, READERS, loan_reference_flags)
 from relata.plans.sql import iso_sql, width_sql
 from relata.session import job_dir, shared_dir
 from relata.sources.tables import read_back, read_table, write_table
@@ -125,81 +125,14 @@ FROM c
 
 # --- all-or-nothing validated load ------------------------------------------------
 
-def _rule_rows(table: str, counts: DataFrame, rules: list[str]) -> DataFrame:
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
-                 F.col(r).cast("long").alias("violations")) for r in rules])).alias("r")).select("r.*")
-
-
-def library_rule_report(genres: DataFrame, books: DataFrame, readers: DataFrame,
-                        loans: DataFrame) -> DataFrame:
-    """Violations per (table, rule) over the whole raw batch.
-
-    Each table is scanned once for its row rules; key and uniqueness rules
-    join back one aggregated count per key, and reference rules join the
-    distinct parent keys.
-    """
-    g = rule_flags(genres, GENRES)
-    g_counts = g.agg(*[F.count_if(f"f_{r}").alias(r) for r in ("not_null", "width", "primary_key")])
-
-    year = F.year(iso_date("publish_date"))
-    b = rule_flags(books, BOOKS, keep=("isbn", "genre_id"), extra={
-        "check": F.coalesce(~((year > 1950) & (F.col("inflows") > 0)), F.lit(False))})
-    isbn_counts = books.groupBy(F.col("isbn").alias("__isbn")).agg(F.count(F.lit(1)).alias("__isbn_rows"))
-    b = b.join(isbn_counts, F.col("isbn").eqNullSafe(F.col("__isbn")), "left")
-    genre_ids = genres.select(F.col("id").alias("__genre")).distinct()
-    b = b.join(genre_ids, F.col("genre_id") == F.col("__genre"), "left")
-    b_counts = b.agg(
-        *[F.count_if(f"f_{r}").alias(r) for r in ("conversion", "not_null", "width", "primary_key")],
-        F.count_if(F.col("__isbn_rows") >= 2).alias("unique"),
-        F.count_if(F.col("genre_id").isNotNull() & F.col("__genre").isNull()).alias("foreign_key"),
-        F.count_if("f_check").alias("check"))
-
-    r = rule_flags(readers, READERS)
-    r_counts = r.agg(*[F.count_if(f"f_{x}").alias(x) for x in ("conversion", "not_null", "width", "primary_key")])
-
-    refs = loan_reference_flags(loans, books, readers)
-    lo = rule_flags(refs, LOANS, extra={"foreign_key": ~F.col("has_book") | ~F.col("has_reader")})
-    lo_counts = lo.agg(*[F.count_if(f"f_{x}").alias(x)
-                         for x in ("conversion", "not_null", "primary_key", "foreign_key")])
-
-    return (_rule_rows("genres", g_counts, ["not_null", "width", "primary_key"])
-            .unionByName(_rule_rows("books", b_counts, ["conversion", "not_null", "width", "primary_key",
-                                                        "unique", "foreign_key", "check"]))
-            .unionByName(_rule_rows("readers", r_counts, ["conversion", "not_null", "width", "primary_key"]))
-            .unionByName(_rule_rows("loans", lo_counts, ["conversion", "not_null", "primary_key",
-                                                         "foreign_key"])))
-
-
-def _write_whole(df: DataFrame, path: str) -> None:
-    """Write a table, read it back, and fail if a row is missing."""
-    write_table(df, path)
-    written, expected = read_back(df.sparkSession, path).count(), df.count()
-    if written != expected:
-        raise RuntimeError(f"{path} holds {written} of {expected} rows")
+LIBRARY = (GENRES, BOOKS, READERS, LOANS)
 
 
 def validated_load(genres: DataFrame, books: DataFrame, readers: DataFrame, loans: DataFrame,
                    target: str) -> DataFrame:
-    """Load the four tables into ``target`` only if every declared rule holds.
-
-    The report (18 rows, one per table and rule) decides on the driver; if
-    every count is zero the conformed tables are written parents first
-    (genres, books, readers, loans), otherwise nothing but the report is
-    written.  Every path is fixed under ``target`` and overwritten, so a
-    rerun after a stop leaves the same tables and report.
-    """
-    report = library_rule_report(genres, books, readers, loans)
-    counts = report.collect()
-    ok = all(row["violations"] == 0 for row in counts)
-    if ok:
-        _write_whole(genres.select("id", "genre"), f"{target}/genres")
-        _write_whole(conform_book_rows(books), f"{target}/books")
-        _write_whole(conform_reader_rows(readers), f"{target}/readers")
-        _write_whole(conform_loan_rows(loans), f"{target}/loans")
-    counted = genres.sparkSession.createDataFrame(counts, report.schema)
-    write_table(counted.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
-    return read_back(genres.sparkSession, f"{target}/load_report")
+    """Load the four tables into ``target`` only if every declared rule holds."""
+    tables = {"genres": genres, "books": books, "readers": readers, "loans": loans}
+    return load_checked(tables, LIBRARY, target)
 
 
 def library_validated_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -231,6 +164,14 @@ def append_with_identity(batch: DataFrame, table_path: str, id_col: str,
     return read_back(spark, table_path).where(F.col(id_col) >= start)
 
 
+# --- everything usable --------------------------------------------------------------------
+
+def library_clean_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load every usable row of the raw library batches, quarantining bad rows and those that depend on them."""
+    target = target or job_dir(spark, "library_clean_load", _stable_run(data_dir))
+    return load_clean({spec.name: read_table(spark, data_dir, spec.name) for spec in LIBRARY}, LIBRARY, target)
+
+
 def _nulls_sql(cols: list[str]) -> str:
     return " OR ".join(f"{c} IS NULL" for c in cols)
 
@@ -291,25 +232,8 @@ SELECT table_name, rule, violations, (SELECT sum(violations) FROM report) = 0 AS
 # --- equipment load ----------------------------------------------------------------------
 
 def validated_equipment_load(devices: DataFrame, placements: DataFrame, target: str) -> DataFrame:
-    """Load devices and lab placements only if every equipment rule holds.
-
-    The report is the equipment link audit (keys, widths, inventory pattern,
-    required columns, the placement-to-device link) with a ``loaded`` flag;
-    devices are written first, with inventory numbers padded to their
-    declared width, then placements.  Paths under ``target`` are fixed and
-    overwritten, so a rerun leaves the same tables and report.
-    """
-    from relata.plans.equipment import conform_device_rows, link_audit
-
-    report = link_audit(devices, placements).drop("linkable")
-    counts = report.collect()
-    ok = all(row["violations"] == 0 for row in counts)
-    if ok:
-        _write_whole(conform_device_rows(devices), f"{target}/devices")
-        _write_whole(placements.select("lab_id", "serial_number", "name"), f"{target}/lab_devices")
-    counted = devices.sparkSession.createDataFrame(counts, report.schema)
-    write_table(counted.withColumn("loaded", F.lit(ok)), f"{target}/load_report")
-    return read_back(devices.sparkSession, f"{target}/load_report")
+    """Load devices and lab placements into ``target`` only if every declared rule holds."""
+    return load_checked({"devices": devices, "lab_devices": placements}, (DEVICES, LAB_DEVICES), target)
 
 
 def equipment_validated_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -318,3 +242,86 @@ def equipment_validated_load(spark: SparkSession, data_dir: str, target: str | N
     return validated_equipment_load(read_table(spark, data_dir, "devices"),
                                     read_table(spark, data_dir, "lab_devices"), target).select(
         "table_name", "rule", "violations", "loaded")
+
+
+def equipment_registry_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load makers, labs, employees and lab periods, each only if its rules hold, and check the links to them."""
+    target = target or job_dir(spark, "equipment_registry_load", _stable_run(data_dir))
+    specs = (MAKERS, LABS, EMPLOYEES, PERIODS)
+    tables = {spec.name: read_table(spark, data_dir, spec.name) for spec in (*specs, *REGISTRY_LINKS)}
+    return load_checked(tables, specs, target, together=False, links=REGISTRY_LINKS) \
+        .withColumnRenamed("loaded", "accepted")
+
+
+_MAKER_WIDTHS, _EMPLOYEE_WIDTHS = list(MAKERS.widths), list(EMPLOYEES.widths)
+EQUIPMENT_REGISTRY_LOAD_SQL = f"""
+WITH report AS (
+  SELECT 'makers' AS t, 'not_null' AS r, count(*) FILTER (WHERE {_nulls_sql(list(MAKERS.columns))}) AS v FROM makers
+  UNION ALL SELECT 'makers', 'width', count(*) FILTER (WHERE len({width_sql(_MAKER_WIDTHS)}) > 0) FROM makers
+  UNION ALL SELECT 'makers', 'primary_key', count(*) FROM makers
+            WHERE name IS NULL OR name IN (SELECT name FROM makers GROUP BY name HAVING count(*) > 1)
+  UNION ALL SELECT 'labs', 'not_null', count(*) FILTER (WHERE lab_id IS NULL OR name IS NULL) FROM labs
+  UNION ALL SELECT 'labs', 'width', count(*) FILTER (WHERE len({width_sql(list(LABS.widths))}) > 0) FROM labs
+  UNION ALL SELECT 'labs', 'primary_key', count(*) FROM labs
+            WHERE lab_id IS NULL OR lab_id IN (SELECT lab_id FROM labs GROUP BY lab_id HAVING count(*) > 1)
+  UNION ALL SELECT 'employees', 'not_null', count(*) FROM employees
+            WHERE employee_id IS NULL OR position IS NULL OR first_name IS NULL OR last_name IS NULL
+  UNION ALL SELECT 'employees', 'width', count(*) FILTER (WHERE len({width_sql(_EMPLOYEE_WIDTHS)}) > 0) FROM employees
+  UNION ALL SELECT 'employees', 'primary_key', count(*) FROM employees WHERE employee_id IS NULL
+            OR employee_id IN (SELECT employee_id FROM employees GROUP BY employee_id HAVING count(*) > 1)
+  UNION ALL SELECT 'dates', 'not_null', count(*) FILTER (WHERE {_nulls_sql(list(PERIODS.columns))}) FROM dates
+  UNION ALL SELECT 'dates', 'primary_key', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (
+            SELECT count(*) AS n FROM dates GROUP BY id, lab_id, employee_id
+            HAVING count(*) > 1 OR id IS NULL OR lab_id IS NULL OR employee_id IS NULL)
+  UNION ALL SELECT 'dates', 'foreign_key', count(*) FROM dates d
+            WHERE (lab_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM labs l WHERE l.lab_id = d.lab_id))
+            OR (employee_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = d.employee_id))
+  UNION ALL SELECT 'dates', 'check', count(*) FROM dates WHERE return_date <= get_date
+  UNION ALL SELECT 'devices', 'foreign_key', count(*) FROM devices d
+            WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM makers m WHERE m.name = d.name)
+  UNION ALL SELECT 'lab_devices', 'foreign_key', count(*) FROM lab_devices d
+            WHERE lab_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM labs l WHERE l.lab_id = d.lab_id)),
+sums AS (SELECT t, sum(v) = 0 AS ok FROM report GROUP BY t)
+SELECT t AS table_name, r AS rule, v AS violations,
+       CASE WHEN t IN ('devices', 'lab_devices') THEN NULL
+            WHEN t = 'dates' THEN (SELECT bool_and(ok) FROM sums WHERE t IN ('labs', 'employees', 'dates'))
+            ELSE (SELECT ok FROM sums WHERE sums.t = report.t) END AS accepted
+FROM report
+"""
+
+
+def _judged_sql(table: str, columns: list[str], broken: str, orphaned: str) -> str:
+    """DuckDB: the merged rows of a raw table, judged one by one."""
+    return f"""
+{table}_m AS (SELECT {', '.join(columns)}, count(*) AS times FROM {table} GROUP BY {', '.join(columns)}),
+{table}_j AS (SELECT *, coalesce({broken}, false) AS broken, coalesce({orphaned}, false) AS orphaned FROM {table}_m m)"""
+
+
+def _shared_sql(table: str, column: str) -> str:
+    return (f"(m.{column} IS NULL AND (SELECT count(*) FROM {table}_m x WHERE x.{column} IS NULL) > 1 OR m.{column} IN "
+            f"(SELECT {column} FROM {table}_m GROUP BY {column} HAVING count(*) > 1))")
+
+
+def _bad_date_sql(column: str) -> str:
+    return f"({column} IS NOT NULL AND {iso_sql(column)} IS NULL)"
+
+
+_KEPT = "NOT broken AND NOT orphaned"
+LIBRARY_CLEAN_LOAD_SQL = "WITH" + ",".join([
+    _judged_sql("genres", ["id", "genre"], f"id IS NULL OR genre IS NULL OR len({width_sql(GENRE_WIDTHS)}) > 0 "
+                f"OR {_shared_sql('genres', 'id')}", "false"),
+    _judged_sql("books", BOOK_COLUMNS, f"{_nulls_sql(BOOK_COLUMNS)} OR {_bad_date_sql('publish_date')} "
+                f"OR len({width_sql(BOOK_WIDTHS)}) > 0 OR {_shared_sql('books', 'id')} OR {_shared_sql('books', 'isbn')} "
+                f"OR NOT (year({iso_sql('publish_date')}) > 1950 AND inflows > 0)",
+                f"genre_id NOT IN (SELECT id FROM genres_j WHERE {_KEPT})"),
+    _judged_sql("readers", READER_COLUMNS, f"{_nulls_sql(READER_COLUMNS)} OR {_bad_date_sql('birth_date')} "
+                f"OR len({width_sql(READER_WIDTHS)}) > 0 OR {_shared_sql('readers', 'id')}", "false"),
+    _judged_sql("loans", LOAN_COLUMNS, f"{_nulls_sql(LOAN_COLUMNS)} OR {_bad_date_sql('out_date')} "
+                f"OR {_bad_date_sql('return_date')} OR (book_id, reader_id) IN "
+                "(SELECT (book_id, reader_id) FROM loans_m GROUP BY book_id, reader_id HAVING count(*) > 1)",
+                f"book_id NOT IN (SELECT id FROM books_j WHERE {_KEPT}) "
+                f"OR reader_id NOT IN (SELECT id FROM readers_j WHERE {_KEPT})"),
+]) + " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, CAST(sum(times) AS BIGINT) AS input_rows, CAST(sum(times - 1) AS BIGINT) AS copies,
+       count(*) FILTER (WHERE broken) AS broken, count(*) FILTER (WHERE NOT broken AND orphaned) AS orphaned,
+       count(*) FILTER (WHERE {_KEPT}) AS accepted FROM {t}_j""" for t in ("genres", "books", "readers", "loans"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["outcome", "outcome_o", "products", "pcs", "laptops", "printers", "genres", "books",
           "readers", "loans", "devices", "lab_devices", "customer", "supplier", "part", "orders",
-          "lineitem", "nation", "region"]
+          "lineitem", "nation", "region", "makers", "labs", "employees", "dates"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
