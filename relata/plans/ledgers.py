@@ -490,3 +490,32 @@ SELECT d.point, d.date, CAST(d.total AS DECIMAL(29,4)) AS total,
 FROM d JOIN n ON d.point = n.point AND d.wd = n.wd
 WHERE n.stddev > 0 AND abs((CAST(d.total AS DOUBLE) - n.mean) / n.stddev) > 3
 """
+
+
+def restate_months(payouts: DataFrame) -> DataFrame:
+    """Each point's monthly total as known when the month closed, and as known now.
+
+    A month closes as the next one begins, in UTC.  Rows with the same code
+    are one payout; a NULL amount adds nothing.
+    """
+    once = payouts.groupBy("code").agg(*[F.any_value(c).alias(c) for c in ("point", "date", "out", "recorded_at")])
+    month = F.trunc("date", "month").alias("month")
+    marked = once.select("point", month, "out", (utc_date("recorded_at") >= F.add_months(F.trunc("date", "month"), 1)).alias("late"))
+    zero = F.lit(0).cast("decimal(29,4)")
+    return marked.groupBy("point", "month").agg(
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("out"))), zero).alias("closed_total"),
+        F.coalesce(F.sum("out"), zero).alias("current_total"), F.count_if("late").alias("late_payouts"))
+
+
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late entries changed each point's monthly total after the month had closed."""
+    return restate_months(read_table(spark, data_dir, "outcome"))
+
+
+MONTH_END_RESTATEMENTS_SQL = """
+WITH o AS (SELECT DISTINCT ON (code) point, date_trunc('month', date)::DATE AS month, out,
+                  recorded_at::TIMESTAMP >= date_trunc('month', date) + INTERVAL 1 MONTH AS late FROM outcome)
+SELECT point, month, coalesce(sum(out) FILTER (WHERE NOT late), 0)::DECIMAL(29, 4) AS closed_total,
+       coalesce(sum(out), 0)::DECIMAL(29, 4) AS current_total, count(*) FILTER (WHERE late) AS late_payouts
+FROM o GROUP BY point, month
+"""

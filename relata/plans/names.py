@@ -122,12 +122,16 @@ SELECT splitdata FROM n WHERE rn % 2 = 0 AND substr(splitdata, 1, 1) IN ('C', 'c
 """
 
 
-def surname_readers(readers: DataFrame) -> DataFrame:
-    """Distinct reader ids per lower-cased last word of the full name."""
+def _with_surname(readers: DataFrame) -> DataFrame:
+    """Reader ids with the lower-cased last word of their full name, where there is one."""
     last = F.try_element_at(tokens("full_name", " "), F.lit(-1))
-    named = readers.select("id", F.lower(last).alias("surname")).where(
+    return readers.select("id", F.lower(last).alias("surname")).where(
         F.col("surname").isNotNull() & (F.col("surname") != ""))
-    return named.groupBy("surname").agg(F.count_distinct("id").alias("readers"))
+
+
+def surname_readers(readers: DataFrame) -> DataFrame:
+    """Distinct reader ids per lower-cased last word of the full name."""
+    return _with_surname(readers).groupBy("surname").agg(F.count_distinct("id").alias("readers"))
 
 
 def surname_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +144,41 @@ WITH s AS (SELECT id, lower(string_split(rtrim(full_name, ' '), ' ')[-1]) AS sur
            WHERE rtrim(full_name, ' ') <> '')
 SELECT surname, count(DISTINCT id) AS readers FROM s WHERE surname <> '' GROUP BY surname
 """
+
+
+def surname_directory(readers: DataFrame) -> DataFrame:
+    """What a search box shows for every beginning of a surname.
+
+    Readers are counted per surname first, and only counts are spread over the
+    prefixes.  An id with several surnames would count twice where they begin
+    alike; those few ids are taken off again.
+    """
+    named = _with_surname(readers).distinct()
+    prefixes = F.transform(F.sequence(F.lit(1), F.length("surname")), lambda n: F.substring("surname", F.lit(1), n))
+    surnames = named.groupBy("surname").agg(F.count("id").alias("readers"))
+    first = F.min(F.struct((-F.col("readers")).alias("order"), "surname"))
+    counted = surnames.select(F.explode(prefixes).alias("prefix"), "surname", "readers").groupBy("prefix").agg(
+        F.sum("readers").alias("readers"), F.count("*").alias("surnames"), first["surname"].alias("likeliest"))
+    several = named.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    twice = (named.join(several, "id").select("id", F.explode(prefixes).alias("prefix")).groupBy("id", "prefix")
+             .agg((F.count("*") - 1).alias("extra")).groupBy("prefix").agg(F.sum("extra").alias("extra")))
+    return counted.join(twice, "prefix", "left").select(
+        "prefix", (F.col("readers") - F.coalesce("extra", F.lit(0))).alias("readers"), "surnames", "likeliest")
+
+
+def surname_type_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every beginning of a surname its readers, surnames and likeliest surname."""
+    return surname_directory(_readers(spark, data_dir))
+
+
+SURNAME_TYPE_AHEAD_SQL = """
+WITH s AS (SELECT DISTINCT id, lower(string_split(rtrim(full_name, ' '), ' ')[-1]) AS surname FROM readers
+           WHERE rtrim(full_name, ' ') <> ''),
+c AS (SELECT surname, count(*) AS n FROM s WHERE surname <> '' GROUP BY surname),
+p AS (SELECT id, s.surname, n, substr(s.surname, 1, k) AS prefix
+      FROM s JOIN c USING (surname), range(1, length(s.surname) + 1) r(k)),
+b AS (SELECT prefix, surname, row_number() OVER (PARTITION BY prefix ORDER BY n DESC, surname) AS place FROM p)
+SELECT prefix, count(DISTINCT id) AS readers, count(DISTINCT surname) AS surnames,
+       (SELECT surname FROM b WHERE b.prefix = p.prefix AND place = 1) AS likeliest
+FROM p GROUP BY prefix
+"""
