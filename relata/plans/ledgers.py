@@ -9,11 +9,13 @@ its number of days.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.dates import utc_date
-from relata.operators.merges import merge_months, read_months
+from relata.operators.monthly import merge_months, read_months
 from relata.operators.numbering import dense_numbers
 from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
@@ -326,11 +328,9 @@ def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     """Merge arriving once-a-day reports into a table keyed by (point, date).
 
     Reports may arrive in any order and repeatedly: each point-day keeps the
-    one :func:`latest_reports` picks.  See :mod:`relata.operators.merges`.
+    one :func:`latest_reports` picks.  See :mod:`relata.operators.monthly`.
     """
-    reports = latest_reports(batch)
-    merge_months(reports, table_path, DAILY_LEDGER_SCHEMA, "date",
-                 lambda stored, incoming: latest_reports(stored.unionByName(incoming)))
+    merge_months(latest_reports(batch), table_path, DAILY_LEDGER_SCHEMA, "date", uuid.uuid4().hex, latest_reports)
 
 
 def read_daily_ledger(spark: SparkSession, table_path: str) -> DataFrame:

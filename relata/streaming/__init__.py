@@ -1,9 +1,8 @@
-"""Structured Streaming jobs that keep results current as rows arrive.
+"""Structured Streaming jobs that keep stored tables current as rows arrive.
 
-Each job reads its table as a file stream, keeps its running state in Spark's
-state store or in a per-batch log table, and records progress in a checkpoint
-folder, so a restart after a stop neither loses nor repeats rows.  Each
-micro-batch writes to its own ``batch_id=N`` partition with overwrite, which
-makes a replayed batch idempotent; readers take, per key, the rows of the
-latest batch that touched it.
+Each job reads its table as a file stream and records progress in a checkpoint
+folder, so a restart after a stop neither loses nor repeats rows.  Payout
+jobs keep running totals in Spark's state store and update the months of their
+result table that a batch changes.  Loan and book jobs log each batch and
+write their tables once they have caught up.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.operators.merges import merge_months, read_months, replace_keys
+from relata.operators.monthly import merge_months, newest_by_key, read_months
 from relata.plans.ledgers import reconcile_totals
 from relata.session import job_dir
 from relata.sources.tables import table_path
@@ -33,8 +33,8 @@ def run_totals_stream(spark: SparkSession, source: str, out_dir: str,
         F.sum("out").cast("decimal(29,4)").alias("total"), F.count(F.lit(1)).alias("payouts"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_months(batch, f"{out_dir}/totals", TOTALS_SCHEMA, "date",
-                     lambda stored, new: replace_keys(stored, new, ["point", "date"]))
+        merge_months(batch, f"{out_dir}/totals", TOTALS_SCHEMA, "date", f"{batch_id:012}",
+                     lambda logged: newest_by_key(logged, ["point", "date"]))
 
     query = (totals.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -75,12 +75,10 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
         F.sum("paid").alias("total"), F.sum("payout").alias("payouts"), F.collect_list("day").alias("days"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
         days = batch.select("point", "date", F.explode("days").alias("day")).select("point", "date", "day.out")
         changed = reconcile_totals(days, batch.where("payouts > 0"), keep_key=True)
-        merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, "k_date",
-                     lambda stored, new: replace_keys(stored, new, ["k_point", "k_date"]))
-        batch.unpersist()
+        merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, "k_date", f"{batch_id:012}",
+                     lambda logged: newest_by_key(logged, ["k_point", "k_date"]))
 
     query = (point_days.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -148,9 +148,8 @@ def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, scratch):
 
     ledgers.merge_daily_reports(spark.createDataFrame(first, schema), scratch)
     before = stored()
-    # A merge that stopped leaves month folders but no mark of success.
-    spark.createDataFrame(second[:1], schema).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/merge=2/month=2020-01")
+    # A merge that stopped after logging its batch has not touched the table.
+    spark.createDataFrame(second[:1], schema).write.parquet(f"{scratch}/log/batch=stopped/month=2020-01")
     assert stored() == before == [(1, day, Decimal(10)), (2, day, None)]
     for _ in range(2):
         ledgers.merge_daily_reports(spark.createDataFrame(second, schema), scratch)
