@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.text import text_key
-from relata.session import job_dir
+from relata.session import job_dir, shared_dir
 from relata.sources.tables import read_back, read_table, write_table
 
 def _type_key():
@@ -385,3 +385,70 @@ SELECT p.maker, d.type, count(*) AS rows, count(DISTINCT d.model) AS models, min
        CAST(sum(d.price) AS DOUBLE) / count(d.price) AS avg_price, max(d.price) AS max_price
 FROM d JOIN products p ON p.model = d.model GROUP BY p.maker, d.type
 """
+
+
+def _blocks(rank: str, levels: int, ahead: bool) -> Column:
+    """Blocks of 1, 2, 4, ... ranks: those that hold ``rank``, or those that together cover it and all above (``ahead``)."""
+    def block(level: int, number: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), number.alias("number"))
+    at = [F.shiftright(rank, level) for level in range(levels)]
+    if not ahead:
+        return F.array(*[block(level, number) for level, number in enumerate(at)])
+    return F.filter(F.array(block(0, F.col(rank)), *[
+        F.when(number % 2 == 0, block(level, number + 1)) for level, number in enumerate(at)]), lambda b: b.isNotNull())
+
+
+def unbeaten(offers: DataFrame) -> DataFrame:
+    """Offers that none of their ``kind`` beats on ``speed``, ``ram``, ``hd`` and ``price`` together.
+
+    An offer beats another if it is as good in all four and better in one.
+    Rows with an unknown value are left out.  Offers are reduced to the
+    lowest price per equipment.  Speeds and memory sizes are ranked, and each
+    equipment looks up the blocks of ranks that cover all at least as good;
+    within a block one running minimum over the disk sizes gives the lowest
+    price.  No offer is compared with each other one.
+    """
+    known = offers.dropna(subset=["speed", "ram", "hd", "price"]).where("not isnan(hd)")
+    # Of equal prices the better equipment comes first, so only an unbeaten offer finds itself.
+    own = F.struct("price", (-F.col("speed").cast("long")).alias("speed"), (-F.col("ram").cast("long")).alias("ram"),
+                   (-F.col("hd")).alias("hd"))
+    ranked = known.groupBy("kind", "speed", "ram", "hd").agg(F.min("price").alias("price")).withColumn("own", own)
+    for c in ("speed", "ram"):  # one task ranks the distinct sizes, which catalogues have few of
+        values = ranked.select(c).distinct()
+        ranked = ranked.join(values.select(c, F.dense_rank().over(Window.orderBy(c)).alias(f"{c}_rank")), c)
+    shared_dir(ranked.sparkSession)
+    ranked = ranked.checkpoint()
+    top = ranked.agg(F.max("speed_rank"), F.max("ram_rank")).first()
+    levels = [(n or 0).bit_length() for n in top]
+
+    def spread(ahead: bool) -> DataFrame:
+        return ranked.select("kind", "hd", "own", F.explode(_blocks("speed_rank", levels[0], ahead)).alias("speeds"),
+                             _blocks("ram_rank", levels[1], ahead).alias("rams")) \
+            .select("kind", "hd", "own", "speeds", F.explode("rams").alias("rams"))
+    place = ["kind", "speeds", "rams", "hd"]
+    asked = spread(True)
+    lowest = spread(False).select(*place, "own").unionByName(
+        asked.select(*place, F.when(F.lit(False), F.col("own")).alias("own"))).groupBy(*place).agg(F.min("own").alias("best"))
+    better = Window.partitionBy("kind", "speeds", "rams").orderBy(F.desc("hd"))
+    found = asked.join(lowest.withColumn("best", F.min("best").over(better)), place) \
+        .groupBy("kind", "own").agg(F.min("best").alias("best")).where(F.col("own") == F.col("best")) \
+        .select("kind", *[(-F.col(f"own.{c}")).alias(c) for c in ("speed", "ram", "hd")], "own.price")
+    return known.join(found, ["kind", "speed", "ram", "hd", "price"], "left_semi")
+
+
+def unbeaten_computer_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PCs and laptops worth buying: no other of their kind is as good in everything and better in something."""
+    columns = ["code", "model", "speed", "ram", "hd", "price"]
+    offers = [read_table(spark, data_dir, t).select(F.lit(kind).alias("kind"), *columns)
+              for t, kind in (("pcs", "PC"), ("laptops", "Laptop"))]
+    return unbeaten(offers[0].unionByName(offers[1])).select("kind", "code", "model", "price")
+
+
+UNBEATEN_COMPUTER_OFFERS_SQL = """
+WITH o AS (SELECT 'PC' AS kind, code, model, speed, ram, hd, price FROM pcs
+           UNION ALL SELECT 'Laptop', code, model, speed, ram, hd, price FROM laptops),
+k AS (SELECT * FROM o WHERE speed IS NOT NULL AND ram IS NOT NULL AND hd IS NOT NULL AND NOT isnan(hd) AND price IS NOT NULL)
+SELECT kind, code, model, price FROM k WHERE NOT EXISTS (
+  SELECT 1 FROM k b WHERE b.kind = k.kind AND b.speed >= k.speed AND b.ram >= k.ram AND b.hd >= k.hd AND b.price <= k.price
+    AND (b.speed > k.speed OR b.ram > k.ram OR b.hd > k.hd OR b.price < k.price))
+"""

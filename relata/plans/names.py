@@ -182,3 +182,40 @@ SELECT prefix, count(DISTINCT id) AS readers, count(DISTINCT surname) AS surname
        (SELECT surname FROM b WHERE b.prefix = p.prefix AND place = 1) AS likeliest
 FROM p GROUP BY prefix
 """
+
+
+def one_slip_apart(surnames: DataFrame) -> DataFrame:
+    """Each surname with every other one that is a single inserted, deleted or replaced character away.
+
+    Surnames without their n-th character meet those of the same form (one
+    character replaced) and whole surnames (one character too many).  As many
+    meet at one form as there are characters at most.
+    """
+    names = surnames.select("surname", "readers")
+    cut = F.transform(F.sequence(F.lit(1), F.length("surname")), lambda n: F.struct(n.alias("place"), F.concat(
+        F.substring("surname", F.lit(1), n - 1), F.substring("surname", n + 1, F.length("surname"))).alias("rest")))
+    forms = names.select("surname", "readers", F.explode(cut).alias("cut")).select("surname", "readers", "cut.*")
+    other = names.toDF("suggestion", "others")
+    replaced = forms.join(forms.toDF("suggestion", "others", "place", "rest"), ["place", "rest"]).where("surname != suggestion")
+    longer = forms.select("surname", "readers", "rest").distinct().join(other, F.col("rest") == F.col("suggestion"))
+    return replaced.select("surname", "suggestion", F.col("others").alias("readers")).union(
+        longer.select(F.explode(F.array(F.struct("surname", "suggestion", F.col("others").alias("readers")), F.struct(
+            F.col("suggestion").alias("surname"), F.col("surname").alias("suggestion"), "readers"))).alias("p")).select("p.*"))
+
+
+def surname_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every surname the others that one typing slip turns it into."""
+    return one_slip_apart(surname_readers(_readers(spark, data_dir)))
+
+
+SURNAME_SUGGESTIONS_SQL = """
+WITH s AS (SELECT id, lower(string_split(rtrim(full_name, ' '), ' ')[-1]) AS surname FROM readers
+           WHERE rtrim(full_name, ' ') <> ''),
+c AS (SELECT surname, length(surname) AS n, count(DISTINCT id) AS readers FROM s WHERE surname <> '' GROUP BY surname),
+p AS (SELECT a.surname AS a, b.surname AS b, a.n AS na, b.n AS nb, a.readers AS ra, b.readers AS rb
+      FROM c a JOIN c b ON a.surname <> b.surname AND a.n - b.n IN (0, 1)),
+k AS (SELECT *, len(list_filter(range(1, na + 1), lambda i: substr(a, 1, i - 1) = substr(b, 1, i - 1)
+          AND substr(a, i + 1) = substr(b, i + nb - na + 1))) AS ways FROM p)
+SELECT a AS surname, b AS suggestion, rb AS readers FROM k WHERE ways > 0
+UNION ALL SELECT b, a, ra FROM k WHERE ways > 0 AND na > nb
+"""

@@ -1,5 +1,6 @@
 """Catalogue jobs on a small hand-built firm (made-up makers and models)."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -107,3 +108,18 @@ def test_price_model_matches_least_squares(spark):
     want = np.linalg.lstsq(design, y, rcond=None)[0]
     for name, w in zip(["intercept", "speed", "ram", "hd", "screen"], want):
         assert got[name] == pytest.approx(w, rel=1e-6, abs=1e-6)
+
+
+def test_unbeaten_offers_match_all_comparisons(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice("ab"), rng.randrange(9), rng.randrange(7), float(rng.randrange(-3, 6)), rng.randrange(40))
+            for i in range(500)]
+    rows += [(500 + i, *row[1:]) for i, row in enumerate(rows[:100])]
+    odd = [(900, "a", None, 9, 9.0, 0), (901, "a", 9, 9, float("nan"), 0), (902, "c", 0, 0, 0.0, 0)]
+
+    def beats(a, b):
+        return a[1] == b[1] and a[2:] != b[2:] and a[2] >= b[2] and a[3] >= b[3] and a[4] >= b[4] and a[5] <= b[5]
+    expected = {b[0] for b in rows if not any(beats(a, b) for a in rows)} | {902}
+    schema = "code int, kind string, speed int, ram int, hd double, price int"
+    assert {r["code"] for r in firm.unbeaten(spark.createDataFrame(rows + odd, schema)).collect()} == expected
+    assert firm.unbeaten(spark.createDataFrame([], schema)).count() == 0

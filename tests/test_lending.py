@@ -95,3 +95,37 @@ def test_registry_tables_are_accepted_one_by_one(spark, scratch):
     assert {r["table_name"]: r["loaded"] for r in report} == {"makers": True, "labs": True, "employees": False, "dates": False}
     assert {(r["table_name"], r["rule"]) for r in report if r["violations"]} == {("employees", "primary_key")}
     assert spark.read.parquet(f"{scratch}/makers").first()["phone_number"] == "12345".ljust(20)
+
+
+def test_recommendations_match_plain_scores(spark):
+    rng = random.Random(4)
+    rows = [(r, b) for r in range(30) for b in rng.sample(range(25), rng.randrange(6))] + [(30, b) for b in range(22)]
+    readers, own = {}, {}
+    for r, b in rows:
+        readers.setdefault(b, set()).add(r)
+        own.setdefault(r, set()).add(b)
+    stock = range(1, 28)  # book 0 is lent but not stored; 25 to 27 were never lent
+    alike = {a: sorted((-len(readers[a] & readers[b]), b) for b in readers if a != b and readers[a] & readers[b])[:3]
+             for a in readers}
+    common = sorted(stock, key=lambda b: (-len(readers.get(b, ())), b))
+    expected = {}
+    for r in range(32):  # reader 31 has no loans
+        scores = Counter()
+        for a in own.get(r, ()):
+            for n, b in alike[a]:
+                scores[b] += -n / (len(readers[a]) * len(readers[b])) ** 0.5
+        left = {b: round(scores[b], 6) for b in stock if b not in own.get(r, ())}
+        expected[r] = sorted((round(-s, 6) for s in left.values()))[:3]
+        if not scores:
+            expected[r] = [b for b in common if b in left][:3]
+    frame = spark.createDataFrame
+    found = lending.recommend_books(
+        frame(rows * 2 + [(None, 3)], "reader_id long, book_id long"), frame([(b,) for b in stock] * 2, "id long"),
+        frame([(r,) for r in range(32)] * 2, "id long"), top=3).orderBy("reader_id", "rank").collect()
+    got = {}
+    for row in found:
+        assert row["book_id"] in stock and row["book_id"] not in own.get(row["reader_id"], ())
+        got.setdefault(row["reader_id"], []).append(row)
+    for r, want in expected.items():
+        assert len({x["book_id"] for x in got[r]}) == 3
+        assert want == ([round(-x["score"], 6) for x in got[r]] if own.get(r) else [x["book_id"] for x in got[r]])
