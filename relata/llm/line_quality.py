@@ -63,19 +63,22 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
-def boilerplate(docs: DataFrame, text_col: str, host_col: str, max_share: float, max_documents: int) -> DataFrame:
-    """``(copy, common_chars)``: the letters each distinct text has in boilerplate lines.
+def _line_key(line: Column, host_col: str) -> Column:
+    """A line of a host, whatever its spaces and letter case."""
+    return F.xxhash64(F.col(host_col), F.lower(F.translate(line, SPACES, "")))
+
+
+def _common_lines(docs: DataFrame, text_col: str, host_col: str, max_share: float, max_documents: int) -> DataFrame:
+    """``(copy, line, chars)``: the boilerplate lines of each distinct text, ``copy`` being the hash of host and text.
 
-    ``copy`` is the hash of host and text.  Copies of a text on one host are
-    one document, so they do not make each other's lines common.  A line is
-    boilerplate if over ``max_share`` of the distinct documents of its host
-    hold it, whatever its spaces and letter case, so the size of the table does
-    not matter.  Up to ``max_documents`` documents are too few to tell.
+    Copies of a text on one host are one document, so they do not make each
+    other's lines common.  A line is boilerplate if over ``max_share`` of the
+    distinct documents of its host hold it, so the size of the table does not
+    matter.  Up to ``max_documents`` documents are too few to tell.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     line = F.transform(F.split(text, "\n"), lambda x: F.struct(
-        F.xxhash64(F.col(host_col), F.lower(F.translate(x, SPACES, ""))).alias("line"),
-        F.length(F.translate(x, SPACES, "")).alias("chars")))
+        _line_key(x, host_col).alias("line"), F.length(F.translate(x, SPACES, "")).alias("chars")))
     keys = [F.xxhash64(host_col).alias("host"), F.xxhash64(host_col, text_col).alias("copy")]
     distinct = docs.select(*keys, line.alias("lines")).groupBy("host", "copy").agg(F.first("lines").alias("lines"))
     lines = distinct.select("host", "copy", F.explode("lines").alias("own")) \
@@ -84,7 +87,29 @@ def boilerplate(docs: DataFrame, text_col: str, host_col: str, max_share: float,
     hosts = docs.select(*keys).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     common = per_document.groupBy("host", "line").count().where(F.col("count") > max_documents) \
         .join(hosts, "host").where(F.col("count") > max_share * F.col("documents")).select("line")
-    return per_document.join(common, "line").groupBy("copy").agg(F.sum("chars").alias("common_chars"))
+    return per_document.join(common, "line").select("copy", "line", "chars")
+
+
+def boilerplate(docs: DataFrame, text_col: str, host_col: str, max_share: float, max_documents: int) -> DataFrame:
+    """``(copy, common_chars)``: the letters each distinct text has in boilerplate lines (see :func:`_common_lines`)."""
+    return _common_lines(docs, text_col, host_col, max_share, max_documents) \
+        .groupBy("copy").agg(F.sum("chars").alias("common_chars"))
+
+
+def remove_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.05,
+                       max_documents: int = 5) -> DataFrame:
+    """``docs`` with the boilerplate lines taken out of every text; all rows, other columns and other lines stay.
+
+    NULL and empty texts stay as they are.  Rows without a host form a host
+    of their own.
+    """
+    common = _common_lines(docs, text_col, host_col, max_share, max_documents) \
+        .groupBy("copy").agg(F.collect_set("line").alias("common"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(host_col, text_col).alias("copy"),
+                       F.col(text_col).alias("text"), F.col(host_col).alias("host")).join(common, "copy", "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", _line_key(x, "host"))), "\n")
+    return rows.select(F.col("doc").withField(text_col, F.when(F.col("common").isNull(), F.col("text")).otherwise(left))
+                       .alias("doc")).select("doc.*")
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",

@@ -2,7 +2,7 @@
 
 Fixed patterns find the well-formed cases.  A conditional random field over
 word shapes, trained from a small labelled table, adds cases the patterns
-miss, such as card numbers with a mistyped digit or spelled-out addresses.
+miss, such as card numbers with a mistyped digit or ``jane@example dot com``.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from relata.llm.worker import release_state
 KINDS = ("email", "ip", "card", "phone")
 _AT_ONCE = 1000  # texts decoded together; more would only take more memory
 _WINDOW = 3  # words of context read on either side of a word with a digit or @
-_LONGEST = 200  # words the field reads at once; longer runs are read in parts
+_LONGEST = 200  # words the field labels at once; longer runs are labelled in parts
+_OVERLAP = 12  # words read on either side of a part, more than any address or number has
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -128,12 +129,16 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 @lru_cache(maxsize=100_000)
-def _shape(word: str) -> str:
-    """Letters as one ``a``, digit runs as ``9`` with their length up to 5, other signs as they are."""
-    short = re.sub(r"[^\W\d_]+", "a", word[:80])
+def _short_shape(word: str) -> str:
+    short = re.sub(r"[^\W\d_]+", "a", word)
     return re.sub(r"\d+", lambda m: f"9{min(len(m[0]), 5)}", short)[:24]
 
 
+def _shape(word: str) -> str:
+    """Letters as one ``a``, digit runs as ``9`` with their length up to 5, other signs as they are; 24 signs at most."""
+    return _short_shape(word) if len(word) <= 80 else _short_shape.__wrapped__(word)  # long words are not worth keeping
+
+
 def features(words: list[str]) -> list[list[str]]:
     """The features of each word: its own shape, digit count and its neighbours' shapes."""
     shapes = ["^", *map(_shape, words), "$"]
@@ -157,34 +162,44 @@ def train(lines: list[str] | None = None) -> ChainModel:
     return crf.train(sequences, truth)
 
 
-def _windows(text: str) -> list[list[re.Match]]:
+def _runs(text: str) -> list[list[re.Match]]:
     """Runs of words that have a digit or @ or stand close to such a word."""
     words = list(_WORDS.finditer(text))
     marked = np.array([bool(_MARKS.search(w[0])) for w in words])
     near = np.convolve(marked, np.ones(2 * _WINDOW + 1), "same")[:len(words)] > 0 if len(words) > 2 * _WINDOW \
         else np.full(len(words), marked.any())
     edges = np.flatnonzero(np.diff(np.concatenate([[0], near, [0]])))
-    return [words[at:min(at + _LONGEST, b)] for a, b in zip(edges[::2], edges[1::2]) for at in range(a, b, _LONGEST)]
-
-
-def _model_spans(windows: list[list[re.Match]], model: ChainModel) -> list[list[tuple[int, int, str]]]:
-    """The labelled spans of each window, without the signs around them."""
-    spans = []
-    for words, labels in zip(windows, model.decode([features([w[0] for w in ws]) for ws in windows])):
-        own: list[list] = []
-        for word, label in zip(words, labels):
-            if label == "O":
-                continue
-            start, kind = word.start(), label[2:]
-            core = word[0].strip("\"'.,;:!?*#%$&|<>=[]{}")
-            start += word[0].find(core)
-            if label[0] == "I" and own and own[-1][2] == kind and own[-1][3] == word.start():
-                own[-1][1] = start + len(core)
-            elif core:
-                own.append([start, start + len(core), kind, 0])
-            if own:
-                own[-1][3] = next((w.start() for w in words if w.start() > word.start()), -1)
-        spans.append([tuple(s[:3]) for s in own])
+    return [words[a:b] for a, b in zip(edges[::2], edges[1::2])]
+
+
+def _labels(runs: list[list[re.Match]], model: ChainModel) -> list[list[str]]:
+    """The label of every word.  Parts of a long run are read with the words around them, so no span is cut."""
+    parts = [(i, at) for i, words in enumerate(runs) for at in range(0, len(words), _LONGEST)]
+    parts.sort(key=lambda part: len(runs[part[0]]) - part[1])  # like lengths share a batch
+    found = {}
+    for first in range(0, len(parts), 256):
+        batch = parts[first:first + 256]
+        read = [runs[i][max(0, at - _OVERLAP):at + _LONGEST + _OVERLAP] for i, at in batch]
+        for (i, at), labels in zip(batch, model.decode([features([w[0] for w in words]) for words in read])):
+            before = min(at, _OVERLAP)
+            found[i, at] = labels[before:before + _LONGEST]
+    return [[x for at in range(0, len(words), _LONGEST) for x in found[i, at]] for i, words in enumerate(runs)]
+
+
+def _labelled_spans(words: list[re.Match], labels: list[str]) -> list[tuple[int, int, str]]:
+    """The labelled spans of a run, without the signs around them."""
+    spans: list[tuple[int, int, str]] = []
+    last = -1  # the latest labelled word
+    for i, (word, label) in enumerate(zip(words, labels)):
+        if label == "O":
+            continue
+        core, kind = word[0].strip("\"'.,;:!?*#%$&|<>=[]{}"), label[2:]
+        start = word.start() + word[0].find(core)
+        if core and label[0] == "I" and spans and spans[-1][2] == kind and last == i - 1:
+            spans[-1] = spans[-1][0], start + len(core), kind
+        elif core:
+            spans.append((start, start + len(core), kind))
+        last = i
     return spans
 
 
@@ -201,18 +216,15 @@ def find_spans(texts: list[str], model: ChainModel) -> list[tuple[list, list]]:
     An added span never overlaps a base span.
     """
     base = [base_spans(t) if _MARKS.search(t) else [] for t in texts]
-    windows, owner = [], []
+    runs, owner = [], []
     for i, t in enumerate(texts):
         if _MARKS.search(t):
-            own = _windows(t)
-            windows += own
+            own = _runs(t)
+            runs += own
             owner += [i] * len(own)
     added: list[list] = [[] for _ in texts]
-    order = sorted(range(len(windows)), key=lambda i: len(windows[i]))  # like lengths share a batch
-    for at in range(0, len(order), 256):
-        batch = order[at:at + 256]
-        for i, spans in zip(batch, _model_spans([windows[i] for i in batch], model)):
-            added[owner[i]] += spans
+    for i, words, labels in zip(owner, runs, _labels(runs, model)):
+        added[i] += _labelled_spans(words, labels)
     results = []
     for t, own, more in zip(texts, base, added):
         taken = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)

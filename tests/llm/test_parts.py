@@ -89,6 +89,17 @@ def test_common_lines_deplete_documents(spark):
     assert found[10]["common_chars"] == 6 * len(menu.replace(" ", "")) and not found[10]["kept"]
 
 
+def test_boilerplate_lines_are_removed(spark):
+    rows = [(i, f"Own line {i}\n\n  Home | ABOUT\nmore of {i}\nhome |about", "a", "x") for i in range(12)]
+    rows += [(20 + i, "copied line\nagain", "a", "x") for i in range(9)]  # copies make no line common
+    rows += [(40, "Home | About\nelsewhere", "b", "x"), (41, None, "a", "x"), (42, "", None, "x"), (42, "", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, common string")
+    found = line_quality.remove_boilerplate(docs)
+    assert found.columns == docs.columns
+    want = [(i, f"Own line {i}\n\nmore of {i}", *r) if i < 12 else (i, t, *r) for i, t, *r in rows]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_verdicts_do_not_depend_on_the_size_of_the_table(spark):
     menu = "\n".join(f"menu entry {i} of this site with a long label" for i in range(40))
 
@@ -110,6 +121,17 @@ def test_field_labels_held_out_lines():
     assert all(end <= text.index("version") for _, end, _ in added)
 
 
+def test_long_runs_are_labelled_without_cuts(monkeypatch):
+    model = pii.train()
+    card = "4111 1111 1111 1112"  # made up, with a wrong check digit
+    texts = [" ".join([*(["lot7", "box"] * 103)[:n], card, *["lot7", "box"] * 120]) for n in range(185, 206)]
+    parted = pii.find_spans(texts, model)
+    for text, (_, added) in zip(texts, parted):
+        assert (text.index(card), text.index(card) + len(card), "card") in added
+    monkeypatch.setattr(pii, "_LONGEST", 10_000)
+    assert pii.find_spans(texts, model) == parted
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     df = spark.createDataFrame([("write a@b.example now",), (None,), ("",)], "text string")
     assert [r[0] for r in df.select(pii.mask(F.col("text"), pii.train())).collect()] == ["write [email] now", None, ""]
