@@ -136,18 +136,24 @@ def train(labelled: DataFrame, text_col: str, lang_col: str, texts_per_language:
 
 
 class _Parser(dict):
-    """Phrase counts of each word seen, one packed integer for all languages."""
+    """Phrase counts of the words seen lately, one packed integer for all languages.
+
+    When the table is full it becomes the older one, from which words still in
+    use are taken over, so common words are not parsed again.
+    """
 
     def __init__(self, model: LanguageModel):
         self.automata = [dict(zip(keys.tolist(), values.tolist())) for keys, values in model.steps]
         self.bits = np.array(model.phrase_bits)
+        self.older: dict[bytes, int] = {}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _CACHE_WORDS:
+            self.older = dict(self)
             self.clear()
-        packed = 0
-        for at, steps in enumerate(self.automata):
-            packed |= phrases(word, steps) << at * _FIELD
+        packed = self.older.get(word)
+        if packed is None:
+            packed = sum(phrases(word, steps) << at * _FIELD for at, steps in enumerate(self.automata))
         self[word] = packed
         return packed
 
