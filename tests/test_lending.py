@@ -49,6 +49,25 @@ def test_books_together_match_all_pairs(spark, busy):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def rows_made(node):
+    """The most rows that any step of an executed plan gave out."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_made(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_made(node.plan())
+    rows, below = node.metrics().get("numOutputRows"), node.children()
+    return max([rows.get().value() if rows.isDefined() else 0] + [rows_made(below.apply(i)) for i in range(below.size())])
+
+
+def test_busy_readers_books_are_not_all_paired(spark):
+    rng = random.Random(2)
+    rows = [(reader, b) for reader in range(4) for b in [*range(20), *rng.sample(range(20, 1800), 880)]]
+    found = lending.borrowed_together(spark.createDataFrame(rows, "reader_id long, book_id long"))
+    assert len({r["book_id"] for r in found.collect()}) == len({b for _, b in rows})
+    assert rows_made(found._jdf.queryExecution().executedPlan()) < 50 * len(rows)  # all pairs: 900 * len(rows)
+
+
 def test_no_stored_row_refers_to_a_missing_one(spark, sf001, scratch):
     first = loads.library_clean_load(spark, sf001, scratch).collect()
     stored = {t: spark.read.parquet(f"{scratch}/{t}") for t in ("genres", "books", "readers", "loans")}
