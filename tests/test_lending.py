@@ -148,3 +148,13 @@ def test_recommendations_match_plain_scores(spark):
     for r, want in expected.items():
         assert len({x["book_id"] for x in got[r]}) == 3
         assert want == ([round(-x["score"], 6) for x in got[r]] if own.get(r) else [x["book_id"] for x in got[r]])
+
+
+def test_recommendations_do_not_pair_all_books_of_busy_readers(spark):
+    rng = random.Random(3)
+    rows = [(reader, b) for reader in range(4) for b in [*range(20), *rng.sample(range(20, 1800), 880)]]
+    frame = spark.createDataFrame
+    found = lending.recommend_books(frame(rows, "reader_id long, book_id long"), frame([(b,) for b in range(1800)], "id long"),
+                                    frame([(r,) for r in range(5)], "id long"))
+    assert len(found.collect()) == 50
+    assert rows_made(found._jdf.queryExecution().executedPlan()) < 50 * len(rows)
