@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +77,13 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         days = batch.select("point", "date", F.explode("days").alias("day")).select("point", "date", "day.out")
-        changed = reconcile_totals(days, batch.where("payouts > 0"), keep_key=True)
-        merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, "k_date", f"{batch_id:012}",
-                     lambda logged: newest_by_key(logged, ["k_point", "k_date"]))
+        # Writing in ranges takes two passes; without the stored rows each would run the stateful aggregation again.
+        changed = reconcile_totals(days, batch.where("payouts > 0"), keep_key=True).persist(StorageLevel.DISK_ONLY)
+        try:
+            merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, "k_date", f"{batch_id:012}",
+                         lambda logged: newest_by_key(logged, ["k_point", "k_date"]))
+        finally:
+            changed.unpersist()
 
     query = (point_days.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -1,10 +1,13 @@
 """Streams fed file by file, stopped and restarted, equal the batch jobs."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
 from relata.plans import ledgers
 from relata.streaming import payouts
@@ -56,6 +59,35 @@ def test_reconciliation_stream_survives_restart(spark, sf001, scratch):
     assert diff(got, want) == ""
 
 
+def test_reconciliation_stream_does_not_repeat_its_aggregation_to_write(spark, scratch):
+    class Updates(StreamingQueryListener):
+        rows = 0
+
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            self.rows += sum(s.numRowsUpdated for s in event.progress.stateOperators)
+
+        def onQueryTerminated(self, event):
+            pass
+
+    day = dt.date(2020, 1, 1)
+    spark.createDataFrame([(i, i % 5, day, Decimal(1), None) for i in range(20)],
+                          payouts.ITEMISED_SCHEMA).write.parquet(f"{scratch}/items")
+    spark.createDataFrame([(p, day, Decimal(4), None) for p in (0, 0, 1, 7)],
+                          payouts.DAILY_SCHEMA).write.parquet(f"{scratch}/days")
+    updates = Updates()
+    spark.streams.addListener(updates)
+    try:
+        payouts.run_reconciliation_stream(spark, f"{scratch}/items", f"{scratch}/days", f"{scratch}/out")
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        spark.streams.removeListener(updates)
+    assert updates.rows == 2 * 6  # once for each side of the join
+    assert payouts.read_reconciliation(spark, f"{scratch}/out").count() == 7
+
+
 def plain_slices(path, parts):
     table = pq.read_table(path)
     step = -(-table.num_rows // parts)
