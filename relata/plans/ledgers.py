@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.dates import utc_date
-from relata.operators.monthly import merge_months, read_months
+from relata.operators.monthly import by_month, merge_months, read_months
 from relata.operators.numbering import dense_numbers
 from relata.session import job_dir
 from relata.sources.tables import read_back, read_table, write_table
@@ -330,7 +330,9 @@ def merge_daily_reports(batch: DataFrame, table_path: str) -> None:
     Reports may arrive in any order and repeatedly: each point-day keeps the
     one :func:`latest_reports` picks.  See :mod:`relata.operators.monthly`.
     """
-    merge_months(latest_reports(batch), table_path, DAILY_LEDGER_SCHEMA, "date", uuid.uuid4().hex, latest_reports)
+    keys = ["date", "point"]
+    merge_months(latest_reports(batch), table_path, DAILY_LEDGER_SCHEMA, keys, uuid.uuid4().hex,
+                 lambda logged: by_month(latest_reports(logged), keys))
 
 
 def read_daily_ledger(spark: SparkSession, table_path: str) -> DataFrame:

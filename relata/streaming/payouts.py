@@ -32,10 +32,11 @@ def run_totals_stream(spark: SparkSession, source: str, out_dir: str,
     rows = file_stream(spark, source, ITEMISED_SCHEMA, files_per_batch)
     totals = rows.groupBy("point", "date").agg(
         F.sum("out").cast("decimal(29,4)").alias("total"), F.count(F.lit(1)).alias("payouts"))
+    keys = ["date", "point"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_months(batch, f"{out_dir}/totals", TOTALS_SCHEMA, "date", f"{batch_id:012}",
-                     lambda logged: newest_by_key(logged, ["point", "date"]))
+        merge_months(batch, f"{out_dir}/totals", TOTALS_SCHEMA, keys, f"{batch_id:012}",
+                     lambda logged: newest_by_key(logged, keys))
 
     query = (totals.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -74,14 +75,15 @@ def run_reconciliation_stream(spark: SparkSession, itemised_source: str, daily_s
         F.struct("out").alias("day"))
     point_days = itemised.unionByName(daily).groupBy("point", "date").agg(
         F.sum("paid").alias("total"), F.sum("payout").alias("payouts"), F.collect_list("day").alias("days"))
+    keys = ["k_date", "k_point"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         days = batch.select("point", "date", F.explode("days").alias("day")).select("point", "date", "day.out")
         # Writing in ranges takes two passes; without the stored rows each would run the stateful aggregation again.
         changed = reconcile_totals(days, batch.where("payouts > 0"), keep_key=True).persist(StorageLevel.DISK_ONLY)
         try:
-            merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, "k_date", f"{batch_id:012}",
-                         lambda logged: newest_by_key(logged, ["k_point", "k_date"]))
+            merge_months(changed, f"{out_dir}/reconciliation", RECON_SCHEMA, keys, f"{batch_id:012}",
+                         lambda logged: newest_by_key(logged, keys))
         finally:
             changed.unpersist()
 

@@ -1,8 +1,11 @@
 """Plan shapes: no Python evaluation, no product of two tables, no
 single-partition window over table rows."""
 
+import datetime as dt
+
 import pytest
 
+from relata.operators.monthly import newest_by_key
 from relata.plans import equipment, firm, ledgers, library, names
 
 
@@ -58,3 +61,18 @@ def test_peak_loans_sum_days_before_the_window(spark, sf001):
     plan = physical(library.reader_peak_loans(spark, sf001))
     assert "partial_sum(change" in plan[plan.index("Window"):]
     assert "Pandas" not in plan
+
+
+def test_newest_rows_need_one_shuffle_and_one_sort(spark):
+    may, june = dt.date(2020, 5, 31), dt.date(2020, 6, 1)
+    logged = spark.createDataFrame(
+        [(1, may, "a", "01"), (1, may, "b", "02"), (1, may, "b", "02"), (1, may, None, "02"), (1, june, "c", "01"),
+         (None, june, "d", "01"), (None, june, "e", "03"), (2, None, "f", "01"), (2, None, "g", "02"), (None, None, "h", "01")],
+        "point int, date date, text string, batch string")
+    newest = newest_by_key(logged, ["date", "point"])
+    assert sorted(map(str, newest.select("point", "month", "text").collect())) == sorted(
+        f"Row(point={p}, month={m!r}, text={t!r})" for p, m, t in [
+            (1, "2020-05", "b"), (1, "2020-05", "b"), (1, "2020-05", None), (1, "2020-06", "c"),
+            (None, "2020-06", "e"), (2, "none", "g"), (None, "none", "h")])
+    plan = physical(newest.sortWithinPartitions("month"))  # as a table by month is written
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
