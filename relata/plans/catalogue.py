@@ -17,16 +17,25 @@ def keywords(books: DataFrame, top: int = 10) -> DataFrame:
     A word weighs its occurrences times the logarithm of how rare it is among
     the books; words of every book weigh nothing and are left out.  An id's
     different texts count together.
+
+    Words that one book in a hundred holds are most of any text, yet few: at
+    most a hundred times the words of an average book, however many books there
+    are.  So their spread is sent to every task, and only rare words are joined
+    by shuffling them.
     """
     texts = books.select("id", "rtf_text").where("rtf_text is not null").distinct()
     words = F.regexp_extract_all(F.regexp_replace("rtf_text", _CONTROL_WORD, " "), F.lit(r"\p{L}+"), F.lit(0))
     counts = texts.select("id", F.explode(words).alias("word")).groupBy("id", F.lower("word").alias("word")) \
         .agg(F.count("*").alias("occurrences"))
-    spread = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    # Counted from the occurrences, so that the words are not shuffled once with and once without them.
+    spread = counts.groupBy("word").agg(F.count_if(F.col("occurrences") > 0).alias("holders"))
     total = texts.select(F.count_distinct("id").alias("total"))
+    spread = spread.join(F.broadcast(total)).withColumn("common", F.col("holders") * 100 >= F.col("total"))  # one row
+    common = F.broadcast(spread.where("common"))
+    rare = counts.join(common, "word", "left_anti").join(spread.where("not common"), "word")
     weight = F.round(F.col("occurrences") * F.log(F.col("total") / F.col("holders")), 6)
     first = Window.partitionBy("id").orderBy(F.desc("weight"), "word")
-    return (counts.join(spread, "word").join(F.broadcast(total))  # one row
+    return (counts.join(common, "word").unionByName(rare)
             .select("id", "word", "occurrences", weight.alias("weight")).where("weight > 0")
             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= top).drop("place"))
 
