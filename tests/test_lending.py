@@ -60,6 +60,17 @@ def rows_made(node):
     return max([rows.get().value() if rows.isDefined() else 0] + [rows_made(below.apply(i)) for i in range(below.size())])
 
 
+def test_loans_that_meet_no_other_are_left_out_early(spark):
+    rows = [(b, r, day(3 * b), day(3 * b + 3)) for r in range(60) for b in range(20)]
+    rows += [(90, 7, day(4), day(5)), (None, 8, day(4), day(5)), (1, None, day(4), None), (2, None, day(4), None)]
+    found = lending.overlapping_loans(spark.createDataFrame(
+        rows, "book_id long, reader_id long, out_date string, return_date string"))
+    # A loan without a book counts for the loans it meets, but forms no pair; loans without a reader meet none.
+    assert sorted((r["reader_id"], r["pairs"], r["loans"], r["first_day"].isoformat() if r["first_day"] else None)
+                  for r in found.collect()) == [(7, 1, 2, day(4)), (8, 0, 1, None)]
+    assert rows_made(found._jdf.queryExecution().executedPlan()) < 20
+
+
 def test_busy_readers_books_are_not_all_paired(spark):
     rng = random.Random(2)
     rows = [(reader, b) for reader in range(4) for b in [*range(20), *rng.sample(range(20, 1800), 880)]]
